@@ -159,18 +159,22 @@ def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 # --------------------------------------------------------------------------- rare levels
 
 def rare_rules(df: DataFrame, categorical: Sequence[str], rare_percent: float = RARE_PERCENT, top_percent: float = TOP_PERCENT) -> DataFrame:
-    """(column_name, replacing, category): per eligible column, its mode and its levels under rare_percent.
+    """(column_name, replacing, category): per eligible column, its mode and its levels under rare_percent."""
+    return rules_from_levels(
+        long_strings(df, categorical).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")), rare_percent, top_percent
+    )
+
+
+def rules_from_levels(levels: DataFrame, rare_percent: float = RARE_PERCENT, top_percent: float = TOP_PERCENT) -> DataFrame:
+    """Rare-level rules from a (column_name, value, count) table, NULL counted among the rows.
 
     Eligible: more than 2 distinct non-NULL values and a top level holding at
-    most top_percent of the rows. Percent = count * 100 / rows.
+    most top_percent of the rows. Percent = count * 100 / rows. Rare levels are
+    those strictly under rare_percent, sorted ascending; the replacement is the
+    column's mode (ties to the smallest value).
     """
-    spark = df.sparkSession
-    if not categorical:
-        return spark.createDataFrame([], "column_name string, replacing string, category array<string>")
-    long = long_strings(df, categorical)
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("column_name")
-    pct = counts.select("column_name", "value", "count", (F.col("count") * 100.0 / F.sum("count").over(w)).alias("percent"))
+    pct = levels.select("column_name", "value", "count", (F.col("count") * 100.0 / F.sum("count").over(w)).alias("percent"))
     nn = pct.where(F.col("value").isNotNull())
     per_col = nn.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("levels"),
@@ -321,11 +325,22 @@ class CleaningModel:
 
 
 def fit_fills(df: DataFrame, roles: ColumnRoles) -> tuple[dict[str, str], dict[str, float]]:
-    """Categorical fills (mode of the complete rows, else of all rows) and numeric fills (rounded means)."""
-    cond = complete_condition(df, checked_columns(df, roles))
+    """Categorical fills (mode of the complete rows, else of all rows) and numeric fills (rounded means).
+
+    Two passes: one aggregate finds the empty columns and the means, one
+    shuffle counts each level overall and among complete rows.
+    """
+    role_cols = [roles.id] + ([roles.label] if roles.label else []) + list(roles.categorical) + list(roles.numeric)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = [F.count(q(c)).alias(f"n{i}") for i, c in enumerate(role_cols)]
+    aggs += [F.round(F.avg(clean_number(c, types[c])), 0).alias(f"m{i}") for i, c in enumerate(roles.numeric)]
+    row = df.agg(*aggs).first()
+    empty = {c for i, c in enumerate(role_cols) if row[f"n{i}"] == 0}
+    number = {c: row[f"m{i}"] for i, c in enumerate(roles.numeric) if row[f"m{i}"] is not None}
+    cond = complete_condition(df, [c for c in role_cols if c not in empty])
     modes = mode_table(df, roles.categorical, cond).collect()  # one row per categorical column
     text = {r["column_name"]: r["mode"] for r in modes if r["mode"] is not None}
-    return text, mean_fills(df, roles.numeric)
+    return text, number
 
 
 def fit_cleaning(
@@ -335,17 +350,85 @@ def fit_cleaning(
     fraction: float = 0.1,
     drop: Sequence[str] = (),
 ) -> CleaningModel:
-    """Fit in the reference order: fences on unimputed values, fills, then rules on the filled table."""
+    """Fit in the reference order: fences on unimputed values, fills, then rules on the filled table.
+
+    Four passes over the table whatever its width; the level table of the
+    filled table feeds both the rare-level rules and the alignment statistics.
+    """
     fences = fences_dict(fit_fences(df, roles.numeric, roles.id, seed, fraction))
     text, number = fit_fills(df, roles)
-    filled = fill_missing(df, {**text, **number})
-    levels = long_strings(filled, roles.categorical).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    modes = column_modes(levels, roles.categorical).select("column_name", "mode")
-    rules = rare_rules(filled, roles.categorical)
-    # small fitted tables: checkpoint them so later use does not rescan the training data
+    filled = fill_missing(df, text)
     work_root(df.sparkSession)
-    levels, modes, rules = levels.checkpoint(), modes.checkpoint(), rules.checkpoint()
+    # bounded by the distinct levels; checkpointed so later use does not rescan the table
+    levels = long_strings(filled, roles.categorical).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    modes = column_modes(levels, roles.categorical).select("column_name", "mode").checkpoint()
+    rules = rules_from_levels(levels).checkpoint()
     return CleaningModel(
         roles=roles, text_fills=text, number_fills=number, fences=fences, rules=rules,
         train_levels=levels, train_modes=modes, dropped=tuple(drop),
     )
+
+
+# --------------------------------------------------------------------------- changed cells
+# The same steps on the long form (key, column_name, before, after), to list the
+# cells a step changes without a wide self-join. Per-column statistics are
+# literal maps looked up by column name.
+
+def _lit_map(d: Mapping[str, object], cast: str) -> Column:
+    if not d:
+        return F.create_map().cast(f"map<string,{cast}>")
+    items = []
+    for k, v in sorted(d.items()):
+        items += [F.lit(k), F.lit(v).cast(cast)]
+    return F.create_map(*items)
+
+
+def text_cells(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """(key, column_name, before, after) for string columns, after = before to start."""
+    return long_strings(df, columns, keep=[key]).select(key, "column_name", F.col("value").alias("before"), F.col("value").alias("after"))
+
+
+def number_cells(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """(key, column_name, before, after) as double for numeric columns, NaN kept."""
+    cols = list(columns)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("double").alias("v")) for c in cols]))
+    return df.select(q(key), pairs.alias("p")).select(key, "p.column_name", F.col("p.v").alias("before"), F.col("p.v").alias("after"))
+
+
+def fill_cells(cells: DataFrame, fills: Mapping[str, object], cast: str) -> DataFrame:
+    a = F.col("after")
+    missing = a.isNull() | F.isnan(a) if cast == "double" else a.isNull()
+    fill = F.try_element_at(_lit_map(fills, cast), F.col("column_name"))
+    return cells.withColumn("after", F.when(missing & fill.isNotNull(), fill).otherwise(a))
+
+
+def cap_cells(cells: DataFrame, fences: Mapping[str, tuple[float | None, float | None]]) -> DataFrame:
+    lo = F.try_element_at(_lit_map({k: v[0] for k, v in fences.items() if v[0] is not None}, "double"), F.col("column_name"))
+    hi = F.try_element_at(_lit_map({k: v[1] for k, v in fences.items() if v[1] is not None}, "double"), F.col("column_name"))
+    a = F.col("after")
+    guard = a.isNull() | F.isnan(a) | lo.isNull()
+    return cells.withColumn("after", F.when(guard, a).when(a > hi, hi).when(a < lo, lo).otherwise(a))
+
+
+def map_cells(cells: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
+    """Replace ``after`` where the (column_name, value, replacement) table maps it."""
+    n = mapping.count()
+    if n == 0:
+        return cells
+    if n <= inline_limit:
+        nested: dict[str, dict[str, str]] = {}
+        for r in mapping.collect():
+            nested.setdefault(r["column_name"], {})[r["value"]] = r["replacement"]
+        items = []
+        for c, m in sorted(nested.items()):
+            items += [F.lit(c), _lit_map(m, "string")]
+        lookup = F.try_element_at(F.try_element_at(F.create_map(*items), F.col("column_name")), F.col("after"))
+        return cells.withColumn("after", F.coalesce(lookup, F.col("after")))
+    m = mapping.select(F.col("column_name").alias("_c"), F.col("value").alias("_v"), F.col("replacement").alias("_r"))
+    j = cells.join(m, (F.col("column_name") == F.col("_c")) & (F.col("after") == F.col("_v")), "left")
+    return j.withColumn("after", F.coalesce("_r", "after")).drop("_c", "_v", "_r")
+
+
+def changed(cells: DataFrame, key: str) -> DataFrame:
+    """Cells whose value changed, one row per key and column (copies of a row agree)."""
+    return cells.where(~F.col("before").eqNullSafe(F.col("after"))).dropDuplicates([key, "column_name"])
