@@ -45,31 +45,52 @@ def clean_number(name: str, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _stack(df: DataFrame, items: list[tuple[str, str]], keep: list[str], value_type: str) -> DataFrame:
+    """Unpivot with one SQL ``stack`` expression: built and analysed once however many columns there are."""
+    spark = df.sparkSession
+    if not items:
+        schema = ", ".join([f"{sql_name(k)} {df.schema[k].dataType.simpleString()}" for k in keep] + ["column_name string", f"value {value_type}"])
+        return spark.createDataFrame([], schema)
+    args = ", ".join(f"{sql_text(name)}, {expr}" for name, expr in items)
+    return df.selectExpr(*[sql_name(k) for k in keep], f"stack({len(items)}, {args}) AS (column_name, value)")
+
+
 def long_strings(df: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """Unpivot string columns to (keep..., column_name, value), NULLs kept.
 
-    One Expand inside a single scan: every later group-by on (column_name, value)
+    One Generate inside a single scan: every later group-by on (column_name, value)
     is partially aggregated before the shuffle, so one shuffle serves all columns.
     """
-    cols = list(columns)
-    keep = list(keep)
-    if not cols:
-        schema = ", ".join([f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keep] + ["column_name string", "value string"])
-        return df.sparkSession.createDataFrame([], schema)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("value")) for c in cols]))
-    return df.select(*[q(k) for k in keep], pairs.alias("_p")).select(*keep, "_p.column_name", "_p.value")
-
-
-def long_numbers(df: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
-    """Unpivot numeric columns to (keep..., column_name, value double), NaN as NULL."""
-    cols = list(columns)
-    keep = list(keep)
-    if not cols:
-        schema = ", ".join([f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keep] + ["column_name string", "value double"])
-        return df.sparkSession.createDataFrame([], schema)
+    items = [(c, f"CAST({sql_name(c)} AS STRING)") for c in columns]
+    return _stack(df, items, list(keep), "string")
+
+
+def number_sql(name: str, dtype: T.DataType) -> str:
+    """SQL text of the value as double with NaN mapped to NULL."""
+    n = sql_name(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CASE WHEN isnan({n}) THEN NULL ELSE CAST({n} AS DOUBLE) END"
+    return f"CAST({n} AS DOUBLE)"
+
+
+def long_numbers(df: DataFrame, columns: Iterable[str], keep: Iterable[str] = (), keep_nan: bool = False) -> DataFrame:
+    """Unpivot numeric columns to (keep..., column_name, value double); NaN becomes NULL unless ``keep_nan``."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), clean_number(c, types[c]).alias("value")) for c in cols]))
-    return df.select(*[q(k) for k in keep], pairs.alias("_p")).select(*keep, "_p.column_name", "_p.value")
+    if keep_nan:
+        items = [(c, f"CAST({sql_name(c)} AS DOUBLE)") for c in columns]
+    else:
+        items = [(c, number_sql(c, types[c])) for c in columns]
+    return _stack(df, items, list(keep), "double")
 
 
 def names_frame(df: DataFrame, names: Iterable[str], role: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.columns import clean_number, is_missing, long_strings, q, replace_by_map, unit_hash
+from tabprep.functions.columns import clean_number, is_missing, long_numbers, long_strings, q, replace_by_map, unit_hash
 from tabprep.functions.roles import ColumnRoles
 from tabprep.operators.distributions import quantile_table
 from tabprep.operators.profile import column_modes
@@ -43,10 +43,8 @@ def fit_fences(df: DataFrame, numeric: Sequence[str], id_col: str, seed: int = 4
     spark = df.sparkSession
     if not cols:
         return spark.createDataFrame([], "column_name string, q1 double, q3 double, lower double, upper double")
-    types = {f.name: f.dataType for f in df.schema.fields}
-    in_sample = (unit_hash(seed, id_col) < F.lit(fraction)).alias("_s")
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), clean_number(c, types[c]).alias("value")) for c in cols]))
-    long = df.select(in_sample, pairs.alias("p")).select("_s", "p.column_name", "p.value").where(F.col("value").isNotNull())
+    in_sample = df.withColumn("_s", unit_hash(seed, id_col) < F.lit(fraction))
+    long = long_numbers(in_sample, cols, keep=["_s"]).where(F.col("value").isNotNull())
     hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("all"), F.count_if("_s").alias("sampled"))
     qs = quantile_table(hist.where(F.col("sampled") > 0).select("column_name", "value", F.col("sampled").alias("count")), [0.25, 0.75], False)
     qa = quantile_table(hist.select("column_name", "value", F.col("all").alias("count")), [0.25, 0.75], False)
@@ -390,9 +388,8 @@ def text_cells(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 def number_cells(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """(key, column_name, before, after) as double for numeric columns, NaN kept."""
-    cols = list(columns)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("double").alias("v")) for c in cols]))
-    return df.select(q(key), pairs.alias("p")).select(key, "p.column_name", F.col("p.v").alias("before"), F.col("p.v").alias("after"))
+    long = long_numbers(df, columns, keep=[key], keep_nan=True)
+    return long.select(key, "column_name", F.col("value").alias("before"), F.col("value").alias("after"))
 
 
 def fill_cells(cells: DataFrame, fills: Mapping[str, object], cast: str) -> DataFrame:
