@@ -113,3 +113,40 @@ def replace_by_map(col: Column, mapping: Mapping[str, str]) -> Column:
 def utc_date(col: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+
+
+def sql_double(x: float) -> str:
+    """A double literal for SQL text."""
+    if x != x or x in (float("inf"), float("-inf")):
+        return f"CAST('{x}' AS DOUBLE)"
+    return f"{x!r}D"
+
+
+def sql_literal(value, dtype: T.DataType) -> str:
+    """A literal of ``value`` in the SQL type of ``dtype``."""
+    if isinstance(dtype, T.StringType):
+        return sql_text(str(value))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return sql_double(float(value))
+    return f"CAST({sql_double(float(value))} AS {dtype.simpleString().upper()})"
+
+
+def with_sql_columns(df: DataFrame, exprs: Mapping[str, str]) -> DataFrame:
+    """Replace columns by SQL expressions in one projection, keeping column order.
+
+    Built as SQL text, so a projection over hundreds of columns costs one call
+    and one parse instead of one Python-to-JVM call per expression node.
+    """
+    if not exprs:
+        return df
+    return df.selectExpr(*[f"{exprs[c]} AS {sql_name(c)}" if c in exprs else sql_name(c) for c in df.columns])
+
+
+def aggregate_sql(df: DataFrame, exprs: Iterable[str]) -> DataFrame:
+    """One global aggregate written as SQL select items over ``df``."""
+    return df.sparkSession.sql("SELECT " + ", ".join(exprs) + " FROM {t}", t=df)
+
+
+def map_sql(mapping: Mapping[str, str]) -> str:
+    items = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in sorted(mapping.items()))
+    return f"map({items})"

@@ -19,7 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.columns import clean_number, is_missing, long_numbers, long_strings, q, replace_by_map, unit_hash
+from tabprep.functions.columns import (
+    aggregate_sql,
+    clean_number,
+    is_missing,
+    long_numbers,
+    long_strings,
+    map_sql,
+    number_sql,
+    q,
+    sql_double,
+    sql_literal,
+    sql_name,
+    unit_hash,
+    with_sql_columns,
+)
 from tabprep.functions.roles import ColumnRoles
 from tabprep.operators.distributions import quantile_table
 from tabprep.operators.profile import column_modes
@@ -76,10 +90,20 @@ def cap_expr(name: str, dtype: T.DataType, lower: float | None, upper: float | N
     return F.when(guard, c).when(c > F.lit(upper), F.lit(upper)).when(c < F.lit(lower), F.lit(lower)).otherwise(c)
 
 
+def cap_sql(name: str, dtype: T.DataType, lower: float | None, upper: float | None) -> str:
+    """SQL text of cap_expr."""
+    c = f"CAST({sql_name(name)} AS DOUBLE)"
+    if lower is None or upper is None:
+        return c
+    guard = f"{c} IS NULL" + (f" OR isnan({c})" if isinstance(dtype, (T.DoubleType, T.FloatType)) else "")
+    lo, hi = sql_double(lower), sql_double(upper)
+    return f"CASE WHEN {guard} THEN {c} WHEN {c} > {hi} THEN {hi} WHEN {c} < {lo} THEN {lo} ELSE {c} END"
+
+
 def cap_outliers(df: DataFrame, fences: Mapping[str, tuple[float | None, float | None]]) -> DataFrame:
     """Cap every fenced column in one projection; fenced columns become double."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: cap_expr(c, types[c], lo, hi) for c, (lo, hi) in fences.items() if c in types})
+    return with_sql_columns(df, {c: cap_sql(c, types[c], lo, hi) for c, (lo, hi) in fences.items() if c in types})
 
 
 def fences_dict(fences: DataFrame) -> dict[str, tuple[float | None, float | None]]:
@@ -94,16 +118,18 @@ def empty_columns(df: DataFrame, columns: Sequence[str]) -> set[str]:
     cols = list(columns)
     if not cols:
         return set()
-    row = df.agg(*[F.count(q(c)).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    row = aggregate_sql(df, [f"count({sql_name(c)}) AS c{i}" for i, c in enumerate(cols)]).first()
     return {c for i, c in enumerate(cols) if row[f"c{i}"] == 0}
 
 
 def complete_condition(df: DataFrame, columns: Sequence[str]) -> Column:
+    """True when none of ``columns`` is NULL (or NaN in floating columns)."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(True)
+    parts = []
     for c in columns:
-        cond = cond & ~is_missing(c, types[c])
-    return cond
+        n = sql_name(c)
+        parts.append(f"({n} IS NOT NULL AND NOT isnan({n}))" if isinstance(types[c], (T.DoubleType, T.FloatType)) else f"{n} IS NOT NULL")
+    return F.expr(" AND ".join(parts) if parts else "true")
 
 
 def checked_columns(df: DataFrame, roles: ColumnRoles) -> list[str]:
@@ -134,7 +160,7 @@ def mean_fills(df: DataFrame, numeric: Sequence[str], digits: int = 0) -> dict[s
     if not cols:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
-    row = df.agg(*[F.round(F.avg(clean_number(c, types[c])), digits).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    row = aggregate_sql(df, [f"round(avg({number_sql(c, types[c])}), {digits}) AS c{i}" for i, c in enumerate(cols)]).first()
     return {c: row[f"c{i}"] for i, c in enumerate(cols) if row[f"c{i}"] is not None}
 
 
@@ -149,9 +175,18 @@ def fill_expr(name: str, dtype: T.DataType, value) -> Column:
     return F.coalesce(c, F.lit(value).cast(dtype))
 
 
+def fill_sql(name: str, dtype: T.DataType, value) -> str:
+    """SQL text of fill_expr."""
+    c = sql_name(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN {sql_double(float(value))} ELSE {c} END"
+    return f"coalesce({c}, {sql_literal(value, dtype)})"
+
+
 def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
+    """Fill NULL (and NaN in floating columns) per column in one projection."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: fill_expr(c, types[c], v) for c, v in fills.items() if c in types and v is not None})
+    return with_sql_columns(df, {c: fill_sql(c, types[c], v) for c, v in fills.items() if c in types and v is not None})
 
 
 # --------------------------------------------------------------------------- rare levels
@@ -192,21 +227,29 @@ def rules_as_mapping(rules: DataFrame) -> DataFrame:
     )
 
 
-def apply_mapping(df: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
+def small_mapping(mapping: DataFrame, inline_limit: int = INLINE_LIMIT) -> dict[str, dict[str, str]] | None:
+    """The mapping as nested dicts when it has at most ``inline_limit`` rows (one bounded collect), else None."""
+    rows = mapping.limit(inline_limit + 1).collect()
+    if len(rows) > inline_limit:
+        return None
+    nested: dict[str, dict[str, str]] = {}
+    for r in rows:
+        nested.setdefault(r["column_name"], {})[r["value"]] = r["replacement"]
+    return nested
+
+
+def apply_mapping(df: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT, small: dict | None = None) -> DataFrame:
     """Replace values per column as a (column_name, value, replacement) table says; others stay.
 
     Small maps become literal map lookups inside one projection. Past
     ``inline_limit`` rows, each mapped column is rewritten by a left join with
     its part of the table (a shuffle join that Spark may turn into a broadcast).
     """
-    n = mapping.count()
-    if n == 0:
-        return df
-    if n <= inline_limit:
-        by_col: dict[str, dict[str, str]] = {}
-        for r in mapping.collect():
-            by_col.setdefault(r["column_name"], {})[r["value"]] = r["replacement"]
-        return df.withColumns({c: replace_by_map(q(c), m) for c, m in by_col.items() if c in df.columns})
+    nested = small if small is not None else small_mapping(mapping, inline_limit)
+    if nested is not None:
+        return with_sql_columns(
+            df, {c: f"coalesce(try_element_at({map_sql(m)}, {sql_name(c)}), {sql_name(c)})" for c, m in nested.items() if c in df.columns and m}
+        )
     cols = [r["column_name"] for r in mapping.select("column_name").distinct().collect()]
     out = df
     for c in cols:
@@ -265,8 +308,14 @@ class CleaningModel:
     def impute(self, df: DataFrame) -> DataFrame:
         return fill_missing(df, self.fills)
 
+    def rule_map(self) -> dict[str, dict[str, str]] | None:
+        """The rare-level rules as nested dicts, collected once (None past the inline limit)."""
+        if not hasattr(self, "_rule_map"):
+            self._rule_map = small_mapping(rules_as_mapping(self.rules))
+        return self._rule_map
+
     def fold(self, df: DataFrame) -> DataFrame:
-        return apply_mapping(df, rules_as_mapping(self.rules))
+        return apply_mapping(df, rules_as_mapping(self.rules), small=self.rule_map())
 
     def cap(self, df: DataFrame) -> DataFrame:
         return cap_outliers(df, self.fences)
@@ -285,7 +334,7 @@ class CleaningModel:
 
     def _finish(self, df: DataFrame) -> DataFrame:
         out = df.drop(*[c for c in self.dropped if c in df.columns])
-        return out.withColumns({c: q(c).cast("double") for c in self.roles.numeric if c in out.columns})
+        return with_sql_columns(out, {c: f"CAST({sql_name(c)} AS DOUBLE)" for c in self.roles.numeric if c in out.columns})
 
     def save(self, path: str) -> None:
         spark = self.rules.sparkSession
@@ -330,9 +379,9 @@ def fit_fills(df: DataFrame, roles: ColumnRoles) -> tuple[dict[str, str], dict[s
     """
     role_cols = [roles.id] + ([roles.label] if roles.label else []) + list(roles.categorical) + list(roles.numeric)
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(q(c)).alias(f"n{i}") for i, c in enumerate(role_cols)]
-    aggs += [F.round(F.avg(clean_number(c, types[c])), 0).alias(f"m{i}") for i, c in enumerate(roles.numeric)]
-    row = df.agg(*aggs).first()
+    aggs = [f"count({sql_name(c)}) AS n{i}" for i, c in enumerate(role_cols)]
+    aggs += [f"round(avg({number_sql(c, types[c])}), 0) AS m{i}" for i, c in enumerate(roles.numeric)]
+    row = aggregate_sql(df, aggs).first()
     empty = {c for i, c in enumerate(role_cols) if row[f"n{i}"] == 0}
     number = {c: row[f"m{i}"] for i, c in enumerate(roles.numeric) if row[f"m{i}"] is not None}
     cond = complete_condition(df, [c for c in role_cols if c not in empty])
@@ -359,8 +408,8 @@ def fit_cleaning(
     work_root(df.sparkSession)
     # bounded by the distinct levels; checkpointed so later use does not rescan the table
     levels = long_strings(filled, roles.categorical).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")).checkpoint()
-    modes = column_modes(levels, roles.categorical).select("column_name", "mode").checkpoint()
-    rules = rules_from_levels(levels).checkpoint()
+    modes = column_modes(levels, roles.categorical).select("column_name", "mode")
+    rules = rules_from_levels(levels)
     return CleaningModel(
         roles=roles, text_fills=text, number_fills=number, fences=fences, rules=rules,
         train_levels=levels, train_modes=modes, dropped=tuple(drop),
@@ -407,15 +456,12 @@ def cap_cells(cells: DataFrame, fences: Mapping[str, tuple[float | None, float |
     return cells.withColumn("after", F.when(guard, a).when(a > hi, hi).when(a < lo, lo).otherwise(a))
 
 
-def map_cells(cells: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
+def map_cells(cells: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT, small: dict | None = None) -> DataFrame:
     """Replace ``after`` where the (column_name, value, replacement) table maps it."""
-    n = mapping.count()
-    if n == 0:
-        return cells
-    if n <= inline_limit:
-        nested: dict[str, dict[str, str]] = {}
-        for r in mapping.collect():
-            nested.setdefault(r["column_name"], {})[r["value"]] = r["replacement"]
+    nested = small if small is not None else small_mapping(mapping, inline_limit)
+    if nested is not None:
+        if not nested:
+            return cells
         items = []
         for c, m in sorted(nested.items()):
             items += [F.lit(c), _lit_map(m, "string")]

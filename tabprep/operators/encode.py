@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import long_strings, q, sql_name, sql_text
+from tabprep.functions.columns import aggregate_sql, long_strings, sql_name, sql_text
 
 MAX_LEVELS = 10_000
 
@@ -109,7 +109,7 @@ def fit_encoder(
     """
     spark = df.sparkSession
     if numeric:
-        row = df.agg(*[F.count(q(c)).alias(f"c{i}") for i, c in enumerate(numeric)]).first()
+        row = aggregate_sql(df, [f"count({sql_name(c)}) AS c{i}" for i, c in enumerate(numeric)]).first()
         nums = [c for i, c in enumerate(numeric) if row[f"c{i}"] > 0]
     else:
         nums = []

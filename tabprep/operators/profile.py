@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.functions.columns import is_missing, long_strings, names_frame, q
+from tabprep.functions.columns import aggregate_sql, long_strings, names_frame, q, sql_name, sql_text
 from tabprep.functions.roles import ColumnRoles
 
 
@@ -97,18 +97,23 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     cols = list(columns) if columns is not None else df.columns
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, null_count bigint")
-    wide = df.agg(*[F.count_if(q(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("null_count")) for i, c in enumerate(cols)]))
-    return wide.select(pairs.alias("p")).select("p.column_name", "p.null_count").where(F.col("null_count") > 0)
+    wide = aggregate_sql(df, [f"count_if({sql_name(c)} IS NULL) AS c{i}" for i, c in enumerate(cols)])
+    args = ", ".join(f"{sql_text(c)}, c{i}" for i, c in enumerate(cols))
+    return wide.selectExpr(f"stack({len(cols)}, {args}) AS (column_name, null_count)").where(F.col("null_count") > 0)
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, missing, rows): NULL, or NaN in floating columns, in one aggregate."""
     cols = list(columns) if columns is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(is_missing(c, types[c])).alias(f"c{i}") for i, c in enumerate(cols)])
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("missing")) for i, c in enumerate(cols)]))
-    return wide.select(pairs.alias("p"), F.col("_rows").alias("rows")).select("p.column_name", "p.missing", "rows")
+
+    def missing(c: str) -> str:
+        n = sql_name(c)
+        return f"{n} IS NULL OR isnan({n})" if isinstance(types[c], (T.DoubleType, T.FloatType)) else f"{n} IS NULL"
+
+    wide = aggregate_sql(df, ["count(1) AS _rows"] + [f"count_if({missing(c)}) AS c{i}" for i, c in enumerate(cols)])
+    args = ", ".join(f"{sql_text(c)}, c{i}" for i, c in enumerate(cols))
+    return wide.selectExpr(f"stack({len(cols)}, {args}) AS (column_name, missing)", "_rows AS rows")
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -128,23 +133,6 @@ def missing_by_role(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     return nc.select("column_name", role.alias("role"), "null_count")
 
 
-def complete_mask(df: DataFrame, columns: Sequence[str]) -> T.Row | None:
-    """Columns among ``columns`` that hold no value at all (NULL in every row), as a set."""
-    if not columns:
-        return set()
-    row = df.agg(*[F.count(q(c)).alias(f"c{i}") for i, c in enumerate(columns)]).first()
-    return {c for i, c in enumerate(columns) if row[f"c{i}"] == 0}
-
-
-def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with no NULL (and no NaN in floating columns) among ``columns``."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & ~is_missing(c, types[c])
-    return df.where(cond)
-
-
 def label_rate_by_category(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per column, value (NULL included) and label: count and share of the value's labelled rows."""
     long = long_strings(df.where(q(label).isNotNull()), columns, keep=[label])
@@ -189,7 +177,7 @@ def approx_level_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01
     spark = df.sparkSession
     if not cols:
         return spark.createDataFrame([], "column_name string, levels bigint")
-    est = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    est = aggregate_sql(df, [f"approx_count_distinct({sql_name(c)}, {rsd}D) AS c{i}" for i, c in enumerate(cols)]).first()
     estimates = {c: est[f"c{i}"] for i, c in enumerate(cols)}
     small = [c for c in cols if estimates[c] < exact_below]
     exact = {}

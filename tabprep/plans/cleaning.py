@@ -163,15 +163,17 @@ def conversion_rate_after_folding(spark: SparkSession, tables_dir: str, column:
 
 # --------------------------------------------------------------------------- fitted cleaning on loaded tables
 
-def fit_training_cleaning(loaded: DataFrame) -> C.CleaningModel:
+def fit_training_cleaning(loaded: DataFrame, seed: int = 42) -> C.CleaningModel:
+    """Fit the cleaning of a loaded training table; ``seed`` picks the sample the fences come from."""
     roles = ColumnRoles.standard(loaded)
-    return C.fit_cleaning(loaded, roles, drop=roles.ignored)
+    return C.fit_cleaning(loaded, roles, seed=seed, drop=roles.ignored)
 
 
 def training_changes(model: C.CleaningModel, loaded: DataFrame) -> DataFrame:
     """Cells of the loaded training table that cleaning changes: (id, column_name, value_text, value_number)."""
     r = model.roles
-    text = C.map_cells(C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string"), C.rules_as_mapping(model.rules))
+    filled = C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string")
+    text = C.map_cells(filled, C.rules_as_mapping(model.rules), small=model.rule_map())
     num = C.cap_cells(C.fill_cells(C.number_cells(loaded, STD_ID, r.numeric), model.number_fills, "double"), model.fences)
     return _changes(text, num)
 
@@ -183,7 +185,7 @@ def scoring_changes(model: C.CleaningModel, loaded: DataFrame) -> DataFrame:
     filled_text = C.fill_cells(C.text_cells(loaded, STD_ID, cats), model.text_fills, "string")
     score_levels = filled_text.select("column_name", F.col("after").alias("value")).distinct()
     aligned = C.map_cells(filled_text, C.alignment_mapping(model.train_levels, model.train_modes, score_levels))
-    text = C.map_cells(aligned, C.rules_as_mapping(model.rules))
+    text = C.map_cells(aligned, C.rules_as_mapping(model.rules), small=model.rule_map())
     num = C.cap_cells(C.fill_cells(C.number_cells(loaded, STD_ID, nums), model.number_fills, "double"), model.fences)
     return _changes(text, num)
 
@@ -238,7 +240,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, loaded, _ = fitted_cleaning(spark, tables_dir)
     r = model.roles
     text = C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string").withColumn("filled_value", F.col("after"))
-    text = C.map_cells(text, C.rules_as_mapping(model.rules))
+    text = C.map_cells(text, C.rules_as_mapping(model.rules), small=model.rule_map())
     t = text.groupBy("column_name").agg(
         F.count_if(F.col("before").isNull() & F.col("filled_value").isNotNull()).alias("filled"),
         F.count_if(F.col("filled_value") != F.col("after")).alias("folded"),

@@ -104,3 +104,33 @@ def stream_path(path: str) -> str:
     if os.path.isdir(path) or any(ch in path for ch in "*?["):
         return path
     return path[:-1] + f"[{path[-1]}]"
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the Hadoop file system API (local, HDFS or object stores)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file (a completion marker) through the Hadoop file system API."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    return "\n".join(r[0] for r in spark.read.text(path).collect())
