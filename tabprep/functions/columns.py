@@ -150,3 +150,19 @@ def aggregate_sql(df: DataFrame, exprs: Iterable[str]) -> DataFrame:
 def map_sql(mapping: Mapping[str, str]) -> str:
     items = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in sorted(mapping.items()))
     return f"map({items})"
+
+
+def dedupe_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """One row per key, for tables whose rows with equal keys are exact copies.
+
+    One aggregate with a single struct buffer: partially aggregated before the
+    shuffle, so redelivered copies collapse map-side, and cheaper on wide rows
+    than one ``first`` buffer per column. Column order is kept.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.distinct()
+    row = F.expr(f"any_value(struct({', '.join(sql_name(c) for c in rest)})) AS _row")
+    grouped = df.groupBy(*[q(k) for k in keys]).agg(row)
+    return grouped.selectExpr(*[sql_name(c) if c in keys else f"_row.{sql_name(c)} AS {sql_name(c)}" for c in df.columns])

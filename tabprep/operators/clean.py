@@ -35,7 +35,6 @@ from tabprep.functions.columns import (
     with_sql_columns,
 )
 from tabprep.functions.roles import ColumnRoles
-from tabprep.operators.distributions import quantile_table
 from tabprep.operators.profile import column_modes
 from tabprep.sources.io import work_root
 
@@ -60,14 +59,28 @@ def fit_fences(df: DataFrame, numeric: Sequence[str], id_col: str, seed: int = 4
     in_sample = df.withColumn("_s", unit_hash(seed, id_col) < F.lit(fraction))
     long = long_numbers(in_sample, cols, keep=["_s"]).where(F.col("value").isNotNull())
     hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("all"), F.count_if("_s").alias("sampled"))
-    qs = quantile_table(hist.where(F.col("sampled") > 0).select("column_name", "value", F.col("sampled").alias("count")), [0.25, 0.75], False)
-    qa = quantile_table(hist.select("column_name", "value", F.col("all").alias("count")), [0.25, 0.75], False)
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    j = names.join(qs.select("column_name", F.col("q0").alias("s1"), F.col("q1").alias("s3")), "column_name", "left").join(
-        qa.select("column_name", F.col("q0").alias("a1"), F.col("q1").alias("a3")), "column_name", "left"
+    # one ordered pass over each column's distinct values serves both the sample and the fallback
+    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    r = hist.select(
+        "column_name", "value",
+        F.sum("sampled").over(w).alias("cs"), F.sum("sampled").over(whole).alias("ns"),
+        F.sum("all").over(w).alias("ca"), F.sum("all").over(whole).alias("na"),
     )
-    q1 = F.when(F.col("s1").isNotNull(), F.col("s1")).otherwise(F.col("a1"))
-    q3 = F.when(F.col("s1").isNotNull(), F.col("s3")).otherwise(F.col("a3"))
+
+    def at(cum: str, n: str, p: float) -> Column:
+        k = F.greatest(F.ceil(F.lit(p) * F.col(n)), F.lit(1)) - 1
+        return F.min(F.when(F.col(cum) > k, F.col("value")))
+
+    qs = r.groupBy("column_name").agg(
+        F.first("ns").alias("ns"), at("cs", "ns", 0.25).alias("s1"), at("cs", "ns", 0.75).alias("s3"),
+        at("ca", "na", 0.25).alias("a1"), at("ca", "na", 0.75).alias("a3"),
+    )
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    j = names.join(qs, "column_name", "left")
+    use_sample = F.col("ns") > 0
+    q1 = F.when(use_sample, F.col("s1")).otherwise(F.col("a1"))
+    q3 = F.when(use_sample, F.col("s3")).otherwise(F.col("a3"))
     return j.select("column_name", q1.alias("q1"), q3.alias("q3")).select(
         "column_name", "q1", "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),

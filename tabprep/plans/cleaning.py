@@ -13,7 +13,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import long_strings, q
+from tabprep.functions.columns import dedupe_by_key, long_strings, q
 from tabprep.functions.roles import QUOTE_ID, QUOTE_LABEL, STD_ID, STD_LABEL, ColumnRoles
 from tabprep.operators import clean as C
 from tabprep.operators.profile import column_modes, level_table
@@ -37,7 +37,7 @@ def load_quotes(spark: SparkSession, path: str, labelled: bool) -> tuple[DataFra
     if labelled:
         reason = reason.when(q(QUOTE_LABEL).isNull(), "label missing").when(~q(QUOTE_LABEL).isin(0, 1), "label not 0 or 1")
     flagged = raw.withColumn("_reason", reason)
-    valid = flagged.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates([QUOTE_ID])
+    valid = dedupe_by_key(flagged.where(F.col("_reason").isNull()).drop("_reason"), [QUOTE_ID])
     renames = {QUOTE_ID: STD_ID, **({QUOTE_LABEL: STD_LABEL} if labelled else {})}
     valid = valid.withColumnsRenamed(renames).drop("quote_date")
     quarantine = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason") if labelled else None
