@@ -271,3 +271,34 @@ __all__ = [
     "UpdateLog", "stream_daily_outcomes", "stream_model_metrics", "stream_null_monitor",
     "stream_score_quotes", "stream_unseen_levels", "stream_upsert_outcomes",
 ]
+
+
+# --------------------------------------------------------------------------- reference SQL
+# What the final tables of the streams above hold once every row has arrived, over views named after the tables.
+
+STREAM_DAILY_OUTCOMES_SQL = """
+SELECT CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(status)) AS status, count(DISTINCT outcome_id) AS events
+FROM quote_outcomes GROUP BY ALL"""
+
+STREAM_NULL_MONITOR_SQL = (
+    "WITH m AS (SELECT u.column_name AS column_name, u.missing AS missing FROM ("
+    + "SELECT unnest(["
+    + ", ".join(f"{{'column_name': '{f.name}', 'missing': {f.name} IS NULL}}" for f in quote_schema(labelled=False).fields)
+    + "]) AS u FROM quote_score)) "
+    + "SELECT column_name, count(*) FILTER (WHERE missing) AS null_count FROM m GROUP BY column_name HAVING count(*) FILTER (WHERE missing) > 0"
+)
+
+_CATEGORICAL = [f.name for f in quote_schema(labelled=False).fields if f.dataType.simpleString() == "string" and f.name != "sales_14"]
+
+
+def _levels(table: str, extra: str = "") -> str:
+    items = ", ".join(f"{{'column_name': '{c}', 'value': {c}}}" for c in _CATEGORICAL)
+    return f"SELECT {extra}unnest([{items}]) AS u FROM {table}"
+
+
+STREAM_UNSEEN_LEVELS_SQL = f"""
+WITH t AS (SELECT DISTINCT u.column_name AS column_name, u.value AS value FROM ({_levels('quote_train')}) WHERE u.value IS NOT NULL),
+s AS (SELECT u.column_name AS column_name, u.value AS value, quote_date FROM ({_levels('quote_score', 'quote_date, ')}) WHERE u.value IS NOT NULL)
+SELECT s.column_name, s.value, count(*) AS rows, min(quote_date) AS first_quote_date
+FROM s LEFT JOIN t ON s.column_name = t.column_name AND s.value = t.value WHERE t.value IS NULL
+GROUP BY s.column_name, s.value"""

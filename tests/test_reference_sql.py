@@ -8,8 +8,9 @@ import pytest
 from oracle import compare, duck
 
 from tabprep.plans import cleaning, evaluation, profiling, tables
+from tabprep.streaming import jobs as streaming
 
-MODULES = (profiling, evaluation, tables, cleaning)
+MODULES = (profiling, evaluation, tables, cleaning, streaming)
 PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m) if name.endswith("_SQL") and not name.startswith("_")]
 
 
