@@ -211,3 +211,19 @@ def rank_models(card: DataFrame, name_col: str, k_best: int = 2) -> DataFrame:
     """
     w = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("log_loss").asc_nulls_last(), F.col(name_col).asc())
     return card.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("best_two", F.col("rank") <= k_best)
+
+
+def calibration_table(hist: DataFrame, group_cols: Sequence[str], score: str = "p1", bins: int = 10) -> DataFrame:
+    """Mean score against the observed positive rate in equal-frequency score bins, bin 0 holding the top scores.
+
+    A distinct score goes to bin floor((pairs scoring above it) * bins / pairs),
+    from the same bucketed running totals as the AUC, so equal scores share a bin.
+    """
+    c = _with_cumulative(hist, group_cols, score)
+    above = F.col("pos_ge") + F.col("neg_ge") - F.col("pos") - F.col("neg")
+    n = F.col("pos") + F.col("neg")
+    return (
+        c.withColumn("bin", F.floor(above * F.lit(bins) / (F.col("P") + F.col("N"))).cast("int"))
+        .groupBy(*group_cols, "bin")
+        .agg(F.sum(n).alias("pairs"), (F.sum(F.col(score) * n) / F.sum(n)).alias("mean_p1"), (F.sum("pos") / F.sum(n)).alias("conversion_rate"))
+    )

@@ -186,3 +186,15 @@ def approx_level_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01
         exact = {r["column_name"]: r["levels"] for r in level_totals(lv).collect()}
     rows = [(c, int(exact.get(c, 0) if c in small else estimates[c])) for c in cols]
     return spark.createDataFrame(rows, "column_name string, levels bigint")
+
+
+def population_stability(train_levels: DataFrame, score_levels: DataFrame, floor: float = 1e-4) -> DataFrame:
+    """Population stability index per column: sum over levels of (s - t) ln(s / t).
+
+    t and s are each level's share of rows in the two tables (NULL is a level),
+    floored at ``floor`` so a level missing from one table stays finite.
+    """
+    drift = level_drift(train_levels, score_levels)
+    t = F.greatest(F.col("train_percent") / 100.0, F.lit(floor))
+    s = F.greatest(F.col("score_percent") / 100.0, F.lit(floor))
+    return drift.groupBy("column_name").agg(F.sum((s - t) * F.log(s / t)).alias("psi"), F.count(F.lit(1)).alias("levels"))

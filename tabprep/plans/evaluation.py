@@ -96,6 +96,12 @@ def metrics_by_region(spark: SparkSession, tables_dir: str, model: str = "lr_cha
     return M.scorecard(hist, ["region"]).select("region", "pairs", "positives", "auc")
 
 
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per production model and score decile (0 = highest scores): pairs, mean p1 and observed conversion rate."""
+    cal = M.calibration_table(production_histogram(spark, tables_dir), MODEL, bins=10)
+    return cal.select("model_name", F.col("bin").alias("decile"), "pairs", "mean_p1", "conversion_rate")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL restating what each job above returns, over views named after the tables.
 
@@ -182,3 +188,12 @@ c AS (SELECT *, sum(pos) OVER (PARTITION BY region ORDER BY p1 DESC) AS pos_ge,
 SELECT region, CAST(sum(pos) + sum(neg) AS BIGINT) AS pairs, CAST(sum(pos) AS BIGINT) AS positives,
        CASE WHEN max(tp_all) > 0 AND max(tn_all) > 0 THEN sum(neg * (pos_ge - pos / 2.0)) / (max(tp_all) * max(tn_all)) END AS auc
 FROM c GROUP BY region"""
+
+CALIBRATION_BY_DECILE_SQL = f"""WITH {S.PAIRS_CTE},
+h AS (SELECT model_name, p1, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM pairs GROUP BY model_name, p1),
+c AS (SELECT *, coalesce(sum(pos + neg) OVER (PARTITION BY model_name ORDER BY p1 DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above,
+             sum(pos + neg) OVER (PARTITION BY model_name) AS total FROM h)
+SELECT model_name, CAST(floor(above * 10 / total) AS INTEGER) AS decile, CAST(sum(pos + neg) AS BIGINT) AS pairs,
+       sum(p1 * (pos + neg)) / sum(pos + neg) AS mean_p1, sum(pos) / sum(pos + neg) AS conversion_rate
+FROM c GROUP BY model_name, CAST(floor(above * 10 / total) AS INTEGER)"""

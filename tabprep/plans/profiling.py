@@ -163,6 +163,14 @@ def level_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.level_drift(P.level_table(train, cols), P.level_table(score, cols))
 
 
+def population_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability index of every categorical column between training and scoring quotes."""
+    train, roles = _train(spark, tables_dir)
+    score = read_table(spark, tables_dir, "quote_score")
+    cols = [c for c in roles.categorical if c in score.columns]
+    return P.population_stability(P.level_table(train, cols), P.level_table(score, cols))
+
+
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with nothing missing in any role column (all-NULL columns aside), written whole."""
     df, roles = _train(spark, tables_dir)
@@ -392,3 +400,13 @@ SAMPLE_ROWS_SQL = f"SELECT quote_id FROM quote_train WHERE {S.unit_hash(42, 'quo
 
 SPLIT_TRAIN_VALIDATION_SQL = f"""
 SELECT quote_id, CASE WHEN {S.unit_hash(24, 'quote_id')} < 0.7 THEN 'train' ELSE 'validation' END AS part FROM quote_train"""
+
+POPULATION_STABILITY_SQL = LEVEL_DRIFT_REPORT_SQL.replace(
+    "SELECT coalesce(sa.column_name, sb.column_name) AS column_name,",
+    "SELECT coalesce(sa.column_name, sb.column_name) AS column_name, sa.p AS tp, sb.p AS sp,",
+    1,
+)
+POPULATION_STABILITY_SQL = f"""
+WITH d AS ({POPULATION_STABILITY_SQL}),
+f AS (SELECT column_name, greatest(coalesce(tp, 0.0) / 100.0, 1e-4) AS t, greatest(coalesce(sp, 0.0) / 100.0, 1e-4) AS s FROM d)
+SELECT column_name, sum((s - t) * ln(s / t)) AS psi, count(*) AS levels FROM f GROUP BY column_name"""
