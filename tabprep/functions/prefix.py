@@ -50,3 +50,41 @@ def running_totals_desc(
         *[with_b[c] for c in df.columns],
         *[(F.sum(v).over(inner) + F.col(f"_o_{v}")).alias(f"{v}{suffix}") for v in value_cols],
     )
+
+
+def running_totals_asc(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_cols: Sequence[str],
+    buckets: int = 64,
+    accuracy: int = 1000,
+) -> DataFrame:
+    """Add ``<v>_le`` (sum of v over rows of the group with order_col <= this row's) and ``<v>_all``.
+
+    For an unbounded key (any double), bucket edges are approximate quantiles
+    of the key per group, so each (group, bucket) partition holds about
+    1/buckets of a group's distinct keys however skewed they are. Edges and
+    bucket totals are bounded by groups x buckets rows.
+    """
+    g = list(group_cols)
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*g).agg(F.array_distinct(F.percentile_approx(order_col, probs, accuracy)).alias("_edges"))
+    with_b = df.join(edges, g, "inner").withColumn(
+        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(order_col))).cast("int")
+    ).drop("_edges")
+    totals = with_b.groupBy(*g, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    below = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
+    offsets = totals.select(
+        *g, "_bucket",
+        *[F.coalesce(F.sum(f"_t_{v}").over(below), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+        *[F.sum(f"_t_{v}").over(whole).alias(f"{v}_all") for v in value_cols],
+    )
+    inner = Window.partitionBy(*g, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = with_b.join(offsets, [*g, "_bucket"], "inner")
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.sum(v).over(inner) + F.col(f"_o_{v}")).alias(f"{v}_le") for v in value_cols],
+        *[f"{v}_all" for v in value_cols],
+    )

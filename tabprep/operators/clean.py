@@ -34,6 +34,7 @@ from tabprep.functions.columns import (
     unit_hash,
     with_sql_columns,
 )
+from tabprep.functions.prefix import running_totals_asc
 from tabprep.functions.roles import ColumnRoles
 from tabprep.operators.profile import column_modes
 from tabprep.sources.io import work_root
@@ -59,13 +60,10 @@ def fit_fences(df: DataFrame, numeric: Sequence[str], id_col: str, seed: int = 4
     in_sample = df.withColumn("_s", unit_hash(seed, id_col) < F.lit(fraction))
     long = long_numbers(in_sample, cols, keep=["_s"]).where(F.col("value").isNotNull())
     hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("all"), F.count_if("_s").alias("sampled"))
-    # one ordered pass over each column's distinct values serves both the sample and the fallback
-    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    r = hist.select(
-        "column_name", "value",
-        F.sum("sampled").over(w).alias("cs"), F.sum("sampled").over(whole).alias("ns"),
-        F.sum("all").over(w).alias("ca"), F.sum("all").over(whole).alias("na"),
+    # one ordered pass over each column's distinct values (in quantile buckets) serves the sample and the fallback
+    r = running_totals_asc(hist, ["column_name"], "value", ["sampled", "all"]).select(
+        "column_name", "value", F.col("sampled_le").alias("cs"), F.col("sampled_all").alias("ns"),
+        F.col("all_le").alias("ca"), F.col("all_all").alias("na"),
     )
 
     def at(cum: str, n: str, p: float) -> Column:
