@@ -46,44 +46,48 @@ TOP_PERCENT = 98.0
 
 # --------------------------------------------------------------------------- fences
 
+def _discrete_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Exact q1, q3 (ranks ceil(p n)) per column with any value; one row per column comes back."""
+    hist = long_numbers(df, columns).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    r = running_totals_asc(hist, ["column_name"], "value", ["count"])
+
+    def at(p: float) -> Column:
+        k = F.greatest(F.ceil(F.lit(p) * F.col("count_all")), F.lit(1)) - 1
+        return F.min(F.when(F.col("count_le") > k, F.col("value")))
+
+    rows = r.groupBy("column_name").agg(at(0.25).alias("q1"), at(0.75).alias("q3")).collect()
+    return {row["column_name"]: (row["q1"], row["q3"]) for row in rows}
+
+
 def fit_fences(df: DataFrame, numeric: Sequence[str], id_col: str, seed: int = 42, fraction: float = 0.1) -> DataFrame:
     """(column_name, q1, q3, lower, upper) from a seeded id-hash sample of unimputed values.
 
-    q1 and q3 are exact discrete quartiles (ranks ceil(p n)). A column whose
-    sample holds no value uses all rows. One shuffle counts each distinct
-    value both in the sample and overall.
+    q1 and q3 are exact discrete quartiles (ranks ceil(p n)). Rows are sampled
+    by the id hash before the columns are unpivoted, so only the sample is
+    expanded; a column whose sample holds no value falls back to all rows in a
+    second pass over that column alone.
     """
     cols = list(numeric)
     spark = df.sparkSession
+    schema = "column_name string, q1 double, q3 double, lower double, upper double"
     if not cols:
-        return spark.createDataFrame([], "column_name string, q1 double, q3 double, lower double, upper double")
-    in_sample = df.withColumn("_s", unit_hash(seed, id_col) < F.lit(fraction))
-    long = long_numbers(in_sample, cols, keep=["_s"]).where(F.col("value").isNotNull())
-    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("all"), F.count_if("_s").alias("sampled"))
-    # one ordered pass over each column's distinct values (in quantile buckets) serves the sample and the fallback
-    r = running_totals_asc(hist, ["column_name"], "value", ["sampled", "all"]).select(
-        "column_name", "value", F.col("sampled_le").alias("cs"), F.col("sampled_all").alias("ns"),
-        F.col("all_le").alias("ca"), F.col("all_all").alias("na"),
-    )
-
-    def at(cum: str, n: str, p: float) -> Column:
-        k = F.greatest(F.ceil(F.lit(p) * F.col(n)), F.lit(1)) - 1
-        return F.min(F.when(F.col(cum) > k, F.col("value")))
-
-    qs = r.groupBy("column_name").agg(
-        F.first("ns").alias("ns"), at("cs", "ns", 0.25).alias("s1"), at("cs", "ns", 0.75).alias("s3"),
-        at("ca", "na", 0.25).alias("a1"), at("ca", "na", 0.75).alias("a3"),
-    )
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    j = names.join(qs, "column_name", "left")
-    use_sample = F.col("ns") > 0
-    q1 = F.when(use_sample, F.col("s1")).otherwise(F.col("a1"))
-    q3 = F.when(use_sample, F.col("s3")).otherwise(F.col("a3"))
-    return j.select("column_name", q1.alias("q1"), q3.alias("q3")).select(
-        "column_name", "q1", "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"),
-    )
+        return spark.createDataFrame([], schema)
+    got = _discrete_quartiles(df.where(unit_hash(seed, id_col) < F.lit(fraction)), cols)
+    missing = [c for c in cols if c not in got]
+    if missing:
+        # only columns that hold values somewhere need the pass over all rows
+        types = {f.name: f.dataType for f in df.schema.fields}
+        present = aggregate_sql(df, [f"count({number_sql(c, types[c])}) AS c{i}" for i, c in enumerate(missing)]).first()
+        fallback = [c for i, c in enumerate(missing) if present[f"c{i}"] > 0]
+        if fallback:
+            got.update(_discrete_quartiles(df, fallback))
+    rows = []
+    for c in cols:
+        q1, q3 = got.get(c, (None, None))
+        lo = q1 - 1.5 * (q3 - q1) if q1 is not None else None
+        hi = q3 + 1.5 * (q3 - q1) if q1 is not None else None
+        rows.append((c, q1, q3, lo, hi))
+    return spark.createDataFrame(rows, schema)
 
 
 def cap_expr(name: str, dtype: T.DataType, lower: float | None, upper: float | None) -> Column:
@@ -383,10 +387,18 @@ class CleaningModel:
 
 
 def fit_fills(df: DataFrame, roles: ColumnRoles) -> tuple[dict[str, str], dict[str, float]]:
-    """Categorical fills (mode of the complete rows, else of all rows) and numeric fills (rounded means).
+    """Categorical fills (mode of the complete rows, else of all rows) and numeric fills (rounded means)."""
+    text, number, _ = fit_fills_and_levels(df, roles)
+    return text, number
+
+
+def fit_fills_and_levels(df: DataFrame, roles: ColumnRoles) -> tuple[dict[str, str], dict[str, float], DataFrame]:
+    """Fills, plus the (column_name, value, count) level table of the table as it will be once filled.
 
-    Two passes: one aggregate finds the empty columns and the means, one
-    shuffle counts each level overall and among complete rows.
+    Two passes: one aggregate finds the empty columns and the means; one
+    shuffle counts each level (NULL included) overall and among complete rows.
+    The filled level table follows from those counts: a column's NULLs move to
+    its fill value, so no further pass over the data is needed.
     """
     role_cols = [roles.id] + ([roles.label] if roles.label else []) + list(roles.categorical) + list(roles.numeric)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -396,9 +408,23 @@ def fit_fills(df: DataFrame, roles: ColumnRoles) -> tuple[dict[str, str], dict[s
     empty = {c for i, c in enumerate(role_cols) if row[f"n{i}"] == 0}
     number = {c: row[f"m{i}"] for i, c in enumerate(roles.numeric) if row[f"m{i}"] is not None}
     cond = complete_condition(df, [c for c in role_cols if c not in empty])
-    modes = mode_table(df, roles.categorical, cond).collect()  # one row per categorical column
-    text = {r["column_name"]: r["mode"] for r in modes if r["mode"] is not None}
-    return text, number
+    long = long_strings(df.withColumn("_complete", cond), roles.categorical, keep=["_complete"])
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_all"), F.count_if("_complete").alias("n_complete"))
+    work_root(df.sparkSession)
+    counts = counts.checkpoint()  # bounded by the distinct levels
+
+    def pick(n: str) -> Column:
+        return F.min(F.when((F.col(n) > 0) & F.col("value").isNotNull(), F.struct((-F.col(n)).alias("k"), F.col("value").alias("v"))))
+
+    modes = counts.groupBy("column_name").agg(pick("n_complete").alias("c"), pick("n_all").alias("a")).collect()
+    text = {}
+    for m in modes:
+        best = m["c"] if m["c"] is not None else m["a"]
+        if best is not None:
+            text[m["column_name"]] = best["v"]
+    filled_value = F.coalesce(F.col("value"), F.try_element_at(_lit_map(text, "string"), F.col("column_name")))
+    levels = counts.groupBy("column_name", filled_value.alias("value")).agg(F.sum("n_all").alias("count"))
+    return text, number, levels
 
 
 def fit_cleaning(
@@ -410,15 +436,13 @@ def fit_cleaning(
 ) -> CleaningModel:
     """Fit in the reference order: fences on unimputed values, fills, then rules on the filled table.
 
-    Four passes over the table whatever its width; the level table of the
-    filled table feeds both the rare-level rules and the alignment statistics.
+    Three passes over the table whatever its width (the sample for the fences,
+    one aggregate, one level count); the level table of the filled table feeds
+    both the rare-level rules and the alignment statistics.
     """
     fences = fences_dict(fit_fences(df, roles.numeric, roles.id, seed, fraction))
-    text, number = fit_fills(df, roles)
-    filled = fill_missing(df, text)
-    work_root(df.sparkSession)
-    # bounded by the distinct levels; checkpointed so later use does not rescan the table
-    levels = long_strings(filled, roles.categorical).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    text, number, levels = fit_fills_and_levels(df, roles)
+    levels = levels.checkpoint()
     modes = column_modes(levels, roles.categorical).select("column_name", "mode")
     rules = rules_from_levels(levels)
     return CleaningModel(

@@ -114,13 +114,16 @@ def fit_encoder(
     else:
         nums = []
     idx = index if index is not None else index_table(df, categorical)
-    sizes = {r["column_name"]: r["n"] for r in idx.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wide = [c for c, n in sizes.items() if n > max_levels]
-    if wide:
+    # one bounded collect: past the per-column limit the encoder refuses rather than pulling more
+    cap = max_levels * max(len(categorical), 1)
+    rows = idx.select("column_name", "value", "index").limit(cap + 1).collect()
+    by_col: dict[str, list[tuple[float, str]]] = {}
+    for r in rows:
+        by_col.setdefault(r["column_name"], []).append((r["index"], r["value"]))
+    wide = [c for c, lv in by_col.items() if len(lv) > max_levels]
+    if wide or len(rows) > cap:
         raise TooManyLevels(f"columns with more than {max_levels} levels: {sorted(wide)}; fold or drop them first")
-    labels: dict[str, list[str]] = {}
-    for r in idx.where(F.col("column_name").isin([c for c, n in sizes.items() if n >= 2])).orderBy("column_name", "index").collect():
-        labels.setdefault(r["column_name"], []).append(r["value"])
+    labels = {c: [v for _, v in sorted(lv)] for c, lv in by_col.items() if len(lv) >= 2}
     cats = [(c, labels[c]) for c in categorical if c in labels]
     stages = []
     if cats:
