@@ -168,33 +168,23 @@ def category_diff(train_levels: DataFrame, score_levels: DataFrame) -> DataFrame
 def approx_level_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Distinct non-NULL values per string column from HyperLogLog++ sketches.
 
-    Columns whose estimate is under ``exact_below`` are recounted exactly on a
-    second, pruned pass; their level sets are small, so the partial
-    aggregation keeps that pass cheap. Large columns keep the sketch estimate
-    (relative standard error ``rsd``).
+    The columns are unpivoted and sketched per column name, so each group
+    carries one sketch (Spark lays a sketch out as one buffer field per
+    register word; putting every column's sketch in one row would need tens of
+    thousands of fields). Columns whose estimate is under ``exact_below`` are
+    recounted exactly on a second, pruned pass; their level sets are small.
     """
     cols = list(columns)
     spark = df.sparkSession
     if not cols:
         return spark.createDataFrame([], "column_name string, levels bigint")
-    est = aggregate_sql(df, [f"approx_count_distinct({sql_name(c)}, {rsd}D) AS c{i}" for i, c in enumerate(cols)]).first()
-    estimates = {c: est[f"c{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if estimates[c] < exact_below]
+    long = long_strings(df, cols).where(F.col("value").isNotNull())
+    sketched = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("levels"))
+    estimates = {r["column_name"]: r["levels"] for r in sketched.collect()}  # one row per column
+    small = [c for c in cols if estimates.get(c, 0) < exact_below]
     exact = {}
     if small:
         lv = level_table(df, small).where(F.col("value").isNotNull())
         exact = {r["column_name"]: r["levels"] for r in level_totals(lv).collect()}
     rows = [(c, int(exact.get(c, 0) if c in small else estimates[c])) for c in cols]
     return spark.createDataFrame(rows, "column_name string, levels bigint")
-
-
-def population_stability(train_levels: DataFrame, score_levels: DataFrame, floor: float = 1e-4) -> DataFrame:
-    """Population stability index per column: sum over levels of (s - t) ln(s / t).
-
-    t and s are each level's share of rows in the two tables (NULL is a level),
-    floored at ``floor`` so a level missing from one table stays finite.
-    """
-    drift = level_drift(train_levels, score_levels)
-    t = F.greatest(F.col("train_percent") / 100.0, F.lit(floor))
-    s = F.greatest(F.col("score_percent") / 100.0, F.lit(floor))
-    return drift.groupBy("column_name").agg(F.sum((s - t) * F.log(s / t)).alias("psi"), F.count(F.lit(1)).alias("levels"))
