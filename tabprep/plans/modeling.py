@@ -8,6 +8,7 @@ every fit reads the same small feature table instead of recomputing cleaning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,10 +174,15 @@ def tune_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_tournament(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four families untuned and tuned on one encoded split, ranked by validation AUC then log loss."""
     p = prepare_split(spark, tables_dir)
+
+    def fit_family(family: str):
+        return family, ML.fit(family, p.train), ML.tune(family, p.train)[0]
+
+    # the families are independent: their Spark jobs run side by side from driver threads
+    with ThreadPoolExecutor(max_workers=len(ML.FAMILIES)) as pool:
+        fitted = list(pool.map(fit_family, ML.FAMILIES))
     scored = None
-    for family in ML.FAMILIES:
-        untuned = ML.fit(family, p.train)
-        tuned, _ = ML.tune(family, p.train)
+    for family, untuned, tuned in fitted:
         for name, model in ((family, untuned), (f"{family}_tuned", tuned)):
             s = ML.score(model, p.validation, KEEP).withColumn("model", F.lit(name))
             scored = s if scored is None else scored.unionByName(s)
