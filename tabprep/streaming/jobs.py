@@ -195,37 +195,91 @@ def _as_events(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-def scorecard_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The scorecard over every logged score and outcome; a later outcome replaces an earlier label."""
+DELTA_SCHEMA = T.StructType([
+    T.StructField("model_name", T.StringType()), T.StructField("p1", T.DoubleType()),
+    T.StructField("dpos", T.LongType()), T.StructField("dneg", T.LongType()),
+])
+QUOTE_STATE = T.StructType([
+    T.StructField("label", T.IntegerType()), T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("outcome_id", T.LongType()), T.StructField("models", T.StringType()),
+])
+
+
+def histogram_from_deltas(spark: SparkSession, log_path: str) -> DataFrame:
+    """(model_name, p1, pos, neg) summed over logged per-batch deltas; a retried batch counts once."""
     try:
         log = spark.read.parquet(log_path)
     except Exception:
-        log = spark.createDataFrame([], SCORECARD_EVENTS)
-    scores = log.where(F.col("kind") == "score").select("quote_id", "model_name", "p1", "scored_at", "run_id")
-    outcomes = log.where(F.col("kind") == "outcome").select("outcome_id", "quote_id", "status", "converted", "recorded_at")
-    pairs = M.scored_pairs(scores, outcomes)
-    return M.scorecard(M.score_histogram(pairs, ["model_name"]), ["model_name"])
+        return spark.createDataFrame([], "model_name string, p1 double, pos bigint, neg bigint")
+    once = log.dropDuplicates([BATCH, "model_name", "p1"])
+    hist = once.groupBy("model_name", "p1").agg(F.sum("dpos").alias("pos"), F.sum("dneg").alias("neg"))
+    return hist.where((F.col("pos") != 0) | (F.col("neg") != 0))
+
+
+def scorecard_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The production scorecard from the logged histogram deltas."""
+    return M.scorecard(histogram_from_deltas(spark, log_path), ["model_name"])
 
 
 def model_metrics_stream(
     spark: SparkSession, scores_src: str, outcomes_src: str, checkpoint: str, log_path: str, card_root: str, max_files: int | None = None
 ) -> StreamingQuery:
-    """Both feeds as one stream; each batch is logged, then the scorecard is rewritten from the log.
+    """Both feeds as one stream keyed by quote; per-quote state turns arrivals into histogram deltas.
 
-    Scores wait in the log for their outcomes without expiry, and the label of
-    a quote is always its latest decisive outcome, whatever the arrival order.
+    Scores wait in state for their outcomes without expiry, and the label of a
+    quote is always its latest decisive outcome, whatever the arrival order.
+    Each micro-batch's deltas are summed per (model, p1) and appended with the
+    batch id; the scorecard is rewritten from the summed deltas.
     """
     scores = _as_events(read_stream(spark, scores_src, SCORE_LOG, max_files), "score")
     outcomes = _as_events(read_stream(spark, outcomes_src, QUOTE_OUTCOMES, max_files), "outcome")
 
+    # nested, so it is shipped to the Python workers by value with only json and pandas as imports
+    def _quote_deltas(key, batches, state):
+        """Per quote: fold new scores and outcomes into its state and emit the change in histogram counts.
+
+        State is the quote's current decisive label (with the recorded_at and
+        outcome_id that set it) and its class-1 score per model. A score waits
+        without expiry until its quote has a label; a later outcome replaces the
+        label, which moves the quote's scores from one class to the other.
+        """
+        import json
+
+        import pandas as pd
+
+        if state.exists:
+            label, rec, oid, models = state.get
+            scores = json.loads(models)
+        else:
+            label, rec, oid, scores = None, None, None, {}
+        old_label, old_scores = label, dict(scores)
+        for pdf in batches:
+            outs = pdf[(pdf["kind"] == "outcome") & pdf["converted"].notna()]
+            for r in outs.itertuples(index=False):
+                t = pd.Timestamp(r.recorded_at)
+                if rec is None or (t, int(r.outcome_id)) > (pd.Timestamp(rec), int(oid)):
+                    label, rec, oid = int(r.converted), t, int(r.outcome_id)
+            sc = pdf[(pdf["kind"] == "score") & pdf["p1"].notna()]
+            for r in sc.itertuples(index=False):
+                scores[r.model_name] = float(r.p1)
+        rows = []
+        if old_label is not None:
+            rows += [(m, p, -int(old_label == 1), -int(old_label == 0)) for m, p in old_scores.items()]
+        if label is not None:
+            rows += [(m, p, int(label == 1), int(label == 0)) for m, p in scores.items()]
+        state.update((label, None if rec is None else pd.Timestamp(rec).to_pydatetime(), oid, json.dumps(scores)))
+        yield pd.DataFrame(rows, columns=["model_name", "p1", "dpos", "dneg"])
+
+    deltas = scores.unionByName(outcomes).groupBy("quote_id").applyInPandasWithState(
+        _quote_deltas, DELTA_SCHEMA, QUOTE_STATE, "append", "NoTimeout"
+    )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+        summed = batch.groupBy("model_name", "p1").agg(F.sum("dpos").alias("dpos"), F.sum("dneg").alias("dneg"))
+        summed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
         scorecard_from_log(batch.sparkSession, log_path).write.mode("errorifexists").parquet(f"{card_root}/batch={batch_id}-{id(batch)}")
 
-    return (
-        scores.unionByName(outcomes).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-        .trigger(availableNow=True).start()
-    )
+    return deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start()
 
 
 def stream_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

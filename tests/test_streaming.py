@@ -50,3 +50,19 @@ def test_streamed_scorecard_equals_batch_scorecard(spark, sf001):
     assert [r["model_name"] for r in got] == [r["model_name"] for r in want]
     for a, b in zip(got, want):
         assert a["pairs"] == b["pairs"] and abs(a["auc"] - b["auc"]) < 1e-12
+
+
+def test_scorecard_is_the_same_when_feeds_arrive_in_many_batches(spark, sf01):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scores, outcomes = f"{work}/scores", f"{work}/outcomes"
+    _split_into_files(spark, read_table(spark, sf01, "score_log"), scores, 4)
+    # outcomes in recorded_at order across files, so corrections arrive in later batches than what they correct
+    read_table(spark, sf01, "quote_outcomes").repartitionByRange(5, "recorded_at").write.parquet(outcomes)
+    q = S.model_metrics_stream(spark, scores, outcomes, f"{work}/ckpt", f"{work}/log", f"{work}/cards", max_files=1)
+    S.run_available(q)
+    got = sorted(S.scorecard_from_log(spark, f"{work}/log").collect())
+    want = sorted(model_scorecard(spark, sf01).collect())
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert (a["model_name"], a["pairs"], a["positives"]) == (b["model_name"], b["pairs"], b["positives"])
+        assert abs(a["auc"] - b["auc"]) < 1e-12 and abs(a["log_loss"] - b["log_loss"]) < 1e-9
