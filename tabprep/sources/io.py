@@ -112,9 +112,16 @@ def write_predictions(df: DataFrame, path: str, id_col: str = "id", prediction_c
     return path
 
 
-def stream_path(path: str) -> str:
-    """A path a file stream can watch: folders as they are, a single file as a glob of itself."""
-    if os.path.isdir(path) or any(ch in path for ch in "*?["):
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders and globs as they are, a single file as a glob of itself.
+
+    Whether the path is a folder is asked of the Hadoop file system, so this
+    works on HDFS and object stores as well as local disks.
+    """
+    if any(ch in path for ch in "*?["):
+        return path
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     return path[:-1] + f"[{path[-1]}]"
 

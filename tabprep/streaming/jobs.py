@@ -53,7 +53,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(stream_path(path))
+    return r.parquet(stream_path(spark, path))
 
 
 def run_available(query: StreamingQuery) -> None:
