@@ -434,7 +434,7 @@ def fit_cleaning(
     fraction: float = 0.1,
     drop: Sequence[str] = (),
 ) -> CleaningModel:
-    """Fit in the reference order: fences on unimputed values, fills, then rules on the filled table.
+    """Fit in a fixed order: fences on unimputed values, fills, then rules on the filled table.
 
     Three passes over the table whatever its width (the sample for the fences,
     one aggregate, one level count); the level table of the filled table feeds
