@@ -15,8 +15,8 @@ import pyarrow as pa
 
 MULTIPLIER = 0x9E3779B97F4A7C13
 POSITION_BITS = 24
-#: Texts are handled in blocks of about so many bytes, which bounds memory whatever the batch holds.
-BLOCK_BYTES = 1 << 20
+#: Texts are handled in blocks of about so many bytes, which keeps their arrays in the processor's cache.
+BLOCK_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
