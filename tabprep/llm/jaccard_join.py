@@ -29,7 +29,7 @@ from tabprep.llm.rolling import RunHasher, blocks, byte_values, mix, word_spans
 COUNTERS = 1 << 20
 CHUNK = 1 << 16
 #: Rounds in which every node is compared with one more partner before all open pairs are.
-PARTNER_ROUNDS = 2
+PARTNER_ROUNDS = 3
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -148,13 +148,21 @@ def _verify(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percen
     return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(partial(_alike, percent=percent), "a long, b long")
 
 
-def _first_partner(shared: DataFrame, percent: int) -> DataFrame:
-    """For every node, among the partners that come first in a shared n-gram's group, the one it shares most with."""
-    first = shared.groupBy("gram").agg(F.min(F.struct("part", "size", "node")).alias("first"))
+def _one_partner(shared: DataFrame, percent: int, turn: int) -> DataFrame:
+    """One partner for every node, from another component.
+
+    The nodes that have an n-gram all meet the same one of them. Which one changes with the n-gram and the round,
+    so a node has a few to choose from, and takes the one it meets most often.
+    """
+    order = F.struct(F.xxhash64("node", F.pmod("gram", F.lit(4)), F.lit(turn)), "part", "size", "node")
+    first = shared.groupBy("gram").agg(F.min(order).alias("first"))
     met = shared.join(first, "gram").where("first.part <> part")
     counted = met.groupBy(F.col("first.node").alias("a"), F.col("first.size").alias("size_a"), F.col("node").alias("b"), F.col("size").alias("size_b")).agg(F.count("*").alias("n"))
-    best = counted.where(_can_reach(percent)).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
-    return best.select("best.a", "b")
+    near = counted.where(f"least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b)")
+    best = near.groupBy("b", "size_b").agg(F.max(F.struct("n", "a", "size_a")).alias("best")).select("best.a", "best.size_a", "b", "size_b")
+    own = best.join(shared.select(F.col("node").alias("b"), "gram"), "b")
+    both = own.join(shared.select(F.col("node").alias("a"), "gram"), ["a", "gram"])
+    return both.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n")).where(_can_reach(percent)).select("a", "b")
 
 
 def _open_pairs(shared: DataFrame, percent: int) -> DataFrame:
@@ -195,7 +203,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     links = None
     for turn in range(PARTNER_ROUNDS + 1):
         open_ = written(_with_parts(shared, links), "open")
-        pairs = _open_pairs(open_, percent) if turn == PARTNER_ROUNDS else _first_partner(open_, percent)
+        pairs = _open_pairs(open_, percent) if turn == PARTNER_ROUNDS else _one_partner(open_, percent, turn)
         new = written(_verify(written(pairs, "pairs"), texts, nodes, n, percent), "links")
         links = new if links is None else links.union(new)
     part = components(links)
@@ -206,6 +214,13 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return out.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, with all their columns, without those linked with one that has a smaller id."""
+    groups = link_near_copies(docs, id_col, text_col, n, percent)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy"))
+    return docs.join(copies, docs[id_col] == F.col("_copy"), "left_anti")
+
+
 def near_copy_report(spark, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return link_near_copies(table(spark, tables_dir, "documents"))

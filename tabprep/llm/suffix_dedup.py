@@ -50,35 +50,50 @@ def _radix_passes(part: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray,
     return row[heads], first[heads], first[tails]
 
 
-def _keep_rest(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _to_whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Removes a character as a whole where one of its bytes goes."""
+    start = np.flatnonzero(data & 0xC0 != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, start), np.diff(np.append(start, len(data)))) if len(data) else gone
+
+
+def _keep_rest(batches: Iterator[pa.RecordBatch], window: int, characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first_doc, data, bounds in blocks(batch.column(1)):
             gone = covered(batch, "spans", first_doc, bounds, window)
+            gone = _to_whole_characters(gone, data) if characters else gone
             edge = gone.copy()
             edge[1:] &= ~gone[:-1]
             inner = bounds[1:-1][bounds[1:-1] < len(gone)]
             edge[inner] = gone[inner]
-            count = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
+            count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
             removed = count(gone)
             kept = np.concatenate([[0], np.cumsum(np.diff(bounds) - removed)])
             rest = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first_doc, len(bounds) - 1), pa.array(np.diff(bounds)), pa.array(removed), pa.array(count(edge)), rest.cast(pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 200) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 200, characters: bool = False) -> DataFrame:
     """One row per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (binary).
 
     Every byte goes that is covered by a string of ``least`` bytes which also starts anywhere else in the corpus,
-    the same document included. All copies of a passage go, the first one too.
+    the same document included. All copies of a passage go, the first one too. With ``characters``, so does the rest of
+    a character that would be cut, and ``kept`` is valid UTF-8.
 
     A null or empty text has no bytes. A repeated row is a copy like any other, so both lose their text. Rows
     whose id is null or not unique are taken for one document when passages are cut. Other columns are ignored.
     """
     found = repeated_windows(docs, id_col, text_col, as_bytes, least, 32, _radix_passes, keep_first=False)
-    out = found.mapInArrow(partial(_keep_rest, window=least), f"id {type_of(docs, id_col)}, n_bytes long, n_removed long, n_spans long, kept binary")
+    out = found.mapInArrow(partial(_keep_rest, window=least, characters=characters), f"id {type_of(docs, id_col)}, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", id_col)
 
 
+def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 200) -> DataFrame:
+    """The documents with all their columns, without what :func:`remove_repeated_bytes` removes. Ids have to be unique."""
+    rest = remove_repeated_bytes(docs, id_col, text_col, least, characters=True).select(F.col(id_col).alias("_id"), F.col("kept").cast("string").alias("_kept"))
+    joined = docs.drop(text_col).join(rest, F.col(id_col).eqNullSafe(F.col("_id")))
+    return joined.select(*(F.col("_kept").alias(c) if c == text_col else F.col(c) for c in docs.columns))
+
+
 def repeated_byte_report(spark, tables_dir: str) -> DataFrame:
     """How much of each document is text that other places of the corpus repeat, and a digest of the rest."""
     rest = remove_repeated_bytes(table(spark, tables_dir, "documents"))

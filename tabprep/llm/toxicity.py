@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     return out.withColumnRenamed("id", id_col)
 
 
+def _keep_below(batches: Iterator[pa.RecordBatch], text_col: str, limit: float, feature: np.ndarray, weight: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pa.RecordBatch.from_arrays([batch[text_col], batch[text_col]], ["id", "text"])
+        scores = [part["score"] for part in _score(iter([texts]), feature, weight)]
+        if scores:
+            yield batch.filter(pc.less(pa.concat_arrays(scores), limit))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", limit: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose score from :func:`score_toxicity` is under ``limit``.
+
+    Without labels the score says nothing, and all documents stay.
+    """
+    feature, weight = fit_toxicity(docs, labels, id_col, text_col, label_col)
+    if not len(feature):
+        return docs
+    return docs.mapInArrow(partial(_keep_below, text_col=text_col, limit=limit, feature=feature, weight=weight), docs.schema)
+
+
 def toxicity_scores(spark, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned without a held-out fifth of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
