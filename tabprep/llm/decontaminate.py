@@ -1,8 +1,8 @@
 """Finds benchmark passages in training documents, with built-in functions only.
 
 Every window of a benchmark item is filed under one gate word, its longest.
-Documents are scanned word by word against that hash table; only where a gate
-word stands is the whole window compared. Most words of most texts are no gate
+Documents are scanned word by word against the set of gate words; only where one
+stands is the whole window looked up and compared. Most words of most texts are no gate
 word and end there.
 """
 
@@ -44,12 +44,21 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     without an id are left out. Repeated rows count once; rows that share an id count as one document.
     """
     windows = benchmark_windows(benchmark, item_col, item_text_col, window)
+    is_gate = lambda word: F.lit(True)
     if (benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0) <= BROADCAST_CHARS:
         windows = F.broadcast(windows)
+        gates = [r.gate for r in windows.select("gate").distinct().collect()]
+        is_gate = lambda word: F.lower(word).isin(gates)
+    near = window - 1
+    # One by one, as slice() copies the whole array each time.
+    beside = lambda i: F.transform(F.sequence(F.greatest(i - near, F.lit(0)), F.least(i + near, F.size("words") - 1)), lambda k: F.get("words", k))
+    # Only a word's neighbours go with it: a row for each word that carries the whole text would not fit in memory.
+    around = F.transform("words", lambda word, i: F.when(is_gate(word), F.struct(i.alias("place"), F.lower(word).alias("word"), beside(i).alias("near"))))
     words = docs.select(F.col(id_col).alias("id"), F.expr(_words(f"`{text_col}`")).alias("words"))
-    scanned = words.select("id", "words", F.posexplode("words").alias("place", "word"))
-    met = scanned.join(windows, F.lower("word") == F.col("gate"))
-    same = F.expr(f"place >= at and transform(slice(words, greatest(place - at, 0) + 1, size(gram)), x -> {_small_letters('x')}) = gram")
+    # The outer form keeps Spark from testing the array for rows first, which would scan every text again.
+    scanned = words.select("id", F.explode_outer(F.filter(around, lambda x: x.isNotNull())).alias("x")).select("id", "x.*")
+    met = scanned.join(windows, F.col("word") == F.col("gate"))
+    same = F.expr(f"place >= at and transform(slice(near, greatest(least(place, {near}) - at, 0) + 1, size(gram)), x -> {_small_letters('x')}) = gram")
     hits = met.where(same).select("id", (F.col("place") - F.col("at")).alias("start"), F.size("gram").alias("size"), "items")
     found = hits.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     inside = F.expr("size(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.start + s.size - 1)))))")
