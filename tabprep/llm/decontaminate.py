@@ -58,7 +58,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     # The outer form keeps Spark from testing the array for rows first, which would scan every text again.
     scanned = words.select("id", F.explode_outer(F.filter(around, lambda x: x.isNotNull())).alias("x")).select("id", "x.*")
     met = scanned.join(windows, F.col("word") == F.col("gate"))
-    same = F.expr(f"place >= at and transform(slice(near, greatest(least(place, {near}) - at, 0) + 1, size(gram)), x -> {_small_letters('x')}) = gram")
+    start = f"(least(place, {near}) - at)"
+    ends = f"lower(get(near, {start})) = lower(gram[0]) and lower(get(near, {start} + size(gram) - 1)) = lower(gram[size(gram) - 1])"
+    same = F.expr(f"place >= at and {ends} and transform(slice(near, greatest({start}, 0) + 1, size(gram)), x -> {_small_letters('x')}) = gram")
     hits = met.where(same).select("id", (F.col("place") - F.col("at")).alias("start"), F.size("gram").alias("size"), "items")
     found = hits.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     inside = F.expr("size(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.start + s.size - 1)))))")
