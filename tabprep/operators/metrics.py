@@ -106,7 +106,7 @@ def auc_from_histogram(hist: DataFrame, group_cols: Sequence[str], score: str =
     """
     c = _with_cumulative(hist, group_cols, score)
     return c.groupBy(*group_cols).agg(
-        (F.sum(F.col("neg") * (F.col("pos_ge") - F.col("pos") / 2.0)) / F.try_multiply(F.first("P"), F.first("N")).cast("double"))
+        (F.sum(F.col("neg").cast("double") * (F.col("pos_ge") - F.col("pos") / 2.0)) / (F.first("P").cast("double") * F.first("N")))
         .alias("_auc"),
         F.first("P").alias("_P"),
         F.first("N").alias("_N"),
@@ -132,7 +132,7 @@ def binned_auc(hist: DataFrame, group_cols: Sequence[str], score: str = "p1", bi
     w = Window.partitionBy(*group_cols).orderBy(F.col("_bin").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cb = binned.withColumn("pos_ge", F.sum("pos").over(w))
     return cb.groupBy(*group_cols).agg(
-        (F.sum(F.col("neg") * (F.col("pos_ge") - F.col("pos") / 2.0)) / (F.first("P") * F.first("N")).cast("double")).alias("_auc"),
+        (F.sum(F.col("neg").cast("double") * (F.col("pos_ge") - F.col("pos") / 2.0)) / (F.first("P").cast("double") * F.first("N"))).alias("_auc"),
         F.first("P").alias("_P"), F.first("N").alias("_N"),
     ).select(*group_cols, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_auc")).alias("auc"))
 

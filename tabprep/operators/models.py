@@ -3,20 +3,20 @@
 Folds for cross-validation come from the id hash, so they do not depend on
 partitioning. Scores are read back as p1 (class-1 probability) with the
 prediction p1 > 0.5.
+
+The tree and the forest are regressions on the 0/1 label: variance splits where
+the Gini impurity does, a leaf predicts its share of class 1, and neighbouring
+leaves that fall on the same side of one half stay apart, which keeps their ranking.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,10 @@ def estimator(family: str, seed: int = MODEL_SEED, label: str = "label", feature
     if family == "logistic":
         return LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=100, tol=1e-6, fitIntercept=True, **common)
     if family == "tree":
-        return DecisionTreeClassifier(maxDepth=3, maxBins=32, impurity="gini", minInstancesPerNode=1, seed=seed, **common)
+        return DecisionTreeRegressor(maxDepth=3, maxBins=32, impurity="variance", minInstancesPerNode=1, seed=seed, **common)
     if family == "forest":
-        return RandomForestClassifier(
-            numTrees=20, maxDepth=5, maxBins=32, impurity="gini", bootstrap=True, featureSubsetStrategy="sqrt", seed=seed, **common
+        return RandomForestRegressor(
+            numTrees=20, maxDepth=5, maxBins=32, impurity="variance", bootstrap=True, featureSubsetStrategy="sqrt", seed=seed, **common
         )
     if family == "boosted":
         return GBTClassifier(maxIter=10, maxDepth=5, maxBins=32, stepSize=0.1, lossType="logistic", seed=seed, **common)
@@ -61,9 +61,10 @@ def grid(family: str, est):
 FOLDS = {"logistic": 3, "tree": 5, "forest": 3, "boosted": 3}
 
 
-def evaluator(label: str = "label") -> BinaryClassificationEvaluator:
+def evaluator(family: str, label: str = "label") -> BinaryClassificationEvaluator:
     """Exact area under ROC of the class-1 probability (no down-sampling)."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label, metricName="areaUnderROC", numBins=0)
+    score_col = "prediction" if family in ("tree", "forest") else "probability"
+    return BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label, metricName="areaUnderROC", numBins=0)
 
 
 def with_folds(df: DataFrame, k: int, id_col: str = "id", seed: int = FOLD_SEED) -> DataFrame:
@@ -81,7 +82,7 @@ def tune(family: str, train: DataFrame, id_col: str = "id", seed: int = MODEL_SE
     points = grid(family, est)
     k = FOLDS[family]
     cv = CrossValidator(
-        estimator=est, estimatorParamMaps=points, evaluator=evaluator(), numFolds=k, foldCol="fold",
+        estimator=est, estimatorParamMaps=points, evaluator=evaluator(family), numFolds=k, foldCol="fold",
         parallelism=parallelism, seed=seed,
     )
     model = cv.fit(with_folds(train, k, id_col))
@@ -93,5 +94,7 @@ def tune(family: str, train: DataFrame, id_col: str = "id", seed: int = MODEL_SE
 
 def score(model, df: DataFrame, keep: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """keep..., prediction (1.0 when p1 > threshold), p1."""
-    out = model.transform(df).select(*keep, vector_to_array("probability")[1].alias("p1"))
+    scored = model.transform(df)
+    p1 = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    out = scored.select(*keep, p1.alias("p1"))
     return out.select(*keep, F.when(F.col("p1") > threshold, 1.0).otherwise(0.0).alias("prediction"), "p1")

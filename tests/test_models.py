@@ -20,15 +20,19 @@ def test_logistic_clears_the_auc_floor(spark, sf01):
     assert _auc(lr) >= 0.75
 
 
-@pytest.mark.xfail(strict=True, reason="a depth-3 tree over one-hot blocks reaches about 0.64-0.66 here, under the 0.70 floor")
-def test_depth_three_tree_clears_the_auc_floor(spark, sf01):
-    assert _auc(modeling.train_tree(spark, sf01)) >= 0.70
-
-
-def test_depth_three_tree_ranks_better_than_chance(spark, sf01):
-    tree = modeling.train_tree(spark, sf01)
-    assert tree.where("p1 < 0 OR p1 > 1").count() == 0
-    assert _auc(tree) > 0.6
+@pytest.mark.parametrize("train", [modeling.train_tree, modeling.train_forest])
+def test_trees_clear_the_auc_floor(spark, sf01, train):
+    scored = train(spark, sf01)
+    assert scored.where("p1 < 0 OR p1 > 1").count() == 0
+    assert _auc(scored) >= 0.70
+
+
+def test_area_of_billions_of_pairs(spark):
+    """Five billion pairs of each class: their product is beyond a 64-bit integer."""
+    n = 5_000_000_000
+    hist = spark.createDataFrame([("m", 0.2, n // 5, n), ("m", 0.9, n - n // 5, 0)], "model string, p1 double, pos bigint, neg bigint")
+    for area in (M.auc_from_histogram(hist, ["model"]), M.binned_auc(hist, ["model"])):
+        assert area.first()["auc"] == pytest.approx(0.9)
 
 
 def test_tuning_grid_reports_every_point_and_one_choice(spark, sf001):
