@@ -69,7 +69,7 @@ def agency_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("converted").isNotNull()).dropDuplicates(["quote_id"])
     )
     # agencies is a fixed lookup of a few hundred rows
-    agencies = F.broadcast(read_table(spark, tables_dir, "agencies").select("agency_id", "region", "channel"))
+    agencies = read_table(spark, tables_dir, "agencies").select("agency_id", "region", "channel")
     j = quotes.join(agencies, "agency_id", "left")
     return j.groupBy("region", "channel").agg(
         F.count(F.lit(1)).alias("quotes"), F.count_if(F.col("converted") == 1).alias("conversions")
@@ -90,7 +90,7 @@ def top_agencies_by_quotes(spark: SparkSession, tables_dir: str, k: int = 10) ->
     top = per.orderBy(F.col("quotes").desc(), F.col("agency_id").asc()).limit(k)
     # at most k rows: a bounded global window
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("quotes").desc(), F.col("agency_id").asc())).cast("int"))
-    names = F.broadcast(read_table(spark, tables_dir, "agencies").select("agency_id", "agency_name"))
+    names = read_table(spark, tables_dir, "agencies").select("agency_id", "agency_name")
     return ranked.join(names, "agency_id", "left").select(
         "rank", "agency_id", "agency_name", "quotes", "conversions",
         F.try_divide(F.col("conversions").cast("double"), F.col("_labelled").cast("double")).alias("rate"),

@@ -22,7 +22,7 @@ from tabprep.functions.columns import long_strings, q, utc_date
 from tabprep.functions.roles import QUOTE_ID, STD_ID, ColumnRoles
 from tabprep.operators import metrics as M
 from tabprep.plans.workflow import saved_bundle
-from tabprep.sources.io import new_folder, read_table, stream_path, table_path
+from tabprep.sources.io import new_folder, path_exists, read_table, stream_path, table_path
 from tabprep.sources.schemas import QUOTE_OUTCOMES, SCORE_LOG, quote_schema
 
 BATCH = "_batch"
@@ -39,10 +39,9 @@ class UpdateLog:
         batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception:
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], schema)
+        log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c != BATCH and c not in self.keys]
         latest = F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r")
         grouped = log.groupBy(*self.keys).agg(latest) if self.keys else log.agg(latest)
@@ -207,10 +206,9 @@ QUOTE_STATE = T.StructType([
 
 def histogram_from_deltas(spark: SparkSession, log_path: str) -> DataFrame:
     """(model_name, p1, pos, neg) summed over logged per-batch deltas; a retried batch counts once."""
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], "model_name string, p1 double, pos bigint, neg bigint")
+    log = spark.read.parquet(log_path)
     once = log.dropDuplicates([BATCH, "model_name", "p1"])
     hist = once.groupBy("model_name", "p1").agg(F.sum("dpos").alias("pos"), F.sum("dneg").alias("neg"))
     return hist.where((F.col("pos") != 0) | (F.col("neg") != 0))
@@ -307,10 +305,9 @@ def score_stream(spark: SparkSession, source: str, bundle, checkpoint: str, tabl
 
 def scored_table(spark: SparkSession, table: str) -> DataFrame:
     """The scoring output: one row per quote (a retried batch writes the same scores again)."""
-    try:
-        out = spark.read.parquet(table)
-    except Exception:
+    if not path_exists(spark, table):
         return spark.createDataFrame([], "id bigint, prediction double, p1 double")
+    out = spark.read.parquet(table)
     return out.groupBy(STD_ID).agg(F.min_by(F.struct("prediction", "p1"), F.col(BATCH)).alias("s")).select(STD_ID, "s.prediction", "s.p1")
 
 

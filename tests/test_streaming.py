@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from tabprep.operators.profile import null_counts
 from tabprep.plans import tables
 from tabprep.plans.evaluation import model_scorecard
@@ -66,3 +68,11 @@ def test_scorecard_is_the_same_when_feeds_arrive_in_many_batches(spark, sf01):
     for a, b in zip(got, want):
         assert (a["model_name"], a["pairs"], a["positives"]) == (b["model_name"], b["pairs"], b["positives"])
         assert abs(a["auc"] - b["auc"]) < 1e-12 and abs(a["log_loss"] - b["log_loss"]) < 1e-9
+
+
+def test_damaged_log_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    assert S.scored_table(spark, str(tmp_path / "none")).count() == 0
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        S.scored_table(spark, str(tmp_path / "log")).count()
