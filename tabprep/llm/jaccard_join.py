@@ -3,12 +3,15 @@
 Two sets with a Jaccard similarity of at least t share an n-gram among the first
 (1 - t) of each, whatever fixed order the n-grams are in. The order here puts rare
 ones first, so these prefixes have few n-grams in common by chance. Pairs that
-share too few of them, or differ too much in size, can't reach t and go before
+differ too much in size (length filter), share too few n-grams up to the end of
+the prefix that ends first (positional filter), or have too few left to share
+after the ones that no other set has (suffix filter) can't reach t and go before
 their sets are compared.
 
 Documents with equal sets are one node. In a large group of near copies almost all
 pairs would pass, so pairs are compared in rounds: first every node with one
-partner, then only pairs that lie in different components so far.
+partner, one that has hardly an n-gram of its own and so lies amid its group,
+then only pairs that lie in different components so far.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
@@ -32,6 +35,8 @@ CHUNK = 1 << 16
 PARTNER_ROUNDS = 3
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Columns of a node's n-grams, and what they are called in pairs, before the side.
+_SIDE = {"node": "", "size": "size", "last": "last", "met": "met", "part": "part"}
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,9 +81,9 @@ def common_steps(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For every document its set's size and key, and the prefix where the batch has no earlier equal set."""
+    """For every document its set's size and key, and the prefix and its end where the batch has no earlier equal set."""
     for batch in batches:
-        sizes, keys, prefixes, seen = [], [], [], set()
+        sizes, keys, prefixes, ends, seen = [], [], [], [], set()
         for _, grams in _sets(batch.column(1), n):
             size = len(grams)
             key = int(mix(np.bitwise_xor.reduce(mix(grams * np.uint64(2 * size + 1)), keepdims=True)).view(np.int64)[0]) if size else 0
@@ -86,12 +91,16 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np
             keys.append(key)
             if not size or key in seen:
                 prefixes.append(None)
+                ends.append(None)
                 continue
             seen.add(key)
             order = steps[(grams % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(55) | grams >> np.uint64(9)
             length = size - -(-size * percent // 100) + 1
-            prefixes.append((np.partition(order, length - 1)[:length] if length < size else order).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["id", "size", "node", "prefix"])
+            prefix = (np.partition(order, length - 1)[:length] if length < size else order).view(np.int64)
+            prefixes.append(prefix)
+            ends.append(int(prefix.max()))
+        columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(ends, pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "size", "node", "prefix", "last"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,10 +121,13 @@ def _needed(percent: int) -> str:
     return f"ceil({percent} * (size_a + size_b) / {100 + percent}D - 1e-9)"
 
 
-def _can_reach(percent: int) -> str:
-    """SQL that is false only for pairs that can't be alike, given ``n`` n-grams shared by their prefixes."""
-    left = f"greatest(cast(ceil({percent} * size_a / 100D - 1e-9) as long), cast(ceil({percent} * size_b / 100D - 1e-9) as long)) - 1"
-    return f"least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b) and n + {left} >= {_needed(percent)}"
+def _can_reach(percent: int, shared: str) -> str:
+    """SQL that is false only for pairs that can't be alike when their prefixes have at most ``shared`` n-grams in common.
+
+    Any other common n-gram lies behind the end of the prefix that ends first.
+    """
+    left = f"ceil({percent} * if(last_a <= last_b, size_a, size_b) / 100D - 1e-9) - 1"
+    return f"least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b) and {shared} + {left} >= {_needed(percent)}"
 
 
 def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -148,29 +160,36 @@ def _verify(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percen
     return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(partial(_alike, percent=percent), "a long, b long")
 
 
+def _side(shared: DataFrame, side: str) -> DataFrame:
+    return shared.select("gram", *(F.col(c).alias(f"{new}_{side}" if new else side) for c, new in _SIDE.items()))
+
+
+def _reaching(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs, given once for each n-gram that their prefixes share, that share enough of them."""
+    counted = pairs.groupBy("a", "b", "size_a", "size_b", "last_a", "last_b").agg(F.count("*").alias("n"))
+    return counted.where(_can_reach(percent, "n")).select("a", "b")
+
+
 def _one_partner(shared: DataFrame, percent: int, turn: int) -> DataFrame:
     """One partner for every node, from another component.
 
-    The nodes that have an n-gram all meet the same one of them. Which one changes with the n-gram and the round,
-    so a node has a few to choose from, and takes the one it meets most often.
+    The nodes that have an n-gram all meet the same one of them, one with few n-grams of its own. Which one changes
+    with the n-gram and the round, so a node has a few to choose from, and takes the one it meets most often.
     """
-    order = F.struct(F.xxhash64("node", F.pmod("gram", F.lit(4)), F.lit(turn)), "part", "size", "node")
+    own_share = F.floor(8 - 8 * F.col("met") / (F.col("size") - F.ceil(percent * F.col("size") / 100 - 1e-9) + 1))
+    order = F.struct(own_share, F.xxhash64("node", F.pmod("gram", F.lit(4)), F.lit(turn)), "part", "size", "node")
     first = shared.groupBy("gram").agg(F.min(order).alias("first"))
     met = shared.join(first, "gram").where("first.part <> part")
     counted = met.groupBy(F.col("first.node").alias("a"), F.col("first.size").alias("size_a"), F.col("node").alias("b"), F.col("size").alias("size_b")).agg(F.count("*").alias("n"))
     near = counted.where(f"least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b)")
-    best = near.groupBy("b", "size_b").agg(F.max(F.struct("n", "a", "size_a")).alias("best")).select("best.a", "best.size_a", "b", "size_b")
-    own = best.join(shared.select(F.col("node").alias("b"), "gram"), "b")
-    both = own.join(shared.select(F.col("node").alias("a"), "gram"), ["a", "gram"])
-    return both.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n")).where(_can_reach(percent)).select("a", "b")
+    best = near.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
+    return _reaching(best.join(_side(shared, "b"), "b").join(_side(shared, "a"), ["a", "gram"]), percent)
 
 
 def _open_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """All pairs of different components that share enough of their prefixes."""
-    a = shared.select("gram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("part").alias("part_a"))
-    b = shared.select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("part").alias("part_b"))
-    near = f"part_a < part_b and least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b)"
-    return a.join(b, "gram").where(near).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n")).where(_can_reach(percent)).select("a", "b")
+    both = _side(shared, "a").join(_side(shared, "b"), "gram")
+    return _reaching(both.where(f"part_a < part_b and {_can_reach(percent, 'least(met_a, met_b)')}"), percent)
 
 
 def _with_parts(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -195,11 +214,12 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     steps = common_steps(texts, n)
-    sized = f"id {type_of(docs, id_col)}, size long, node long, prefix array<long>"
+    sized = f"id {type_of(docs, id_col)}, size long, node long, prefix array<long>, last long"
     found = written(texts.mapInArrow(partial(_prefixes, n=n, percent=percent, steps=steps), sized), "prefixes")
     nodes = found.where("size > 0").groupBy("node", "size").agg(F.min("id").alias("id"))
-    grams = found.where("prefix is not null").select(F.explode("prefix").alias("gram"), "node", "size")
-    shared = written(grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_shared, "gram long, node long, size long"), "shared")
+    grams = found.where("prefix is not null").select(F.explode("prefix").alias("gram"), "node", "size", "last")
+    common = grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_shared, "gram long, node long, size long, last long")
+    shared = written(common.withColumn("met", F.count("*").over(Window.partitionBy("node"))), "shared")
     links = None
     for turn in range(PARTNER_ROUNDS + 1):
         open_ = written(_with_parts(shared, links), "open")
