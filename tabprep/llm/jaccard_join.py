@@ -4,9 +4,9 @@ Two sets with a Jaccard similarity of at least t share an n-gram among the first
 (1 - t) of each, whatever fixed order the n-grams are in. The order here puts rare
 ones first, so these prefixes have few n-grams in common by chance. Pairs that
 differ too much in size (length filter), share too few n-grams up to the end of
-the prefix that ends first (positional filter), or have too few left to share
-after the ones that no other set has (suffix filter) can't reach t and go before
-their sets are compared.
+the prefix that ends first (positional filter), or differ in too many bits of a
+small map of their whole sets (suffix filter) can't reach t and go before their
+sets are compared.
 
 Documents with equal sets are one node. In a large group of near copies almost all
 pairs would pass, so pairs are compared in rounds: first every node with one
@@ -35,6 +35,8 @@ CHUNK = 1 << 16
 PARTNER_ROUNDS = 3
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Columns of a map that has, for each of 256 parts of all n-grams, whether a set has an odd number of them.
+BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
 #: Columns of a node's n-grams, and what they are called in pairs, before the side.
 _SIDE = {"node": "", "size": "size", "last": "last", "met": "met", "part": "part"}
 
@@ -83,7 +85,7 @@ def common_steps(texts: DataFrame, n: int) -> np.ndarray:
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For every document its set's size and key, and the prefix and its end where the batch has no earlier equal set."""
     for batch in batches:
-        sizes, keys, prefixes, ends, seen = [], [], [], [], set()
+        sizes, keys, prefixes, ends, maps, seen = [], [], [], [], [], set()
         for _, grams in _sets(batch.column(1), n):
             size = len(grams)
             key = int(mix(np.bitwise_xor.reduce(mix(grams * np.uint64(2 * size + 1)), keepdims=True)).view(np.int64)[0]) if size else 0
@@ -92,6 +94,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np
             if not size or key in seen:
                 prefixes.append(None)
                 ends.append(None)
+                maps.append((None,) * len(BITS))
                 continue
             seen.add(key)
             order = steps[(grams % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(55) | grams >> np.uint64(9)
@@ -99,8 +102,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np
             prefix = (np.partition(order, length - 1)[:length] if length < size else order).view(np.int64)
             prefixes.append(prefix)
             ends.append(int(prefix.max()))
+            parts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=64 * len(BITS))
+            maps.append(np.packbits(parts.astype(np.uint8) & 1).view(np.int64).tolist())
         columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(ends, pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "size", "node", "prefix", "last"])
+        columns += [pa.array([m[k] for m in maps], pa.int64()) for k in range(len(BITS))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "size", "node", "prefix", "last", *BITS])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +167,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percen
 
 
 def _side(shared: DataFrame, side: str) -> DataFrame:
-    return shared.select("gram", *(F.col(c).alias(f"{new}_{side}" if new else side) for c, new in _SIDE.items()))
+    """``shared`` as one side of pairs, with the maps if it has them."""
+    bits = [F.col(c).alias(f"{c}_{side}") for c in BITS if c in shared.columns]
+    return shared.select("gram", *(F.col(c).alias(f"{new}_{side}" if new else side) for c, new in _SIDE.items()), *bits)
 
 
 def _reaching(pairs: DataFrame, percent: int) -> DataFrame:
@@ -186,10 +194,16 @@ def _one_partner(shared: DataFrame, percent: int, turn: int) -> DataFrame:
     return _reaching(best.join(_side(shared, "b"), "b").join(_side(shared, "a"), ["a", "gram"]), percent)
 
 
-def _open_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that share enough of their prefixes."""
-    both = _side(shared, "a").join(_side(shared, "b"), "gram")
-    return _reaching(both.where(f"part_a < part_b and {_can_reach(percent, 'least(met_a, met_b)')}"), percent)
+def _open_pairs(shared: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that share enough of their prefixes.
+
+    Each bit in which two maps differ stands for at least one n-gram that only one of the sets has.
+    """
+    mapped = shared.join(maps, "node")
+    both = _side(mapped, "a").join(_side(mapped, "b"), "gram")
+    apart = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in BITS)
+    near = f"part_a < part_b and {_can_reach(percent, 'least(met_a, met_b)')} and size_a + size_b - ({apart}) >= 2 * {_needed(percent)}"
+    return _reaching(both.where(near), percent)
 
 
 def _with_parts(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -214,16 +228,17 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     steps = common_steps(texts, n)
-    sized = f"id {type_of(docs, id_col)}, size long, node long, prefix array<long>, last long"
+    sized = f"id {type_of(docs, id_col)}, size long, node long, prefix array<long>, last long, " + ", ".join(f"{c} long" for c in BITS)
     found = written(texts.mapInArrow(partial(_prefixes, n=n, percent=percent, steps=steps), sized), "prefixes")
     nodes = found.where("size > 0").groupBy("node", "size").agg(F.min("id").alias("id"))
+    maps = found.where("prefix is not null").groupBy("node").agg(*(F.max(c).alias(c) for c in BITS))
     grams = found.where("prefix is not null").select(F.explode("prefix").alias("gram"), "node", "size", "last")
     common = grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_shared, "gram long, node long, size long, last long")
     shared = written(common.withColumn("met", F.count("*").over(Window.partitionBy("node"))), "shared")
     links = None
     for turn in range(PARTNER_ROUNDS + 1):
         open_ = written(_with_parts(shared, links), "open")
-        pairs = _open_pairs(open_, percent) if turn == PARTNER_ROUNDS else _one_partner(open_, percent, turn)
+        pairs = _open_pairs(open_, maps, percent) if turn == PARTNER_ROUNDS else _one_partner(open_, percent, turn)
         new = written(_verify(written(pairs, "pairs"), texts, nodes, n, percent), "links")
         links = new if links is None else links.union(new)
     part = components(links)
