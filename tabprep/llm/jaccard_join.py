@@ -206,11 +206,11 @@ def _open_pairs(shared: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     return _reaching(both.where(near), percent)
 
 
-def _with_parts(shared: DataFrame, links: DataFrame | None) -> DataFrame:
+def _with_parts(shared: DataFrame, joined: DataFrame | None) -> DataFrame:
     """``shared`` with each node's component so far, without the n-grams that only one component has."""
-    if links is None:
+    if joined is None:
         return shared.withColumn("part", F.col("node"))
-    labelled = shared.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    labelled = shared.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
     mixed = labelled.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("gram")
     return labelled.join(mixed, "gram")
 
@@ -235,14 +235,14 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     grams = found.where("prefix is not null").select(F.explode("prefix").alias("gram"), "node", "size", "last")
     common = grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_shared, "gram long, node long, size long, last long")
     shared = written(common.withColumn("met", F.count("*").over(Window.partitionBy("node"))), "shared")
-    links = None
+    joined = None
     for turn in range(PARTNER_ROUNDS + 1):
-        open_ = written(_with_parts(shared, links), "open")
+        open_ = written(_with_parts(shared, joined), "open")
         pairs = _open_pairs(open_, maps, percent) if turn == PARTNER_ROUNDS else _one_partner(open_, percent, turn)
-        new = written(_verify(written(pairs, "pairs"), texts, nodes, n, percent), "links")
-        links = new if links is None else links.union(new)
-    part = components(links)
-    named = nodes.join(part, "node", "left").withColumn("part", F.coalesce("component", "node"))
+        links = written(_verify(written(pairs, "pairs"), texts, nodes, n, percent), "links")
+        # the components so far stand for all earlier links
+        joined = components(links if joined is None else joined.select("node", "component").union(links).toDF("a", "b"))
+    named = nodes.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node"))
     least = named.groupBy("part").agg(F.min("id").alias("component_id"))
     labels = named.join(least, "part").select(F.col("node").alias("_node"), "component_id")
     out = found.join(labels, (F.col("node") == F.col("_node")) & (F.col("size") > 0), "left")
