@@ -100,16 +100,6 @@ def names_frame(df: DataFrame, names: Iterable[str], role: str | None = None) ->
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def replace_by_map(col: Column, mapping: Mapping[str, str]) -> Column:
-    """Replace values found in ``mapping``; others, and NULL, stay."""
-    if not mapping:
-        return col
-    items = []
-    for k, v in sorted(mapping.items()):
-        items += [F.lit(k), F.lit(v)]
-    return F.coalesce(F.try_element_at(F.create_map(*items), col), col)
-
-
 def utc_date(col: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
@@ -147,11 +137,6 @@ def aggregate_sql(df: DataFrame, exprs: Iterable[str]) -> DataFrame:
     return df.sparkSession.sql("SELECT " + ", ".join(exprs) + " FROM {t}", t=df)
 
 
-def map_sql(mapping: Mapping[str, str]) -> str:
-    items = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in sorted(mapping.items()))
-    return f"map({items})"
-
-
 def dedupe_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are exact copies.
 

@@ -5,15 +5,14 @@ and keeps only per-column statistics. Applying is one projection per table
 (``withColumns``), so Catalyst merges every step into a single pass.
 
 Statistics that grow with the number of distinct levels (rare-level lists,
-alignment maps) stay DataFrames. They are inlined as literal maps only when
-their row count is under ``inline_limit``; beyond it each affected column is
-rewritten by a join instead.
+level maps) stay tables, and columns are rewritten by joins with them. Write
+such a table before use (``stage``): Spark then knows its size and picks the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,21 +24,20 @@ from tabprep.functions.columns import (
     is_missing,
     long_numbers,
     long_strings,
-    map_sql,
     number_sql,
     q,
     sql_double,
     sql_literal,
     sql_name,
+    sql_text,
     unit_hash,
     with_sql_columns,
 )
 from tabprep.functions.prefix import running_totals_asc
 from tabprep.functions.roles import ColumnRoles
 from tabprep.operators.profile import column_modes
-from tabprep.sources.io import work_root
+from tabprep.sources.io import stage, work_root
 
-INLINE_LIMIT = 50_000
 RARE_PERCENT = 0.7
 TOP_PERCENT = 98.0
 
@@ -90,23 +88,8 @@ def fit_fences(df: DataFrame, numeric: Sequence[str], id_col: str, seed: int = 4
     return spark.createDataFrame(rows, schema)
 
 
-def cap_expr(name: str, dtype: T.DataType, lower: float | None, upper: float | None) -> Column:
-    """Value as double, lowered to upper and raised to lower; NULL and NaN stay.
-
-    Not least(greatest(...)): that would turn NULL into the lower fence, and
-    Spark orders NaN above every number.
-    """
-    c = q(name).cast("double")
-    if lower is None or upper is None:
-        return c
-    guard = c.isNull()
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        guard = guard | F.isnan(c)
-    return F.when(guard, c).when(c > F.lit(upper), F.lit(upper)).when(c < F.lit(lower), F.lit(lower)).otherwise(c)
-
-
 def cap_sql(name: str, dtype: T.DataType, lower: float | None, upper: float | None) -> str:
-    """SQL text of cap_expr."""
+    """SQL text of the column as double, held between its fences; NULL and NaN stay."""
     c = f"CAST({sql_name(name)} AS DOUBLE)"
     if lower is None or upper is None:
         return c
@@ -154,21 +137,6 @@ def checked_columns(df: DataFrame, roles: ColumnRoles) -> list[str]:
     return [c for c in role_cols if c not in empty]
 
 
-def mode_table(df: DataFrame, categorical: Sequence[str], complete: Column) -> DataFrame:
-    """(column_name, mode) where mode is taken over complete rows, else over all rows.
-
-    One shuffle: each (column, value) is counted overall and among complete rows.
-    Ties go to the smallest value.
-    """
-    long = long_strings(df.withColumn("_complete", complete), categorical, keep=["_complete"]).where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_all"), F.count_if("_complete").alias("n_complete"))
-    def pick(n: str) -> Column:
-        return F.min(F.when(F.col(n) > 0, F.struct((-F.col(n)).alias("k"), F.col("value").alias("v"))))
-
-    m = counts.groupBy("column_name").agg(pick("n_complete").alias("c"), pick("n_all").alias("a"))
-    return m.select("column_name", F.coalesce(F.col("c.v"), F.col("a.v")).alias("mode"))
-
-
 def mean_fills(df: DataFrame, numeric: Sequence[str], digits: int = 0) -> dict[str, float]:
     """Mean of non-NULL, non-NaN values per column, rounded half away from zero."""
     cols = list(numeric)
@@ -179,19 +147,8 @@ def mean_fills(df: DataFrame, numeric: Sequence[str], digits: int = 0) -> dict[s
     return {c: row[f"c{i}"] for i, c in enumerate(cols) if row[f"c{i}"] is not None}
 
 
-def fill_expr(name: str, dtype: T.DataType, value) -> Column:
-    c = q(name)
-    if value is None:
-        return c
-    if isinstance(dtype, T.StringType):
-        return F.coalesce(c, F.lit(value))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(c.isNull() | F.isnan(c), F.lit(float(value))).otherwise(c)
-    return F.coalesce(c, F.lit(value).cast(dtype))
-
-
 def fill_sql(name: str, dtype: T.DataType, value) -> str:
-    """SQL text of fill_expr."""
+    """SQL text of the column with NULL (and NaN in floating columns) filled."""
     c = sql_name(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN {sql_double(float(value))} ELSE {c} END"
@@ -242,37 +199,20 @@ def rules_as_mapping(rules: DataFrame) -> DataFrame:
     )
 
 
-def small_mapping(mapping: DataFrame, inline_limit: int = INLINE_LIMIT) -> dict[str, dict[str, str]] | None:
-    """The mapping as nested dicts when it has at most ``inline_limit`` rows (one bounded collect), else None."""
-    rows = mapping.limit(inline_limit + 1).collect()
-    if len(rows) > inline_limit:
-        return None
-    nested: dict[str, dict[str, str]] = {}
-    for r in rows:
-        nested.setdefault(r["column_name"], {})[r["value"]] = r["replacement"]
-    return nested
+def apply_mapping(df: DataFrame, mapping: DataFrame, default: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace values per column as a written (column_name, value, replacement) table says.
 
-
-def apply_mapping(df: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT, small: dict | None = None) -> DataFrame:
-    """Replace values per column as a (column_name, value, replacement) table says; others stay.
-
-    Small maps become literal map lookups inside one projection. Past
-    ``inline_limit`` rows, each mapped column is rewritten by a left join with
-    its part of the table (a shuffle join that Spark may turn into a broadcast).
+    Each column in the table is joined with its part of it, whatever the number of levels. Other non-NULL values
+    become the column's ``default``, or stay where it has none.
     """
-    nested = small if small is not None else small_mapping(mapping, inline_limit)
-    if nested is not None:
-        return with_sql_columns(
-            df, {c: f"coalesce(try_element_at({map_sql(m)}, {sql_name(c)}), {sql_name(c)})" for c, m in nested.items() if c in df.columns and m}
-        )
-    cols = [r["column_name"] for r in mapping.select("column_name").distinct().collect()]
-    out = df
-    for c in cols:
-        if c not in df.columns:
-            continue
-        m = mapping.where(F.col("column_name") == c).select(F.col("value").alias("_from"), F.col("replacement").alias("_to"))
-        out = out.join(m, q(c) == F.col("_from"), "left").withColumn(c, F.coalesce("_to", q(c))).drop("_from", "_to")
-    return out
+    names = [r["column_name"] for r in mapping.select("column_name").distinct().collect() if r["column_name"] in df.columns]
+    out, exprs = df, {}
+    for i, c in enumerate(names):
+        part = mapping.where(F.col("column_name") == c).select(F.col("value").alias(f"_from{i}"), F.col("replacement").alias(f"_to{i}"))
+        out = out.join(part, q(c) == F.col(f"_from{i}"), "left")
+        known = default is not None and default.get(c) is not None
+        exprs[c] = f"coalesce(_to{i}, {f'if({sql_name(c)} IS NULL, NULL, {sql_text(default[c])})' if known else sql_name(c)})"
+    return out.selectExpr(*[f"{exprs[c]} AS {sql_name(c)}" if c in exprs else sql_name(c) for c in df.columns])
 
 
 # --------------------------------------------------------------------------- alignment
@@ -301,6 +241,17 @@ def alignment_mapping(train_levels: DataFrame, train_modes: DataFrame, score_lev
     )
 
 
+def folded_levels(train_levels: DataFrame, rules: DataFrame, alignment: DataFrame | None = None) -> DataFrame:
+    """(column_name, value, replacement) for every known level: aligned to training first, then folded if rare."""
+    known = train_levels.where(F.col("value").isNotNull()).select("column_name", "value", F.col("value").alias("replacement"))
+    if alignment is not None:
+        known = known.unionByName(alignment)
+    rare = rules_as_mapping(rules).select("column_name", F.col("value").alias("replacement"), F.col("replacement").alias("folded"))
+    return known.join(rare, ["column_name", "replacement"], "left").select(
+        "column_name", "value", F.coalesce("folded", "replacement").alias("replacement")
+    )
+
+
 # --------------------------------------------------------------------------- fitted cleaning
 
 @dataclass
@@ -314,6 +265,7 @@ class CleaningModel:
     rules: DataFrame
     train_levels: DataFrame
     train_modes: DataFrame
+    level_map: DataFrame
     dropped: tuple[str, ...] = field(default=())
 
     @property
@@ -323,29 +275,33 @@ class CleaningModel:
     def impute(self, df: DataFrame) -> DataFrame:
         return fill_missing(df, self.fills)
 
-    def rule_map(self) -> dict[str, dict[str, str]] | None:
-        """The rare-level rules as nested dicts, collected once (None past the inline limit)."""
-        if not hasattr(self, "_rule_map"):
-            self._rule_map = small_mapping(rules_as_mapping(self.rules))
-        return self._rule_map
-
     def fold(self, df: DataFrame) -> DataFrame:
-        return apply_mapping(df, rules_as_mapping(self.rules), small=self.rule_map())
+        return apply_mapping(df, rules_as_mapping(self.rules))
 
     def cap(self, df: DataFrame) -> DataFrame:
         return cap_outliers(df, self.fences)
 
-    def align(self, df: DataFrame) -> DataFrame:
-        score_levels = long_strings(df, [c for c in self.roles.categorical if c in df.columns]).distinct()
-        return apply_mapping(df, alignment_mapping(self.train_levels, self.train_modes, score_levels))
+    def aligned_to(self, scoring: DataFrame) -> "CleaningModel":
+        """This cleaning with the levels that only ``scoring`` has mapped to training levels.
+
+        The mapping is learned here once and saved with the model, so how a row is cleaned later does not depend on
+        the rows that arrive with it.
+        """
+        levels = long_strings(self.impute(scoring), [c for c in self.roles.categorical if c in scoring.columns]).distinct()
+        alignment = alignment_mapping(self.train_levels, self.train_modes, levels)
+        return replace(self, level_map=stage(folded_levels(self.train_levels, self.rules, alignment), "level_map"))
+
+    def modes(self) -> dict[str, str]:
+        """The training mode of every categorical column."""
+        return {r["column_name"]: r["mode"] for r in self.train_modes.collect()}
 
     def transform_training(self, df: DataFrame) -> DataFrame:
         """Fill, fold, cap: the table the statistics were learned from."""
         return self._finish(self.cap(self.fold(self.impute(df))))
 
     def transform_scoring(self, df: DataFrame) -> DataFrame:
-        """Fill, align unseen levels to training, fold, cap."""
-        return self._finish(self.cap(self.fold(self.align(self.impute(df)))))
+        """Fill, align and fold levels, cap. A level that neither training nor the alignment knows becomes the training mode."""
+        return self._finish(self.cap(apply_mapping(self.impute(df), self.level_map, self.modes())))
 
     def _finish(self, df: DataFrame) -> DataFrame:
         out = df.drop(*[c for c in self.dropped if c in df.columns])
@@ -363,6 +319,7 @@ class CleaningModel:
         self.rules.write.parquet(f"{path}/rules")
         self.train_levels.write.parquet(f"{path}/levels")
         self.train_modes.write.parquet(f"{path}/modes")
+        self.level_map.write.parquet(f"{path}/level_map")
 
     @classmethod
     def load(cls, spark, path: str) -> "CleaningModel":
@@ -382,6 +339,7 @@ class CleaningModel:
             rules=spark.read.parquet(f"{path}/rules"),
             train_levels=spark.read.parquet(f"{path}/levels"),
             train_modes=spark.read.parquet(f"{path}/modes"),
+            level_map=spark.read.parquet(f"{path}/level_map"),
             dropped=tuple(r["column_name"] for r in spark.read.parquet(f"{path}/dropped").collect()),
         )
 
@@ -444,10 +402,10 @@ def fit_cleaning(
     text, number, levels = fit_fills_and_levels(df, roles)
     levels = levels.checkpoint()
     modes = column_modes(levels, roles.categorical).select("column_name", "mode")
-    rules = rules_from_levels(levels)
+    rules = stage(rules_from_levels(levels), "rules")
     return CleaningModel(
         roles=roles, text_fills=text, number_fills=number, fences=fences, rules=rules,
-        train_levels=levels, train_modes=modes, dropped=tuple(drop),
+        train_levels=levels, train_modes=modes, level_map=stage(folded_levels(levels, rules), "level_map"), dropped=tuple(drop),
     )
 
 
@@ -491,20 +449,12 @@ def cap_cells(cells: DataFrame, fences: Mapping[str, tuple[float | None, float |
     return cells.withColumn("after", F.when(guard, a).when(a > hi, hi).when(a < lo, lo).otherwise(a))
 
 
-def map_cells(cells: DataFrame, mapping: DataFrame, inline_limit: int = INLINE_LIMIT, small: dict | None = None) -> DataFrame:
-    """Replace ``after`` where the (column_name, value, replacement) table maps it."""
-    nested = small if small is not None else small_mapping(mapping, inline_limit)
-    if nested is not None:
-        if not nested:
-            return cells
-        items = []
-        for c, m in sorted(nested.items()):
-            items += [F.lit(c), _lit_map(m, "string")]
-        lookup = F.try_element_at(F.try_element_at(F.create_map(*items), F.col("column_name")), F.col("after"))
-        return cells.withColumn("after", F.coalesce(lookup, F.col("after")))
+def map_cells(cells: DataFrame, mapping: DataFrame, default: Mapping[str, str] | None = None) -> DataFrame:
+    """``apply_mapping`` for cells: one join on column name and value."""
     m = mapping.select(F.col("column_name").alias("_c"), F.col("value").alias("_v"), F.col("replacement").alias("_r"))
     j = cells.join(m, (F.col("column_name") == F.col("_c")) & (F.col("after") == F.col("_v")), "left")
-    return j.withColumn("after", F.coalesce("_r", "after")).drop("_c", "_v", "_r")
+    mode = F.when(F.col("after").isNotNull(), F.try_element_at(_lit_map(default or {}, "string"), F.col("column_name")))
+    return j.withColumn("after", F.coalesce("_r", mode, "after")).drop("_c", "_v", "_r")
 
 
 def changed(cells: DataFrame, key: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each job writes the table it produces whole to a fresh folder under the work
 root, then returns the cells it changed (or the statistics it learned). The
-changed cells are computed on the long form with per-column literal maps, so
-listing them reads only the key and the affected columns.
+changed cells are computed on the long form, so listing them reads only the
+key and the affected columns.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def align_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [c for c in roles.categorical if c in score.columns]
     train_levels = level_table(train, cols)
     modes = column_modes(train_levels, cols)
-    mapping = C.alignment_mapping(train_levels, modes, long_strings(score, cols).distinct()).checkpoint()
+    mapping = stage(C.alignment_mapping(train_levels, modes, long_strings(score, cols).distinct()), "mapping")
     write_table(C.apply_mapping(score, mapping), new_folder(spark, "align_categories"))
     cells = C.map_cells(C.text_cells(score, QUOTE_ID, cols), mapping)
     return C.changed(cells, QUOTE_ID).select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
@@ -117,7 +117,7 @@ def fold_rare_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold rare levels of the mode-filled training table into its modes; returns the folded cells."""
     filled, roles = _filled_training(spark, tables_dir)
     filled = stage(filled, "fold_rare_categories", "input")
-    mapping = C.rules_as_mapping(C.rare_rules(filled, roles.categorical)).checkpoint()
+    mapping = stage(C.rules_as_mapping(C.rare_rules(filled, roles.categorical)), "mapping")
     write_table(C.apply_mapping(filled, mapping), new_folder(spark, "fold_rare_categories"))
     cells = C.map_cells(C.text_cells(filled, QUOTE_ID, roles.categorical), mapping)
     return C.changed(cells, QUOTE_ID).select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
@@ -126,7 +126,7 @@ def fold_rare_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the training rules to the scoring table as it stands; returns the rewritten cells."""
     filled, roles = _filled_training(spark, tables_dir)
-    mapping = C.rules_as_mapping(C.rare_rules(filled, roles.categorical)).checkpoint()
+    mapping = stage(C.rules_as_mapping(C.rare_rules(filled, roles.categorical)), "mapping")
     score, _ = _raw(spark, tables_dir, "quote_score")
     write_table(C.apply_mapping(score, mapping), new_folder(spark, "apply_category_rules"))
     cols = [c for c in roles.categorical if c in score.columns]
@@ -151,8 +151,7 @@ def cap_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversion_rate_after_folding(spark: SparkSession, tables_dir: str, column: str = "sales_07") -> DataFrame:
     """Conversion rate per level of one column once its rare levels are folded into the mode."""
     filled, roles = _filled_training(spark, tables_dir)
-    rules = C.rare_rules(filled, [column])
-    folded = C.apply_mapping(filled, C.rules_as_mapping(rules))
+    folded = C.apply_mapping(filled, stage(C.rules_as_mapping(C.rare_rules(filled, [column])), "mapping"))
     return (
         folded.where(q(roles.label).isNotNull())
         .groupBy(q(column).alias("value"))
@@ -173,19 +172,18 @@ def training_changes(model: C.CleaningModel, loaded: DataFrame) -> DataFrame:
     """Cells of the loaded training table that cleaning changes: (id, column_name, value_text, value_number)."""
     r = model.roles
     filled = C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string")
-    text = C.map_cells(filled, C.rules_as_mapping(model.rules), small=model.rule_map())
+    text = C.map_cells(filled, C.rules_as_mapping(model.rules))
     num = C.cap_cells(C.fill_cells(C.number_cells(loaded, STD_ID, r.numeric), model.number_fills, "double"), model.fences)
     return _changes(text, num)
 
 
 def scoring_changes(model: C.CleaningModel, loaded: DataFrame) -> DataFrame:
+    """Cells of a loaded scoring table that cleaning changes, in the same form."""
     r = model.roles
     cats = [c for c in r.categorical if c in loaded.columns]
     nums = [c for c in r.numeric if c in loaded.columns]
     filled_text = C.fill_cells(C.text_cells(loaded, STD_ID, cats), model.text_fills, "string")
-    score_levels = filled_text.select("column_name", F.col("after").alias("value")).distinct()
-    aligned = C.map_cells(filled_text, C.alignment_mapping(model.train_levels, model.train_modes, score_levels))
-    text = C.map_cells(aligned, C.rules_as_mapping(model.rules), small=model.rule_map())
+    text = C.map_cells(filled_text, model.level_map, model.modes())
     num = C.cap_cells(C.fill_cells(C.number_cells(loaded, STD_ID, nums), model.number_fills, "double"), model.fences)
     return _changes(text, num)
 
@@ -214,6 +212,7 @@ def clean_training_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_scoring_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = fitted_cleaning(spark, tables_dir)
     scoring = loaded_scoring(spark, tables_dir)
+    model = model.aligned_to(scoring)
     write_table(model.transform_scoring(scoring), new_folder(spark, "clean_scoring_quotes"))
     return scoring_changes(model, scoring)
 
@@ -224,7 +223,7 @@ def per_table_cleaning(model: C.CleaningModel, scoring: DataFrame) -> C.Cleaning
     roles = ColumnRoles.from_schema(scoring.schema, STD_ID, None, r.ignored)
     text, number = C.fit_fills(scoring, roles)
     fences = C.fences_dict(C.fit_fences(scoring, roles.numeric, STD_ID))
-    return dataclasses.replace(model, text_fills=text, number_fills=number, fences=fences)
+    return dataclasses.replace(model, text_fills=text, number_fills=number, fences=fences).aligned_to(scoring)
 
 
 def clean_scoring_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +239,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, loaded, _ = fitted_cleaning(spark, tables_dir)
     r = model.roles
     text = C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string").withColumn("filled_value", F.col("after"))
-    text = C.map_cells(text, C.rules_as_mapping(model.rules), small=model.rule_map())
+    text = C.map_cells(text, C.rules_as_mapping(model.rules))
     t = text.groupBy("column_name").agg(
         F.count_if(F.col("before").isNull() & F.col("filled_value").isNotNull()).alias("filled"),
         F.count_if(F.col("filled_value") != F.col("after")).alias("folded"),

@@ -47,7 +47,7 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED)
     train, validation = split(loaded, seed)
     cleaning = fit_training_cleaning(train)
     clean_train = cleaning.transform_training(train)
-    # validation rows are new data to the fitted cleaning: unseen levels are aligned first
+    # validation rows are new data to the fitted cleaning: unseen levels become the mode
     clean_val = cleaning.transform_scoring(validation)
     enc = E.fit_encoder(clean_train, cleaning.roles.numeric, cleaning.roles.categorical)
     etr = stage(enc.transform(clean_train).select(*KEEP, "features"), "encoded", "train")
@@ -85,7 +85,8 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _encode_both(spark: SparkSession, tables_dir: str, on_union: bool) -> DataFrame:
     model, cleaned = _clean_all(spark, tables_dir)
-    scoring = stage(model.transform_scoring(loaded_scoring(spark, tables_dir)), "cleaned", "quote_score")
+    loaded = loaded_scoring(spark, tables_dir)
+    scoring = stage(model.aligned_to(loaded).transform_scoring(loaded), "cleaned", "quote_score")
     r = model.roles
     index = E.union_index([cleaned, scoring], r.categorical) if on_union else None
     enc = E.fit_encoder(cleaned, r.numeric, r.categorical, index=index)
@@ -214,5 +215,6 @@ def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     enc = E.fit_encoder(cleaned, model.roles.numeric, model.roles.categorical)
     train = stage(enc.transform(cleaned).select(*KEEP, "features"), "encoded", "all")
     lr = ML.fit("logistic", train)
-    scoring = enc.transform(model.transform_scoring(loaded_scoring(spark, tables_dir)))
+    loaded = loaded_scoring(spark, tables_dir)
+    scoring = enc.transform(model.aligned_to(loaded).transform_scoring(loaded))
     return ML.score(lr, scoring, [STD_ID])

@@ -49,16 +49,24 @@ def current_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_outcomes(current_events: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Merge new events into the event set behind a current-outcome table (set union: redelivery changes nothing)."""
-    return current_events.unionByName(new_events).dropDuplicates(["outcome_id"])
+def merge_outcomes(current: DataFrame, merged: DataFrame, events: DataFrame) -> DataFrame:
+    """The next version of a current-outcome table: new quotes are added, older outcomes replaced by newer ones.
+
+    ``merged`` holds the ``outcome_id`` of every event already in ``current``; those are left out, so merging events
+    again changes nothing. Only the new events are aggregated; each quote then has two rows at most.
+    """
+    fresh = current_outcomes(events.join(merged.select("outcome_id"), "outcome_id", "left_anti"))
+    rank = F.struct(F.col("converted").isNotNull(), "recorded_at", "outcome_id")
+    best = F.max_by(F.struct("outcome_id", "converted", "status", "recorded_at"), rank)
+    both = current.unionByName(fresh).groupBy("quote_id").agg(best.alias("b"), F.sum("events").alias("events"))
+    return both.select("quote_id", "b.*", "events")
 
 
 def upsert_quote_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-outcome table over all events, written; merging the same events again changes nothing."""
+    """The first version of the current-outcome table: all events merged into an empty one, written."""
     events = read_table(spark, tables_dir, "quote_outcomes")
-    table = current_outcomes(events)
-    path = write_table(table, new_folder(spark, "current_outcomes"))
+    empty = spark.createDataFrame([], current_outcomes(events).schema)
+    path = write_table(merge_outcomes(empty, empty, events), new_folder(spark, "current_outcomes"))
     return spark.read.parquet(path)
 
 

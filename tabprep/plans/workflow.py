@@ -28,6 +28,7 @@ from tabprep.sources.io import (
     list_folders,
     new_folder,
     path_exists,
+    qualified,
     read_marker,
     stage,
     table_path,
@@ -74,7 +75,7 @@ class ClassificationRun:
 
 def bundle_home(spark: SparkSession, train_path: str, family: str, split_seed: int, sample_seed: int, model_seed: int) -> str:
     """Where bundles for these inputs and settings are saved, one complete folder per run."""
-    key = f"{os.path.abspath(train_path)}|{family}|{split_seed}|{sample_seed}|{model_seed}"
+    key = f"{qualified(spark, train_path)}|{family}|{split_seed}|{sample_seed}|{model_seed}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), "tabprep", "bundles", digest)
 
@@ -105,7 +106,7 @@ def run_classification(
     scoring = stage(load_quotes(spark, score_path, labelled=False)[0], "loaded", "classify_score")
     train, validation = split(loaded, split_seed)
 
-    cleaning = fit_training_cleaning(train, seed=sample_seed)
+    cleaning = fit_training_cleaning(train, seed=sample_seed).aligned_to(scoring)
     clean_train = cleaning.transform_training(train)
     enc = E.fit_encoder(clean_train, cleaning.roles.numeric, cleaning.roles.categorical)
     encoded = stage(enc.transform(clean_train).select(STD_ID, STD_LABEL, "features"), "encoded", "classify_train")

@@ -26,29 +26,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that came back in fewer partitions than the cluster has cores.
-
-    A large input is already split into many scan tasks and is returned as it
-    is; a small file stored as one row group would otherwise run every
-    per-row step before the first shuffle in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Parquet scan; with a schema, the file's own schema must match it first."""
     if schema is not None:
         check_schema(spark.read.parquet(path).schema, schema, path)
-        return spread(spark.read.schema(schema).parquet(path))
-    return spread(spark.read.parquet(path))
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None, header: bool = True) -> DataFrame:
@@ -102,7 +89,7 @@ def stage(df: DataFrame, *parts: str) -> DataFrame:
     """Write ``df`` to a fresh folder and read it back: cuts lineage and survives executor loss."""
     spark = df.sparkSession
     path = write_table(df, new_folder(spark, *parts))
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def write_predictions(df: DataFrame, path: str, id_col: str = "id", prediction_col: str = "prediction") -> str:
@@ -131,6 +118,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and full folder, the same from any working directory."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system API (local, HDFS or object stores)."""
     fs, p = _fs(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.profile import level_table
 from tabprep.plans import cleaning, tables
-from tabprep.sources.io import read_table
+from tabprep.sources.io import read_table, stage
 
 IGNORED = {"quote_date", "agency_id", "sales_14"}
 
@@ -146,8 +146,13 @@ def test_cleaning_changes_list_exactly_the_changed_cells(spark, sf001):
     assert got == want
 
 
-def test_upsert_is_idempotent_and_order_free(spark, odd):
+def test_merging_outcomes_in_parts_equals_one_build(spark, odd):
     events = read_table(spark, odd, "quote_outcomes")
     once = sorted(tables.current_outcomes(events).collect())
-    again = sorted(tables.current_outcomes(tables.merge_outcomes(events, events.orderBy(F.rand(3)))).collect())
-    assert once == again
+    current, merged = spark.createDataFrame([], tables.current_outcomes(events).schema), events.limit(0)
+    # late corrections come first, and the last part repeats events merged before
+    for part in ("outcome_id % 3 = 2", "outcome_id % 3 = 0", "outcome_id % 3 <> 0"):
+        new = events.where(part)
+        current = stage(tables.merge_outcomes(current, merged, new), "current")
+        merged = merged.union(new)
+    assert sorted(current.collect()) == once

@@ -11,7 +11,7 @@ from tabprep.functions.roles import ColumnRoles
 from tabprep.operators import clean as C
 from tabprep.operators import metrics as M
 from tabprep.plans import evaluation, profiling
-from tabprep.sources.io import read_table
+from tabprep.sources.io import read_table, stage
 
 
 def test_split_is_disjoint_complete_and_layout_free(spark, sf001):
@@ -42,7 +42,7 @@ def test_cleaning_steps_are_idempotent(spark, odd):
     text, number = C.fit_fills(df, roles)
     once = C.fill_missing(df, {**text, **number})
     assert once.exceptAll(C.fill_missing(once, {**text, **number})).count() == 0
-    rules = C.rules_as_mapping(C.rare_rules(once, roles.categorical))
+    rules = stage(C.rules_as_mapping(C.rare_rules(once, roles.categorical)), "mapping")
     folded = C.apply_mapping(once, rules)
     assert folded.exceptAll(C.apply_mapping(folded, rules)).count() == 0
     fences = C.fences_dict(C.fit_fences(df, roles.numeric, "quote_id"))
@@ -57,7 +57,7 @@ def test_no_eligible_column_keeps_a_rare_level(spark, sf01):
     text, _ = C.fit_fills(df, roles)
     filled = C.fill_missing(df, text)
     rules = C.rare_rules(filled, roles.categorical)
-    folded = C.apply_mapping(filled, C.rules_as_mapping(rules))
+    folded = C.apply_mapping(filled, stage(C.rules_as_mapping(rules), "mapping"))
     ruled = [r["column_name"] for r in rules.collect()]
     again = C.rare_rules(folded, ruled).collect()
     assert all(r["category"] == [] for r in again)
