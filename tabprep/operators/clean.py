@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 
 from tabprep.functions.columns import (
     aggregate_sql,
-    clean_number,
-    is_missing,
     long_numbers,
     long_strings,
     number_sql,

@@ -8,9 +8,9 @@ import tempfile
 import pytest
 
 from tabprep.operators.profile import null_counts
-from tabprep.plans import tables
+from tabprep.plans import tables, workflow
 from tabprep.plans.evaluation import model_scorecard
-from tabprep.sources.io import read_table
+from tabprep.sources.io import read_table, table_path
 from tabprep.streaming import jobs as S
 
 
@@ -76,3 +76,14 @@ def test_damaged_log_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
     (tmp_path / "log" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet|footer|read"):
         S.scored_table(spark, str(tmp_path / "log")).count()
+
+
+def test_quotes_scored_file_by_file_equal_the_batch_run(spark, sf001):
+    run = workflow.run_classification(spark, table_path(sf001, "quote_train"), table_path(sf001, "quote_score"))
+    want = {r["id"]: (r["prediction"], r["p1"]) for r in run.predictions.collect()}
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_into_files(spark, read_table(spark, sf001, "quote_score"), f"{work}/feed", 3)
+    bundle = workflow.Bundle.load(spark, run.bundle_path)
+    S.run_available(S.score_stream(spark, f"{work}/feed", bundle, f"{work}/checkpoint", f"{work}/scores", max_files=1))
+    got = {r["id"]: (r["prediction"], r["p1"]) for r in S.scored_table(spark, f"{work}/scores").collect()}
+    assert got == want and len(want) > 100
