@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.frames import sha256_of, table
+from tabprep.llm.frames import row_key, sha256_of, table
 
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -68,9 +68,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark window."""
-    found = find_benchmark_text(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_found"))
-    return docs.join(found, docs[id_col].eqNullSafe(F.col("_found")), "left_anti")
+    """The documents, with all their columns, that hold no benchmark window. Ids may be null or not unique."""
+    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    found = find_benchmark_text(keyed, benchmark, "_key", text_col).select(F.col("_key").alias("_found"))
+    return keyed.join(found, F.col("_key") == F.col("_found"), "left_anti").drop("_key")
 
 
 def contamination_report(spark, tables_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def row_key(id_col: str, text_col: str) -> F.Column:
+    """Tells rows apart whose id is null or not unique. Only rows with the same id and the same text share a key."""
+    return F.xxhash64(id_col, text_col)
+
+
 def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A numeric Arrow column as NumPy, nulls as 0."""
     if column.null_count:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
-from tabprep.llm.frames import numbers, table, type_of, whole_groups, written
+from tabprep.llm.frames import numbers, row_key, table, type_of, whole_groups, written
 from tabprep.llm.rolling import RunHasher, blocks, byte_values, mix, word_spans
 
 #: Counters for the frequency of n-grams; several share one.
@@ -149,7 +149,14 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _emit_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The set of every node, once for a task: repeated rows bring the same text again."""
+    seen = np.zeros(0, np.int64)
     for batch in batches:
+        node = numbers(batch.column(0))
+        first = np.unique(node, return_index=True)[1]
+        first = np.sort(first[~np.isin(node[first], seen)])
+        seen = np.concatenate([seen, node[first]])
+        batch = batch.take(pa.array(first)) if len(first) < len(node) else batch
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([g.tobytes() for _, g in _sets(part.column(1), n)], pa.binary())], ["node", "grams"])
@@ -250,10 +257,19 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, without those linked with one that has a smaller id."""
-    groups = link_near_copies(docs, id_col, text_col, n, percent)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy"))
-    return docs.join(copies, docs[id_col] == F.col("_copy"), "left_anti")
+    """One document of each group of near copies, with all its columns: the one with the smallest id.
+
+    Ids may be null, which come last, or stand for several texts. Of a repeated row one stays. Texts without words
+    are no copies of each other, and all of them stay.
+    """
+    key = row_key(id_col, text_col)
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), key.alias("key"))
+    groups = link_near_copies(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", n, percent)
+    copies = groups.where("row <> component_id").select(F.col("row.key").alias("_copy"))
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x09-\x0D\x20]"), F.lit(False))
+    rest = docs.where(has_words).withColumn("_key", key).join(copies, F.col("_key") == F.col("_copy"), "left_anti")
+    once = rest.withColumn("_turn", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_turn = 1")
+    return once.select(*docs.columns).union(docs.where(~has_words))
 
 
 def near_copy_report(spark, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ window by the function the caller passes in.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -126,29 +126,32 @@ def _settle(batches: Iterator[pa.RecordBatch], resolve, window: int) -> Iterator
             yield from pa.table({"id": part["id"].take(pa.array(row)), "first": start + first, "last": start + last}).to_batches()
 
 
-def repeated_windows(docs: DataFrame, id_col: str, text_col: str, tokens: Tokenizer, window: int, gram: int, resolve, keep_first: bool) -> DataFrame:
+def repeated_windows(docs: DataFrame, id_col: str, text_col: str, tokens: Tokenizer, window: int, gram: int, resolve, keep_first: bool, others: Sequence[str] = ()) -> DataFrame:
     """Rows of ``docs`` as ``id``, ``text`` and ``spans``: the repeated windows, as runs of first tokens.
 
+    The columns named in ``others`` go along as fields of one more column, ``others``.
+
     With ``keep_first`` a window counts as repeated where an equal one stands earlier (a smaller id, or the same
     document and an earlier start), else wherever another stands. ``resolve(table, window)`` gets stretches
     (``anchor``, ``id``, ``first``, ``context``: the tokens) in that order, all with one anchor together, and
     returns arrays of row, first and last window (from the row's start) for the repeated ones.
     """
     id_type = type_of(docs, id_col)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    carried = [F.struct(*others).alias("others")] if others else []
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *carried)
     place = f"id {id_type}, first long, last long"
-    found = texts.mapInArrow(partial(_find, tokens=tokens, window=window, gram=gram), f"{place}, anchor long, content long, later boolean, copied boolean")
+    found = texts.select("id", "text").mapInArrow(partial(_find, tokens=tokens, window=window, gram=gram), f"{place}, anchor long, content long, later boolean, copied boolean")
     compared = found.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "first").mapInArrow(partial(_compare, keep_first=keep_first), f"{place}, anchor long")
     spans = compared.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spans"))
-    with_spans = texts.join(spans.withColumnRenamed("id", "span_id"), F.col("id").eqNullSafe(F.col("span_id")), "left").select("id", "text", "spans")
+    with_spans = texts.join(spans.withColumnRenamed("id", "span_id"), F.col("id").eqNullSafe(F.col("span_id")), "left").drop("span_id")
     undecided = with_spans.where(F.exists("spans", lambda s: s.anchor.isNotNull()))
-    contexts = undecided.mapInArrow(partial(_cut_out, tokens=tokens, window=window), f"id {id_type}, first long, anchor long, context binary")
+    contexts = undecided.select("id", "text", "spans").mapInArrow(partial(_cut_out, tokens=tokens, window=window), f"id {id_type}, first long, anchor long, context binary")
     settled = contexts.repartition("anchor").sortWithinPartitions("anchor", "id", "first").mapInArrow(partial(_settle, resolve=resolve, window=window), place)
     more = settled.groupBy(F.col("id").alias("more_id")).agg(F.collect_list(F.struct("first", "last", F.lit(None).cast("long").alias("anchor"))).alias("more"))
     none = F.array().cast("array<struct<first:bigint,last:bigint,anchor:bigint>>")
     both = with_spans.join(more, F.col("id").eqNullSafe(F.col("more_id")), "left")
     known = F.filter(F.coalesce("spans", none), lambda s: s.anchor.isNull())
-    return both.select("id", "text", F.concat(known, F.coalesce("more", none)).alias("spans"))
+    return both.select(*texts.columns, F.concat(known, F.coalesce("more", none)).alias("spans"))
 
 
 def covered(batch: pa.RecordBatch, column: str, first_doc: int, starts: np.ndarray, window: int) -> np.ndarray:

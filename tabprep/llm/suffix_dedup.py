@@ -9,7 +9,7 @@ repeated windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.frames import numbers, sha256_of, table, type_of
+from tabprep.llm.frames import numbers, sha256_of, table
 from tabprep.llm.repeats import as_bytes, covered, repeated_windows
 from tabprep.llm.rolling import MULTIPLIER, RunHasher, blocks, byte_values, mix
 
@@ -58,6 +58,7 @@ def _to_whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 def _keep_rest(batches: Iterator[pa.RecordBatch], window: int, characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        carried = batch.drop_columns(["text", "spans"])
         for first_doc, data, bounds in blocks(batch.column(1)):
             gone = covered(batch, "spans", first_doc, bounds, window)
             gone = _to_whole_characters(gone, data) if characters else gone
@@ -69,7 +70,15 @@ def _keep_rest(batches: Iterator[pa.RecordBatch], window: int, characters: bool)
             removed = count(gone)
             kept = np.concatenate([[0], np.cumsum(np.diff(bounds) - removed)])
             rest = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])])
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first_doc, len(bounds) - 1), pa.array(np.diff(bounds)), pa.array(removed), pa.array(count(edge)), rest.cast(pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([*carried.slice(first_doc, len(bounds) - 1).columns, pa.array(np.diff(bounds)), pa.array(removed), pa.array(count(edge)), rest.cast(pa.binary())], [*carried.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def _rest(docs: DataFrame, id_col: str, text_col: str, least: int, characters: bool, others: Sequence[str] = ()) -> DataFrame:
+    found = repeated_windows(docs, id_col, text_col, as_bytes, least, 32, _radix_passes, keep_first=False, others=others)
+    schema = found.drop("text", "spans").schema
+    for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
+        schema = schema.add(name, kind)
+    return found.mapInArrow(partial(_keep_rest, window=least, characters=characters), schema)
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 200, characters: bool = False) -> DataFrame:
@@ -82,16 +91,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A null or empty text has no bytes. A repeated row is a copy like any other, so both lose their text. Rows
     whose id is null or not unique are taken for one document when passages are cut. Other columns are ignored.
     """
-    found = repeated_windows(docs, id_col, text_col, as_bytes, least, 32, _radix_passes, keep_first=False)
-    out = found.mapInArrow(partial(_keep_rest, window=least, characters=characters), f"id {type_of(docs, id_col)}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.withColumnRenamed("id", id_col)
+    return _rest(docs, id_col, text_col, least, characters).withColumnRenamed("id", id_col)
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 200) -> DataFrame:
-    """The documents with all their columns, without what :func:`remove_repeated_bytes` removes. Ids have to be unique."""
-    rest = remove_repeated_bytes(docs, id_col, text_col, least, characters=True).select(F.col(id_col).alias("_id"), F.col("kept").cast("string").alias("_kept"))
-    joined = docs.drop(text_col).join(rest, F.col(id_col).eqNullSafe(F.col("_id")))
-    return joined.select(*(F.col("_kept").alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    """The documents with all their columns, without what :func:`remove_repeated_bytes` removes."""
+    rest = _rest(docs, id_col, text_col, least, characters=True, others=[c for c in docs.columns if c != text_col])
+    return rest.select(*(F.col("kept").cast("string").alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def repeated_byte_report(spark, tables_dir: str) -> DataFrame:
