@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.frames import numbers, type_of, whole_groups
+from tabprep.llm.frames import numbers, row_key, type_of, whole_groups
 from tabprep.llm.rolling import RunHasher, anchors, blocks, byte_values, word_spans
 
 #: From the bytes of a block and where its documents start: the tokens' values, and each document's first token.
@@ -40,7 +40,14 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _find(batches: Iterator[pa.RecordBatch], tokens: Tokenizer, window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _as_before(*columns: np.ndarray) -> np.ndarray:
+    """Where a row is equal to the one before it in all columns."""
+    same = np.zeros(len(columns[0]), bool)
+    same[1:] = np.logical_and.reduce([c[1:] == c[:-1] for c in columns])
+    return same
+
+
+def _find(batches: Iterator[pa.RecordBatch], tokens: Tokenizer, window: int, gram: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """A row for each stretch of windows. Those that repeat inside the batch are settled at once, so that a text
     with very many copies sends one row from each batch to the task of its anchor, not one from each copy."""
     for batch in batches:
@@ -54,18 +61,21 @@ def _find(batches: Iterator[pa.RecordBatch], tokens: Tokenizer, window: int, gra
         doc, first, last, anchor, content = (np.concatenate(x) for x in zip(*parts, strict=True))
         if not len(doc):
             continue
-        names = ids.take(pa.array(doc))
+        key = numbers(batch.column(2))[doc]
         rank = pc.rank(ids, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
-        order = np.lexsort((first, rank[doc], content, anchor))
-        same = np.zeros(len(order), bool)
-        same[1:] = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
-        later = np.zeros(len(order), bool)
+        order = np.lexsort((first, key, rank[doc], content, anchor))
+        if keep_first:  # a repeated row is the same place again
+            order = order[~_as_before(anchor[order], content[order], key[order], first[order])]
+        same = _as_before(anchor[order], content[order])
+        later = np.zeros(len(doc), bool)
         later[order] = same
-        copied = np.zeros(len(order), bool)
+        copied = np.zeros(len(doc), bool)
         copied[order[:-1]] = same[1:]
         copied |= later
         route = np.where(later, (doc * 7919 + first).view(np.uint64), anchor)
-        yield pa.RecordBatch.from_arrays([names, pa.array(first), pa.array(last), _signed(route), _signed(content), pa.array(later), pa.array(copied)], ["id", "first", "last", "anchor", "content", "later", "copied"])
+        columns = [ids.take(pa.array(doc)), pa.array(key), pa.array(first), pa.array(last), _signed(route), _signed(content), pa.array(later), pa.array(copied)]
+        found = pa.RecordBatch.from_arrays(columns, ["id", "key", "first", "last", "anchor", "content", "later", "copied"])
+        yield found.take(pa.array(np.sort(order))) if len(order) < len(doc) else found
 
 
 def _compare(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
@@ -73,13 +83,14 @@ def _compare(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa
     elsewhere too (``anchor`` is null), and the first of every content that shares its anchor with another."""
     for part in whole_groups(batches, "anchor", 200_000):
         anchor, content, later, copied = (numbers(part[c]) for c in ("anchor", "content", "later", "copied"))
-        single = ~later.astype(bool)
-        at = np.flatnonzero(single)
+        repeated = later.astype(bool)  # what was settled before passes through
+        at = np.flatnonzero(~repeated)
+        if keep_first:
+            at = at[~_as_before(*(numbers(part[c])[at] for c in ("anchor", "content", "key", "first")))]
         next_same = np.zeros(len(at), bool)
         next_same[:-1] = (anchor[at][1:] == anchor[at][:-1]) & (content[at][1:] == content[at][:-1])
         head = np.ones(len(at), bool)
         head[1:] = ~next_same[:-1]
-        repeated = np.ones(len(anchor), bool)  # what was settled before passes through
         repeated[at] = ~head if keep_first else (next_same | ~head | copied[at].astype(bool))
         heads = at[head]
         shared = np.zeros(len(heads), bool)
@@ -91,13 +102,13 @@ def _compare(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa
             rows = pa.array(np.flatnonzero(rows))
             if len(rows):
                 key = pa.nulls(len(rows), pa.int64()) if settled else part["anchor"].take(rows)
-                yield from pa.table({"id": part["id"].take(rows), "first": part["first"].take(rows), "last": part["last"].take(rows), "anchor": key}).to_batches()
+                yield from pa.table({c: part[c].take(rows) for c in ("id", "key", "first", "last")} | {"anchor": key}).to_batches()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], tokens: Tokenizer, window: int) -> Iterator[pa.RecordBatch]:
     """The tokens that the windows of each undecided stretch cover."""
     for batch in batches:
-        spans = batch.column(2)
+        spans = batch.column(3)
         flat, owner = spans.flatten(), np.repeat(np.arange(len(spans)), numbers(pc.list_value_length(spans)))
         first, last = numbers(flat.field("first")), numbers(flat.field("last"))
         open_ = flat.field("anchor").is_valid().to_numpy(zero_copy_only=False)
@@ -115,15 +126,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch], tokens: Tokenizer, window: int)
                 picked = values[np.repeat(begin - offsets[:-1], end - begin) + np.arange(offsets[-1])]
                 context = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(picked)])
                 take = pa.array(some)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[some])), flat.field("first").take(take), anchor.take(take), context], ["id", "first", "anchor", "context"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner[some])) for c in ("id", "key")), flat.field("first").take(take), anchor.take(take), context], ["id", "key", "first", "anchor", "context"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch], resolve, window: int) -> Iterator[pa.RecordBatch]:
     for part in whole_groups(batches, "anchor", 5_000):
+        again = _as_before(*(numbers(part[c]) for c in ("anchor", "key", "first")))  # from a repeated row
+        part = part.filter(pa.array(~again)) if again.any() else part
         row, first, last = resolve(part, window)
         if len(row):
             start = numbers(part["first"])[row]
-            yield from pa.table({"id": part["id"].take(pa.array(row)), "first": start + first, "last": start + last}).to_batches()
+            yield from pa.table({"id": part["id"].take(pa.array(row)), "key": part["key"].take(pa.array(row)), "first": start + first, "last": start + last}).to_batches()
 
 
 def repeated_windows(docs: DataFrame, id_col: str, text_col: str, tokens: Tokenizer, window: int, gram: int, resolve, keep_first: bool, others: Sequence[str] = ()) -> DataFrame:
@@ -132,26 +145,28 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, tokens: Tokeni
     The columns named in ``others`` go along as fields of one more column, ``others``.
 
     With ``keep_first`` a window counts as repeated where an equal one stands earlier (a smaller id, or the same
-    document and an earlier start), else wherever another stands. ``resolve(table, window)`` gets stretches
+    document and an earlier start), else wherever another stands. Ids may be null or stand for several texts; with
+    ``keep_first`` rows that are the same in both are one document. ``resolve(table, window)`` gets stretches
     (``anchor``, ``id``, ``first``, ``context``: the tokens) in that order, all with one anchor together, and
     returns arrays of row, first and last window (from the row's start) for the repeated ones.
     """
     id_type = type_of(docs, id_col)
     carried = [F.struct(*others).alias("others")] if others else []
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *carried)
-    place = f"id {id_type}, first long, last long"
-    found = texts.select("id", "text").mapInArrow(partial(_find, tokens=tokens, window=window, gram=gram), f"{place}, anchor long, content long, later boolean, copied boolean")
-    compared = found.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "first").mapInArrow(partial(_compare, keep_first=keep_first), f"{place}, anchor long")
-    spans = compared.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spans"))
-    with_spans = texts.join(spans.withColumnRenamed("id", "span_id"), F.col("id").eqNullSafe(F.col("span_id")), "left").drop("span_id")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"), *carried)
+    place = f"id {id_type}, key long, first long, last long"
+    same_row = lambda id_, key: F.col("id").eqNullSafe(F.col(id_)) & (F.col("key") == F.col(key))
+    found = texts.select("id", "text", "key").mapInArrow(partial(_find, tokens=tokens, window=window, gram=gram, keep_first=keep_first), f"{place}, anchor long, content long, later boolean, copied boolean")
+    compared = found.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "key", "first").mapInArrow(partial(_compare, keep_first=keep_first), f"{place}, anchor long")
+    spans = compared.groupBy(F.col("id").alias("span_id"), F.col("key").alias("span_key")).agg(F.collect_set(F.struct("first", "last", "anchor")).alias("spans"))
+    with_spans = texts.join(spans, same_row("span_id", "span_key"), "left").drop("span_id", "span_key")
     undecided = with_spans.where(F.exists("spans", lambda s: s.anchor.isNotNull()))
-    contexts = undecided.select("id", "text", "spans").mapInArrow(partial(_cut_out, tokens=tokens, window=window), f"id {id_type}, first long, anchor long, context binary")
-    settled = contexts.repartition("anchor").sortWithinPartitions("anchor", "id", "first").mapInArrow(partial(_settle, resolve=resolve, window=window), place)
-    more = settled.groupBy(F.col("id").alias("more_id")).agg(F.collect_list(F.struct("first", "last", F.lit(None).cast("long").alias("anchor"))).alias("more"))
+    contexts = undecided.select("id", "text", "key", "spans").mapInArrow(partial(_cut_out, tokens=tokens, window=window), f"id {id_type}, key long, first long, anchor long, context binary")
+    settled = contexts.repartition("anchor").sortWithinPartitions("anchor", "id", "key", "first").mapInArrow(partial(_settle, resolve=resolve, window=window), place)
+    more = settled.groupBy(F.col("id").alias("more_id"), F.col("key").alias("more_key")).agg(F.collect_list(F.struct("first", "last", F.lit(None).cast("long").alias("anchor"))).alias("more"))
     none = F.array().cast("array<struct<first:bigint,last:bigint,anchor:bigint>>")
-    both = with_spans.join(more, F.col("id").eqNullSafe(F.col("more_id")), "left")
+    both = with_spans.join(more, same_row("more_id", "more_key"), "left")
     known = F.filter(F.coalesce("spans", none), lambda s: s.anchor.isNull())
-    return both.select(*texts.columns, F.concat(known, F.coalesce("more", none)).alias("spans"))
+    return both.select(*texts.drop("key").columns, F.concat(known, F.coalesce("more", none)).alias("spans"))
 
 
 def covered(batch: pa.RecordBatch, column: str, first_doc: int, starts: np.ndarray, window: int) -> np.ndarray:

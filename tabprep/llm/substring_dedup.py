@@ -131,8 +131,9 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     A word goes where a run of ``least`` words covers it that also starts earlier: in a document with a smaller
     id, or before it in the same document. Words end at ASCII white space and are compared unchanged.
 
-    A null or empty text has no words. Null ids come first. A repeated row is the same document again and gets
-    the same result, without counting as an earlier place. Other columns are ignored.
+    A null or empty text has no words. Null ids come first. A repeated row (same id, or none, and same text) is the
+    same document again and gets the same result, without counting as an earlier place. Different texts with one id,
+    or none, are documents of their own, in a fixed order. Other columns are ignored.
     """
     found = repeated_windows(docs, id_col, text_col, as_words, least, 5, _stream_shards, keep_first=True)
     out = found.mapInArrow(partial(_keep_rest, window=least), f"id {type_of(docs, id_col)}, n_words long, n_removed long, kept string")

@@ -88,8 +88,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the same document included. All copies of a passage go, the first one too. With ``characters``, so does the rest of
     a character that would be cut, and ``kept`` is valid UTF-8.
 
-    A null or empty text has no bytes. A repeated row is a copy like any other, so both lose their text. Rows
-    whose id is null or not unique are taken for one document when passages are cut. Other columns are ignored.
+    A null or empty text has no bytes. A repeated row is a copy like any other, so both lose their text. Ids may
+    be null or not unique. Other columns are ignored.
     """
     return _rest(docs, id_col, text_col, least, characters).withColumnRenamed("id", id_col)
 

@@ -85,6 +85,18 @@ def test_odd_tables(spark):
     assert sorted(r.n_removed for r in remove_earlier_passages(rows).collect()) == [0, 0, 90, 90]
 
 
+def test_rows_that_share_an_id(spark):
+    """Made-up texts: a repeated row without another copy, and different texts without an id or with the same one."""
+    prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(i, text) for i in (None, 6) for text in (f"{prose(f'b{i}', 30)} {prose('t', 40)} {prose(f'c{i}', 9)} {prose('t', 40)}", prose(f"d{i}", 120))]
+    rows += [(7, prose("a", 90)), (7, prose("a", 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.n_words, r.n_removed) for r in remove_earlier_passages(docs).collect())
+    assert got == [(90, 0), (90, 0), (119, 40), (119, 80), (120, 0), (120, 0)]
+    want = sorted(x[:3] for x in plain_bytes(dict(enumerate(t for _, t in rows)), 100).values())
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_bytes(docs, least=100).collect()) == want
+
+
 def test_automaton_matches_every_substring():
     r = random.Random(5)
     for _ in range(200):
