@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from tabprep.llm import repeats, substring_dedup, suffix_dedup
 from tabprep.llm.substring_dedup import SuffixAutomaton, earlier_passage_report, remove_earlier_passages
 from tabprep.llm.suffix_dedup import remove_repeated_bytes, repeated_byte_report
 
@@ -67,6 +68,22 @@ def test_small_corpora(spark, seed):
     assert got == plain_words(texts, 8)
 
 
+def test_crowded_anchors(spark, monkeypatch):
+    """No more stretches with one anchor than allowed are compared in one piece, and the result is the same."""
+    monkeypatch.setattr(repeats, "TOGETHER", 4)
+
+    def watched(resolve):
+        def compare(part, window):
+            assert max(Counter(part["anchor"].to_pylist()).values()) <= 4
+            return resolve(part, window)
+
+        return compare
+
+    monkeypatch.setattr(suffix_dedup, "_radix_passes", watched(suffix_dedup._radix_passes))
+    monkeypatch.setattr(substring_dedup, "_stream_shards", watched(substring_dedup._stream_shards))
+    test_small_corpora(spark, 3)
+
+
 def test_whole_table(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     sha = lambda x: hashlib.sha256(x).hexdigest()
