@@ -35,10 +35,10 @@ CHUNK = 1 << 16
 PARTNER_ROUNDS = 3
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Columns of a map that has, for each of 256 parts of all n-grams, whether a set has an odd number of them.
-BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+#: Columns of a map that has, for each of 1024 parts of all n-grams, whether a set has an odd number of them.
+BITS = [f"bits_{k}" for k in range(16)]
 #: Columns of a node's n-grams, and what they are called in pairs, before the side.
-_SIDE = {"node": "", "size": "size", "last": "last", "met": "met", "part": "part"}
+_SIDE = {"node": "", "size": "size", "last": "last", "met": "met", "part": "part", "grams": "grams"}
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -102,7 +102,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np
             prefix = (np.partition(order, length - 1)[:length] if length < size else order).view(np.int64)
             prefixes.append(prefix)
             ends.append(int(prefix.max()))
-            parts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=64 * len(BITS))
+            parts = np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=64 * len(BITS))
             maps.append(np.packbits(parts.astype(np.uint8) & 1).view(np.int64).tolist())
         columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(ends, pa.int64())]
         columns += [pa.array([m[k] for m in maps], pa.int64()) for k in range(len(BITS))]
@@ -110,7 +110,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, steps: np
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drops n-grams that only one node has, and repeated rows."""
+    """Drops n-grams that only one node has, and repeated rows, and names each n-gram after the nodes that have it.
+
+    So all n-grams that the same nodes share have one name. Two copies of a long text would else meet once for each.
+    """
     for part in whole_groups(batches, "gram", 200_000):
         gram, node = numbers(part["gram"]), numbers(part["node"])
         new = np.ones(len(gram), bool)
@@ -119,7 +122,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = np.zeros(len(rows), bool)
         twice[1:] = gram[rows][1:] == gram[rows][:-1]
         twice[:-1] |= twice[1:]
-        yield from part.take(pa.array(rows[twice])).to_batches()
+        rows = rows[twice]
+        if len(rows):
+            starts = np.flatnonzero(np.concatenate([[True], gram[rows][1:] != gram[rows][:-1]]))
+            names = mix(np.add.reduceat(mix(node[rows].view(np.uint64)), starts)).view(np.int64)
+            named = np.repeat(names, np.diff(starts, append=len(rows)))
+            yield from part.take(pa.array(rows)).set_column(part.column_names.index("gram"), "gram", pa.array(named)).to_batches()
 
 
 def _needed(percent: int) -> str:
@@ -180,8 +188,8 @@ def _side(shared: DataFrame, side: str) -> DataFrame:
 
 
 def _reaching(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs, given once for each n-gram that their prefixes share, that share enough of them."""
-    counted = pairs.groupBy("a", "b", "size_a", "size_b", "last_a", "last_b").agg(F.count("*").alias("n"))
+    """Pairs, given once for each name of n-grams that their prefixes share, that share enough of them."""
+    counted = pairs.groupBy("a", "b", "size_a", "size_b", "last_a", "last_b").agg(F.sum("grams_a").alias("n"))
     return counted.where(_can_reach(percent, "n")).select("a", "b")
 
 
@@ -195,7 +203,7 @@ def _one_partner(shared: DataFrame, percent: int, turn: int) -> DataFrame:
     order = F.struct(own_share, F.xxhash64("node", F.pmod("gram", F.lit(4)), F.lit(turn)), "part", "size", "node")
     first = shared.groupBy("gram").agg(F.min(order).alias("first"))
     met = shared.join(first, "gram").where("first.part <> part")
-    counted = met.groupBy(F.col("first.node").alias("a"), F.col("first.size").alias("size_a"), F.col("node").alias("b"), F.col("size").alias("size_b")).agg(F.count("*").alias("n"))
+    counted = met.groupBy(F.col("first.node").alias("a"), F.col("first.size").alias("size_a"), F.col("node").alias("b"), F.col("size").alias("size_b")).agg(F.sum("grams").alias("n"))
     near = counted.where(f"least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b)")
     best = near.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
     return _reaching(best.join(_side(shared, "b"), "b").join(_side(shared, "a"), ["a", "gram"]), percent)
@@ -241,7 +249,8 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     maps = found.where("prefix is not null").groupBy("node").agg(*(F.max(c).alias(c) for c in BITS))
     grams = found.where("prefix is not null").select(F.explode("prefix").alias("gram"), "node", "size", "last")
     common = grams.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_shared, "gram long, node long, size long, last long")
-    shared = written(common.withColumn("met", F.count("*").over(Window.partitionBy("node"))), "shared")
+    common = common.groupBy("gram", "node", "size", "last").agg(F.count("*").alias("grams"))
+    shared = written(common.withColumn("met", F.sum("grams").over(Window.partitionBy("node"))), "shared")
     joined = None
     for turn in range(PARTNER_ROUNDS + 1):
         open_ = written(_with_parts(shared, joined), "open")

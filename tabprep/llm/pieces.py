@@ -25,9 +25,8 @@ from tabprep.llm.frames import sha256_of, table, type_of
 from tabprep.llm.rolling import RunHasher, blocks, byte_values
 
 BLANK = "▁"
-BLOCK_BYTES = 2 << 20
-#: Distinct words that a worker remembers before it starts anew.
-WORDS_HELD = 1_000_000
+#: A worker remembers the pieces of words until they take so many bytes, and then starts anew.
+HELD_BYTES = 16 << 20
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -202,7 +201,7 @@ class Codec:
         if len(edges) < 2:
             return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(docs + 1, np.int64)
         keys, sample, use = np.unique(RunHasher(byte_values(text))(edges[:-1], edges[1:]), return_index=True, return_inverse=True)
-        if len(self.known) > WORDS_HELD:
+        if sum(x.nbytes for x in (self.known, self.entry, self.begin, self.ids, self.widths)) > HELD_BYTES:
             self._forget()
         new = np.isin(keys, self.known, assume_unique=True, invert=True)
         if new.any():
@@ -247,7 +246,7 @@ def codec(model_path: str) -> Codec:
 def _encode(batches: Iterator[pa.RecordBatch], model_path: str) -> Iterator[pa.RecordBatch]:
     model = codec(model_path)
     for batch in batches:
-        for first_doc, data, bounds in blocks(batch.column(1), BLOCK_BYTES):
+        for first_doc, data, bounds in blocks(batch.column(1)):
             ids, ends, first = model.encode(data, bounds)
             text, starts = model.decode(ids, first)
             if not model.spelled(data, bounds, text, starts):
