@@ -12,7 +12,8 @@ ahead, has a likelihood for every similarity; pairs for which a sufficient one i
 out of the question go, and all others are settled by their whole sets.
 
 In a group of thousands of copies almost all pairs are candidates. So each set is first compared with one that
-agrees with many others and so lies amid its group, and all pairs only once what was found is joined.
+agrees with many others and so lies amid its group, and all pairs only once what was found is joined. Of these, pairs
+that differ in too many bits of a small map of their whole sets can't be alike enough and are never made.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ BASE, RATE, HIGHEST = 1.001, 20.0, 65_535
 DOUBT = 14.0
 #: Rounds in which each set is compared with one other before all open pairs are.
 CENTRE_ROUNDS = 2
+#: Columns of a map that has, for each of 1024 parts of all runs, whether a set has an odd number of them.
+MAP = [f"map_{k}" for k in range(16)]
 _FACTORS = np.random.default_rng(11).integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -67,7 +70,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """For every document its set's size and key, and the sketch with its bands where the batch has no earlier equal set."""
-    schema = pa.schema([("size", pa.int64()), ("node", pa.int64()), ("registers", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    schema = pa.schema([("size", pa.int64()), ("node", pa.int64()), ("registers", pa.binary()), ("bands", pa.list_(pa.int64())), *((c, pa.int64()) for c in MAP)])
     for batch in batches:
         seen: set[int] = set()
         for first_doc, sets in _sets(batch["text"], n):
@@ -76,6 +79,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
             new = [k for k, key in enumerate(keys) if sizes[k] and key not in seen and not seen.add(key)]
             registers: list = [None] * len(sets)
             bands: list = [None] * len(sets)
+            maps = np.zeros((len(sets), len(MAP)), np.int64)
             if new:
                 found = sketches([sets[k] for k in new])
                 runs = RunHasher(mix(found.astype(np.uint64).ravel() + np.uint64(1)))
@@ -83,8 +87,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
                 hashed = (runs(at, at + BAND).reshape(len(new), BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 for k, row, band in zip(new, found, hashed, strict=True):
                     registers[k], bands[k] = row.tobytes(), band
+                    maps[k] = np.packbits(np.bincount((sets[k] >> np.uint64(54)).astype(np.int64), minlength=1024).astype(np.uint8) & 1).view(np.int64)
             given = [batch[c].slice(first_doc, len(sets)) for c in ("id", "row")]
-            columns = [pa.array(x, t) for x, t in zip((sizes, keys, registers, bands), schema.types, strict=True)]
+            columns = [pa.array(x, t) for x, t in zip((sizes, keys, registers, bands, *maps.T), schema.types, strict=True)]
             yield pa.RecordBatch.from_arrays([*given, *columns], ["id", "row", *schema.names])
 
 
@@ -155,10 +160,17 @@ def _one_centre(met: DataFrame, turn: int) -> DataFrame:
     return pairs.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
 
 
-def _all_open(met: DataFrame) -> DataFrame:
-    """All pairs of nodes of different groups that agree in a band."""
-    a, b = (met.select("band", F.col("node").alias(side), F.col("part").alias(f"part_{side}")) for side in "ab")
-    return a.join(b, "band").where("part_a < part_b").select("a", "b").distinct()
+def _all_open(met: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes of different groups that agree in a band and may be alike enough by their sizes and maps.
+
+    Each bit in which two maps differ stands for at least one run that only one of the sets has.
+    """
+    facts = met.select("band", "node", "part").join(known.select("node", "size", *MAP), "node")
+    a, b = (facts.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "size", *MAP))) for side in "ab")
+    apart = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in MAP)
+    common = f"ceil({percent} * (size_a + size_b) / {100 + percent}D - 1e-9)"
+    near = f"part_a < part_b and least(size_a, size_b) * 100 >= {percent} * greatest(size_a, size_b) and size_a + size_b - ({apart}) >= 2 * {common}"
+    return a.join(b, "band").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -173,14 +185,14 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     is linked with one that has an id. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
-    schema = f"id {type_of(docs, id_col)}, row long, size long, node long, registers binary, bands array<long>"
+    schema = f"id {type_of(docs, id_col)}, row long, size long, node long, registers binary, bands array<long>, " + ", ".join(f"{c} long" for c in MAP)
     found = written(texts.mapInArrow(partial(_sketch, n=n), schema), "sketches")
 
     every = found.where("bands is not null").select(F.explode("bands").alias("band"), "node")
     shared = written(every.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("band"), "bands")
     met = every.join(shared, "band").distinct()
     met = written(met.withColumn("bands", F.count("*").over(Window.partitionBy("node"))), "met")
-    known = found.where("bands is not null").join(met.select("node").distinct(), "node").select("node", "size", "registers", F.col("row").alias("chosen"))
+    known = found.where("bands is not null").join(met.select("node").distinct(), "node").select("node", "size", "registers", F.col("row").alias("chosen"), *MAP)
     known = written(known.dropDuplicates(["node"]), "known")
     sets = texts.join(known.select("node", "chosen"), F.col("row") == F.col("chosen")).dropDuplicates(["node"]).select("node", "text")
     sets = written(sets.mapInArrow(partial(_whole_sets, n=n), "node long, members binary"), "sets")
@@ -188,7 +200,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     joined = None
     for turn in range(CENTRE_ROUNDS + 1):
         open_ = written(_with_groups(met, joined), "open")
-        pairs = _all_open(open_) if turn == CENTRE_ROUNDS else _one_centre(open_, turn)
+        pairs = _all_open(open_, known, percent) if turn == CENTRE_ROUNDS else _one_centre(open_, turn)
         sketched = _both(pairs, known, {"size": "size", "registers": "registers"})
         near = sketched.mapInArrow(partial(_likely, percent=percent), "a long, b long")
         links = written(_both(near, sets, {"members": "set"}).mapInArrow(partial(_alike, percent=percent), "a long, b long"), "links")
