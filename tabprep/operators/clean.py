@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tabprep.functions.columns import (
     with_sql_columns,
 )
 from tabprep.functions.prefix import running_totals_asc
-from tabprep.functions.roles import ColumnRoles
+from tabprep.functions.roles import QUOTE_ID, STD_ID, ColumnRoles
 from tabprep.operators.profile import column_modes
 from tabprep.sources.io import stage, work_root
 
@@ -168,26 +169,32 @@ def rare_rules(df: DataFrame, categorical: Sequence[str], rare_percent: float =
     )
 
 
+def _foldable(levels: DataFrame, top_percent: float) -> DataFrame:
+    """(column_name, replacing, rows) for columns with more than 2 levels whose top one holds at most top_percent of the rows."""
+    known = F.col("value").isNotNull()
+    per_col = levels.groupBy("column_name").agg(
+        F.sum("count").alias("rows"), F.count("value").alias("levels"),
+        F.min(F.when(known, F.struct((-F.col("count")).alias("k"), F.col("value").alias("v")))).alias("m"),
+    )
+    return per_col.where((F.col("levels") > 2) & (F.col("m.k") * -100.0 / F.col("rows") <= top_percent)).select("column_name", F.col("m.v").alias("replacing"), "rows")
+
+
+def rare_levels(levels: DataFrame, rare_percent: float = RARE_PERCENT, top_percent: float = TOP_PERCENT) -> DataFrame:
+    """(column_name, value, replacement), one row for each rare level of a (column_name, value, count) table."""
+    found = levels.where(F.col("value").isNotNull()).join(_foldable(levels, top_percent), "column_name")
+    return found.where(F.col("count") * 100.0 / F.col("rows") < rare_percent).select("column_name", "value", F.col("replacing").alias("replacement"))
+
+
 def rules_from_levels(levels: DataFrame, rare_percent: float = RARE_PERCENT, top_percent: float = TOP_PERCENT) -> DataFrame:
-    """Rare-level rules from a (column_name, value, count) table, NULL counted among the rows.
+    """Rare-level rules from a (column_name, value, count) table, NULL counted among the rows, for reading.
 
     Eligible: more than 2 distinct non-NULL values and a top level holding at
     most top_percent of the rows. Percent = count * 100 / rows. Rare levels are
     those strictly under rare_percent, sorted ascending; the replacement is the
     column's mode (ties to the smallest value).
     """
-    w = Window.partitionBy("column_name")
-    pct = levels.select("column_name", "value", "count", (F.col("count") * 100.0 / F.sum("count").over(w)).alias("percent"))
-    nn = pct.where(F.col("value").isNotNull())
-    per_col = nn.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("levels"),
-        F.max("percent").alias("top"),
-        F.min(F.struct((-F.col("count")).alias("k"), F.col("value").alias("v"))).alias("m"),
-        F.sort_array(F.collect_list(F.when(F.col("percent") < rare_percent, F.col("value")))).alias("category"),
-    )
-    return per_col.where((F.col("levels") > 2) & (F.col("top") <= top_percent)).select(
-        "column_name", F.col("m.v").alias("replacing"), "category"
-    )
+    rare = rare_levels(levels, rare_percent, top_percent).groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("category"))
+    return _foldable(levels, top_percent).join(rare, "column_name", "left").select("column_name", "replacing", F.coalesce("category", F.array().cast("array<string>")).alias("category"))
 
 
 def rules_as_mapping(rules: DataFrame) -> DataFrame:
@@ -197,20 +204,46 @@ def rules_as_mapping(rules: DataFrame) -> DataFrame:
     )
 
 
-def apply_mapping(df: DataFrame, mapping: DataFrame, default: Mapping[str, str] | None = None) -> DataFrame:
+def text_changes(
+    df: DataFrame, key: str, columns: Sequence[str], mapping: DataFrame, fills: Mapping[str, str] | None = None,
+    modes: Mapping[str, str] | None = None, unknown_to_mode: bool = False,
+) -> DataFrame:
+    """(key, column_name, before, after): the text cells that filling and a (column_name, value, replacement) table change.
+
+    All columns are looked up in one join, whatever their number. A column's mode is never replaced, so cells that
+    hold it, often most of them, stay out of the join. With ``unknown_to_mode``, values that the table lacks become the mode.
+    Repeated rows repeat their cells.
+    """
+    fills, modes = fills or {}, modes or {}
+    items = []
+    for c in columns:
+        old = f"CAST({sql_name(c)} AS STRING)"
+        new = f"coalesce({old}, {sql_text(fills[c])})" if fills.get(c) is not None else old
+        same = f"{old} <=> {sql_text(modes[c])}" if modes.get(c) is not None else "false"
+        items.append(f"{sql_text(c)}, {old}, CASE WHEN NOT ({same}) THEN {new} END, {sql_text(modes[c]) if unknown_to_mode and modes.get(c) is not None else 'CAST(NULL AS STRING)'}")
+    if not items:
+        return df.sparkSession.createDataFrame([], f"{sql_name(key)} {df.schema[key].dataType.simpleString()}, column_name string, before string, after string")
+    cells = df.selectExpr(sql_name(key), f"stack({len(items)}, {', '.join(items)}) AS (column_name, before, value, other)").where("value IS NOT NULL")
+    found = cells.join(mapping.select("column_name", "value", "replacement"), ["column_name", "value"], "left")
+    return found.select(key, "column_name", "before", F.coalesce("replacement", "other", "value").alias("after")).where("NOT (before <=> after)")
+
+
+def put_cells(df: DataFrame, key: str, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with the changed (key, column_name, after) cells put into these columns, by one join on the row's key."""
+    new = cells.groupBy(q(key).alias("_row")).agg(F.map_from_entries(F.collect_set(F.struct("column_name", "after"))).alias("_new"))
+    joined = df.join(new, q(key) == F.col("_row"), "left")
+    return joined.selectExpr(*[f"coalesce(try_element_at(_new, {sql_text(c)}), {sql_name(c)}) AS {sql_name(c)}" if c in columns else sql_name(c) for c in df.columns])
+
+
+def apply_mapping(df: DataFrame, mapping: DataFrame, default: Mapping[str, str] | None = None, key: str | None = None) -> DataFrame:
     """Replace values per column as a written (column_name, value, replacement) table says.
 
-    Each column in the table is joined with its part of it, whatever the number of levels. Other non-NULL values
-    become the column's ``default``, or stay where it has none.
+    Other non-NULL values become the column's ``default``, or stay where it has none. ``key`` identifies a row (copies of
+    one may repeat it); unless given, it is the standard id or else the quote number.
     """
+    key = key or next(c for c in (STD_ID, QUOTE_ID) if c in df.columns)
     names = [r["column_name"] for r in mapping.select("column_name").distinct().collect() if r["column_name"] in df.columns]
-    out, exprs = df, {}
-    for i, c in enumerate(names):
-        part = mapping.where(F.col("column_name") == c).select(F.col("value").alias(f"_from{i}"), F.col("replacement").alias(f"_to{i}"))
-        out = out.join(part, q(c) == F.col(f"_from{i}"), "left")
-        known = default is not None and default.get(c) is not None
-        exprs[c] = f"coalesce(_to{i}, {f'if({sql_name(c)} IS NULL, NULL, {sql_text(default[c])})' if known else sql_name(c)})"
-    return out.selectExpr(*[f"{exprs[c]} AS {sql_name(c)}" if c in exprs else sql_name(c) for c in df.columns])
+    return put_cells(df, key, text_changes(df, key, names, mapping, modes=default, unknown_to_mode=default is not None), names)
 
 
 # --------------------------------------------------------------------------- alignment
@@ -239,13 +272,13 @@ def alignment_mapping(train_levels: DataFrame, train_modes: DataFrame, score_lev
     )
 
 
-def folded_levels(train_levels: DataFrame, rules: DataFrame, alignment: DataFrame | None = None) -> DataFrame:
-    """(column_name, value, replacement) for every known level: aligned to training first, then folded if rare."""
+def folded_levels(train_levels: DataFrame, rare: DataFrame, alignment: DataFrame | None = None) -> DataFrame:
+    """(column_name, value, replacement) for every known level: aligned to training first, then folded if among the ``rare`` ones."""
     known = train_levels.where(F.col("value").isNotNull()).select("column_name", "value", F.col("value").alias("replacement"))
     if alignment is not None:
         known = known.unionByName(alignment)
-    rare = rules_as_mapping(rules).select("column_name", F.col("value").alias("replacement"), F.col("replacement").alias("folded"))
-    return known.join(rare, ["column_name", "replacement"], "left").select(
+    folded = rare.select("column_name", F.col("value").alias("replacement"), F.col("replacement").alias("folded"))
+    return known.join(folded, ["column_name", "replacement"], "left").select(
         "column_name", "value", F.coalesce("folded", "replacement").alias("replacement")
     )
 
@@ -270,12 +303,17 @@ class CleaningModel:
     def fills(self) -> dict[str, object]:
         return {**self.text_fills, **self.number_fills}
 
+    @cached_property
+    def modes_by_column(self) -> dict[str, str]:
+        return {r["column_name"]: r["mode"] for r in self.train_modes.collect()}
+
+    def modes(self) -> dict[str, str]:
+        """The training mode of every categorical column."""
+        return self.modes_by_column
+
     def impute(self, df: DataFrame) -> DataFrame:
         return fill_missing(df, self.fills)
 
-    def fold(self, df: DataFrame) -> DataFrame:
-        return apply_mapping(df, rules_as_mapping(self.rules))
-
     def cap(self, df: DataFrame) -> DataFrame:
         return cap_outliers(df, self.fences)
 
@@ -285,21 +323,49 @@ class CleaningModel:
         The mapping is learned here once and saved with the model, so how a row is cleaned later does not depend on
         the rows that arrive with it.
         """
-        levels = long_strings(self.impute(scoring), [c for c in self.roles.categorical if c in scoring.columns]).distinct()
+        levels = long_strings(self.impute(scoring), self.text_columns(scoring)).distinct()
         alignment = alignment_mapping(self.train_levels, self.train_modes, levels)
         return replace(self, level_map=stage(folded_levels(self.train_levels, self.rules, alignment), "level_map"))
 
-    def modes(self) -> dict[str, str]:
-        """The training mode of every categorical column."""
-        return {r["column_name"]: r["mode"] for r in self.train_modes.collect()}
+    def text_columns(self, df: DataFrame) -> list[str]:
+        return [c for c in self.roles.categorical if c in df.columns]
+
+    def changed_text(self, df: DataFrame, unknown_to_mode: bool = True) -> DataFrame:
+        """(id, column_name, before, after): text cells that filling, aligning and folding change."""
+        return text_changes(df, self.roles.id, self.text_columns(df), self.level_map, self.text_fills, self.modes(), unknown_to_mode)
+
+    def changed_numbers(self, df: DataFrame) -> DataFrame:
+        """(id, column_name, before, after): numbers that filling and capping change."""
+        types = {f.name: f.dataType for f in df.schema.fields}
+        after = {}
+        for c in self.roles.numeric:
+            if c in types and self.number_fills.get(c) is not None:
+                lo, hi = self.fences.get(c, (None, None))
+                fill = sql_double(float(self.number_fills[c]))
+                value = f"coalesce(nanvl(CAST({sql_name(c)} AS DOUBLE), {fill}), {fill})"
+                after[c] = value if lo is None or hi is None else f"greatest(least({value}, {sql_double(hi)}), {sql_double(lo)})"
+        return number_changes(df, self.roles.id, after)
+
+    def with_text(self, df: DataFrame, changed_text: DataFrame) -> DataFrame:
+        """The cleaned table, given its changed text cells."""
+        return self._finish(put_cells(self.cap(self.impute(df)), self.roles.id, changed_text, self.text_columns(df)))
 
     def transform_training(self, df: DataFrame) -> DataFrame:
         """Fill, fold, cap: the table the statistics were learned from."""
-        return self._finish(self.cap(self.fold(self.impute(df))))
+        return self.with_text(df, self.changed_text(df, unknown_to_mode=False))
 
     def transform_scoring(self, df: DataFrame) -> DataFrame:
         """Fill, align and fold levels, cap. A level that neither training nor the alignment knows becomes the training mode."""
-        return self._finish(self.cap(apply_mapping(self.impute(df), self.level_map, self.modes())))
+        return self.with_text(df, self.changed_text(df))
+
+    def transform_numbers(self, df: DataFrame) -> DataFrame:
+        """Numbers filled and capped, text only filled: all that an encoder needs which knows the level map."""
+        return self._finish(self.cap(self.impute(df)))
+
+    def cleaned_levels(self) -> DataFrame:
+        """(column_name, value, count) of the cleaned training table, from the counts before folding."""
+        known = self.train_levels.where(F.col("value").isNotNull()).join(self.level_map, ["column_name", "value"])
+        return known.groupBy("column_name", F.col("replacement").alias("value")).agg(F.sum("count").alias("count"))
 
     def _finish(self, df: DataFrame) -> DataFrame:
         out = df.drop(*[c for c in self.dropped if c in df.columns])
@@ -400,7 +466,7 @@ def fit_cleaning(
     text, number, levels = fit_fills_and_levels(df, roles)
     levels = levels.checkpoint()
     modes = column_modes(levels, roles.categorical).select("column_name", "mode")
-    rules = stage(rules_from_levels(levels), "rules")
+    rules = stage(rare_levels(levels), "rules")
     return CleaningModel(
         roles=roles, text_fills=text, number_fills=number, fences=fences, rules=rules,
         train_levels=levels, train_modes=modes, level_map=stage(folded_levels(levels, rules), "level_map"), dropped=tuple(drop),
@@ -432,6 +498,20 @@ def number_cells(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return long.select(key, "column_name", F.col("value").alias("before"), F.col("value").alias("after"))
 
 
+def number_changes(df: DataFrame, key: str, after: Mapping[str, str]) -> DataFrame:
+    """(key, column_name, before, after) for numbers that the SQL expressions in ``after`` change, one row for each cell of a key.
+
+    Unchanged cells never become rows.
+    """
+    items = []
+    for c, new in after.items():
+        old = f"CAST({sql_name(c)} AS DOUBLE)"
+        items.append(f"CASE WHEN NOT ({old} <=> {new}) THEN named_struct('column_name', {sql_text(c)}, 'before', {old}, 'after', {new}) END")
+    if not items:
+        return df.sparkSession.createDataFrame([], f"{sql_name(key)} {df.schema[key].dataType.simpleString()}, column_name string, before double, after double")
+    return df.selectExpr(sql_name(key), f"inline(array_compact(array({', '.join(items)})))").dropDuplicates([key, "column_name"])
+
+
 def fill_cells(cells: DataFrame, fills: Mapping[str, object], cast: str) -> DataFrame:
     a = F.col("after")
     missing = a.isNull() | F.isnan(a) if cast == "double" else a.isNull()

@@ -97,8 +97,13 @@ def align_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_levels = level_table(train, cols)
     modes = column_modes(train_levels, cols)
     mapping = stage(C.alignment_mapping(train_levels, modes, long_strings(score, cols).distinct()), "mapping")
-    write_table(C.apply_mapping(score, mapping), new_folder(spark, "align_categories"))
-    cells = C.map_cells(C.text_cells(score, QUOTE_ID, cols), mapping)
+    return _rewritten(score, cols, mapping, "align_categories")
+
+
+def _rewritten(df: DataFrame, columns: list[str], mapping: DataFrame, job: str) -> DataFrame:
+    """Writes the table with its levels rewritten, and returns the cells that changed."""
+    cells = stage(C.text_changes(df, QUOTE_ID, columns, mapping), job, "cells")
+    write_table(C.put_cells(df, QUOTE_ID, cells, columns), new_folder(df.sparkSession, job))
     return C.changed(cells, QUOTE_ID).select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
 
 
@@ -117,21 +122,16 @@ def fold_rare_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold rare levels of the mode-filled training table into its modes; returns the folded cells."""
     filled, roles = _filled_training(spark, tables_dir)
     filled = stage(filled, "fold_rare_categories", "input")
-    mapping = stage(C.rules_as_mapping(C.rare_rules(filled, roles.categorical)), "mapping")
-    write_table(C.apply_mapping(filled, mapping), new_folder(spark, "fold_rare_categories"))
-    cells = C.map_cells(C.text_cells(filled, QUOTE_ID, roles.categorical), mapping)
-    return C.changed(cells, QUOTE_ID).select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
+    mapping = stage(C.rare_levels(level_table(filled, roles.categorical)), "mapping")
+    return _rewritten(filled, list(roles.categorical), mapping, "fold_rare_categories")
 
 
 def apply_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the training rules to the scoring table as it stands; returns the rewritten cells."""
     filled, roles = _filled_training(spark, tables_dir)
-    mapping = stage(C.rules_as_mapping(C.rare_rules(filled, roles.categorical)), "mapping")
+    mapping = stage(C.rare_levels(level_table(filled, roles.categorical)), "mapping")
     score, _ = _raw(spark, tables_dir, "quote_score")
-    write_table(C.apply_mapping(score, mapping), new_folder(spark, "apply_category_rules"))
-    cols = [c for c in roles.categorical if c in score.columns]
-    cells = C.map_cells(C.text_cells(score, QUOTE_ID, cols), mapping)
-    return C.changed(cells, QUOTE_ID).select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
+    return _rewritten(score, [c for c in roles.categorical if c in score.columns], mapping, "apply_category_rules")
 
 
 def iqr_fences(spark: SparkSession, tables_dir: str, seed: int = 42, fraction: float = 0.1) -> DataFrame:
@@ -144,14 +144,15 @@ def cap_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     df, roles = _raw(spark, tables_dir)
     fences = C.fences_dict(C.fit_fences(df, roles.numeric, QUOTE_ID))
     write_table(C.cap_outliers(df, fences), new_folder(spark, "cap_outliers"))
-    cells = C.cap_cells(C.number_cells(df, QUOTE_ID, roles.numeric), fences)
-    return C.changed(cells, QUOTE_ID).select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = C.number_changes(df, QUOTE_ID, {c: C.cap_sql(c, types[c], *fence) for c, fence in fences.items() if fence[0] is not None})
+    return cells.select(QUOTE_ID, "column_name", F.col("before").alias("value_before"), F.col("after").alias("value"))
 
 
 def conversion_rate_after_folding(spark: SparkSession, tables_dir: str, column: str = "sales_07") -> DataFrame:
     """Conversion rate per level of one column once its rare levels are folded into the mode."""
     filled, roles = _filled_training(spark, tables_dir)
-    folded = C.apply_mapping(filled, stage(C.rules_as_mapping(C.rare_rules(filled, [column])), "mapping"))
+    folded = C.apply_mapping(filled, stage(C.rare_levels(level_table(filled, [column])), "mapping"))
     return (
         folded.where(q(roles.label).isNotNull())
         .groupBy(q(column).alias("value"))
@@ -170,30 +171,22 @@ def fit_training_cleaning(loaded: DataFrame, seed: int = 42) -> C.CleaningModel:
 
 def training_changes(model: C.CleaningModel, loaded: DataFrame) -> DataFrame:
     """Cells of the loaded training table that cleaning changes: (id, column_name, value_text, value_number)."""
-    r = model.roles
-    filled = C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string")
-    text = C.map_cells(filled, C.rules_as_mapping(model.rules))
-    num = C.cap_cells(C.fill_cells(C.number_cells(loaded, STD_ID, r.numeric), model.number_fills, "double"), model.fences)
-    return _changes(text, num)
-
-
-def scoring_changes(model: C.CleaningModel, loaded: DataFrame) -> DataFrame:
-    """Cells of a loaded scoring table that cleaning changes, in the same form."""
-    r = model.roles
-    cats = [c for c in r.categorical if c in loaded.columns]
-    nums = [c for c in r.numeric if c in loaded.columns]
-    filled_text = C.fill_cells(C.text_cells(loaded, STD_ID, cats), model.text_fills, "string")
-    text = C.map_cells(filled_text, model.level_map, model.modes())
-    num = C.cap_cells(C.fill_cells(C.number_cells(loaded, STD_ID, nums), model.number_fills, "double"), model.fences)
-    return _changes(text, num)
+    return _changes(model.changed_text(loaded, unknown_to_mode=False), model.changed_numbers(loaded))
 
 
 def _changes(text: DataFrame, num: DataFrame) -> DataFrame:
-    t = C.changed(text, STD_ID).select(STD_ID, "column_name", F.col("after").alias("value_text"), F.lit(None).cast("double").alias("value_number"))
-    n = C.changed(num, STD_ID).select(STD_ID, "column_name", F.lit(None).cast("string").alias("value_text"), F.col("after").alias("value_number"))
+    t = text.select(STD_ID, "column_name", F.col("after").alias("value_text"), F.lit(None).cast("double").alias("value_number"))
+    n = num.select(STD_ID, "column_name", F.lit(None).cast("string").alias("value_text"), F.col("after").alias("value_number"))
     return t.unionByName(n)
 
 
+def _cleaned(model: C.CleaningModel, loaded: DataFrame, job: str, scoring: bool) -> DataFrame:
+    """Writes the cleaned table, and returns the cells that changed. The text cells are looked up once for both."""
+    text = stage(model.changed_text(loaded, unknown_to_mode=scoring), job, "cells")
+    write_table(model.with_text(loaded, text), new_folder(loaded.sparkSession, job))
+    return _changes(text, model.changed_numbers(loaded))
+
+
 def fitted_cleaning(spark: SparkSession, tables_dir: str) -> tuple[C.CleaningModel, DataFrame, str]:
     """Load and fit the training cleaning, save the fitted statistics; returns (model, loaded table, saved path)."""
     loaded = loaded_training(spark, tables_dir)
@@ -205,16 +198,13 @@ def fitted_cleaning(spark: SparkSession, tables_dir: str) -> tuple[C.CleaningMod
 
 def clean_training_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, loaded, _ = fitted_cleaning(spark, tables_dir)
-    write_table(model.transform_training(loaded), new_folder(spark, "clean_training_quotes"))
-    return training_changes(model, loaded)
+    return _cleaned(model, loaded, "clean_training_quotes", scoring=False)
 
 
 def clean_scoring_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = fitted_cleaning(spark, tables_dir)
     scoring = loaded_scoring(spark, tables_dir)
-    model = model.aligned_to(scoring)
-    write_table(model.transform_scoring(scoring), new_folder(spark, "clean_scoring_quotes"))
-    return scoring_changes(model, scoring)
+    return _cleaned(model.aligned_to(scoring), scoring, "clean_scoring_quotes", scoring=True)
 
 
 def per_table_cleaning(model: C.CleaningModel, scoring: DataFrame) -> C.CleaningModel:
@@ -229,9 +219,7 @@ def per_table_cleaning(model: C.CleaningModel, scoring: DataFrame) -> C.Cleaning
 def clean_scoring_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = fitted_cleaning(spark, tables_dir)
     scoring = loaded_scoring(spark, tables_dir)
-    own = per_table_cleaning(model, scoring)
-    write_table(own.transform_scoring(scoring), new_folder(spark, "clean_scoring_per_table"))
-    return scoring_changes(own, scoring)
+    return _cleaned(per_table_cleaning(model, scoring), scoring, "clean_scoring_per_table", scoring=True)
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +227,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, loaded, _ = fitted_cleaning(spark, tables_dir)
     r = model.roles
     text = C.fill_cells(C.text_cells(loaded, STD_ID, r.categorical), model.text_fills, "string").withColumn("filled_value", F.col("after"))
-    text = C.map_cells(text, C.rules_as_mapping(model.rules))
+    text = C.map_cells(text, model.rules)
     t = text.groupBy("column_name").agg(
         F.count_if(F.col("before").isNull() & F.col("filled_value").isNotNull()).alias("filled"),
         F.count_if(F.col("filled_value") != F.col("after")).alias("folded"),

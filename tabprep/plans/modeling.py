@@ -46,15 +46,17 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED)
     loaded = loaded_training(spark, tables_dir)
     train, validation = split(loaded, seed)
     cleaning = fit_training_cleaning(train)
-    clean_train = cleaning.transform_training(train)
+    enc = E.encoder_after(cleaning)
     # validation rows are new data to the fitted cleaning: unseen levels become the mode
-    clean_val = cleaning.transform_scoring(validation)
-    enc = E.fit_encoder(clean_train, cleaning.roles.numeric, cleaning.roles.categorical)
-    etr = stage(enc.transform(clean_train).select(*KEEP, "features"), "encoded", "train")
-    eva = stage(enc.transform(clean_val).select(*KEEP, "features"), "encoded", "validation")
+    etr, eva = (stage(encoded(cleaning, enc, part), "encoded", name) for part, name in ((train, "train"), (validation, "validation")))
     return Prepared(cleaning, enc, etr, eva)
 
 
+def encoded(cleaning: CleaningModel, encoder: E.Encoder, loaded: DataFrame) -> DataFrame:
+    """Id, label and feature vector of a loaded table, cleaned and encoded in one pass."""
+    return encoder.transform_filled(cleaning.transform_numbers(loaded)).select(*KEEP, "features")
+
+
 def _clean_all(spark: SparkSession, tables_dir: str) -> tuple[CleaningModel, DataFrame]:
     model, loaded, _ = fitted_cleaning(spark, tables_dir)
     return model, stage(model.transform_training(loaded), "cleaned", "quote_train")
@@ -203,18 +205,15 @@ def fit_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame
     encoded = stage(enc.transform(cleaned).select(*KEEP, "features"), "encoded", "all")
     est = ML.estimator("logistic").setMaxIter(1000).setTol(1e-12)
     lr = est.fit(encoded)
-    coef = lr.coefficients.toArray().tolist()
-    rows = [(pos, col, val, float(coef[pos])) for pos, col, val in enc.layout()]
-    rows.append((-1, "(intercept)", None, float(lr.intercept)))
-    return spark.createDataFrame(rows, "position int, column_name string, value string, coefficient double")
+    coefficients = spark.createDataFrame(list(enumerate(lr.coefficients.toArray().tolist())), "position int, coefficient double")
+    intercept = spark.createDataFrame([(-1, "(intercept)", None, float(lr.intercept))], "position int, column_name string, value string, coefficient double")
+    return enc.layout_frame(spark).join(coefficients, "position").unionByName(intercept)
 
 
 def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression on all cleaned training quotes, applied to the cleaned scoring quotes."""
-    model, cleaned = _clean_all(spark, tables_dir)
-    enc = E.fit_encoder(cleaned, model.roles.numeric, model.roles.categorical)
-    train = stage(enc.transform(cleaned).select(*KEEP, "features"), "encoded", "all")
-    lr = ML.fit("logistic", train)
-    loaded = loaded_scoring(spark, tables_dir)
-    scoring = enc.transform(model.aligned_to(loaded).transform_scoring(loaded))
-    return ML.score(lr, scoring, [STD_ID])
+    train, scoring = loaded_training(spark, tables_dir), loaded_scoring(spark, tables_dir)
+    cleaning = fit_training_cleaning(train).aligned_to(scoring)
+    enc = E.encoder_after(cleaning)
+    model = ML.fit("logistic", stage(encoded(cleaning, enc, train), "encoded", "all"))
+    return ML.score(model, enc.transform_filled(cleaning.transform_numbers(scoring)), [STD_ID])

@@ -23,7 +23,7 @@ from tabprep.operators import metrics as M
 from tabprep.operators import models as ML
 from tabprep.operators.clean import CleaningModel
 from tabprep.plans.cleaning import fit_training_cleaning, load_quotes
-from tabprep.plans.modeling import SPLIT_SEED, split
+from tabprep.plans.modeling import SPLIT_SEED, encoded, split
 from tabprep.sources.io import (
     list_folders,
     new_folder,
@@ -52,8 +52,7 @@ class Bundle:
 
     def score(self, loaded_scoring: DataFrame) -> DataFrame:
         """(id, prediction, p1) for a loaded scoring table; each row is scored on its own."""
-        clean = self.cleaning.transform_scoring(loaded_scoring)
-        return ML.score(self.model, self.encoder.transform(clean), [STD_ID])
+        return ML.score(self.model, self.encoder.transform_filled(self.cleaning.transform_numbers(loaded_scoring)), [STD_ID])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
@@ -107,10 +106,8 @@ def run_classification(
     train, validation = split(loaded, split_seed)
 
     cleaning = fit_training_cleaning(train, seed=sample_seed).aligned_to(scoring)
-    clean_train = cleaning.transform_training(train)
-    enc = E.fit_encoder(clean_train, cleaning.roles.numeric, cleaning.roles.categorical)
-    encoded = stage(enc.transform(clean_train).select(STD_ID, STD_LABEL, "features"), "encoded", "classify_train")
-    model = PipelineModel(stages=[ML.fit(family, encoded, model_seed)])
+    enc = E.encoder_after(cleaning)
+    model = PipelineModel(stages=[ML.fit(family, stage(encoded(cleaning, enc, train), "encoded", "classify_train"), model_seed)])
 
     home = bundle_home(spark, train_path, family, split_seed, sample_seed, model_seed)
     path = f"{home}/{time.strftime('%Y%m%dT%H%M%S')}-{os.urandom(4).hex()}"
