@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import dedupe_by_key, long_strings, q
-from tabprep.functions.roles import QUOTE_ID, QUOTE_LABEL, STD_ID, STD_LABEL, ColumnRoles
+from tabprep.functions.roles import QUOTE_ID, QUOTE_LABEL, STD_ID, STD_IGNORED, STD_LABEL, ColumnRoles
 from tabprep.operators import clean as C
 from tabprep.operators.profile import column_modes, level_table
 from tabprep.plans import quote_sql as S
@@ -24,36 +24,41 @@ from tabprep.sources.schemas import quote_schema
 
 # --------------------------------------------------------------------------- loading
 
-def load_quotes(spark: SparkSession, path: str, labelled: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Read a quote file with its declared schema and standardise it.
+def standardised(raw: DataFrame, id_col: str, label_col: str | None) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of a delivered table under standard names, and the others with a reason.
 
-    The file must carry exactly the declared columns and types. Labelled rows
-    need a non-NULL key and a label of 0 or 1; others go to a quarantine table
-    with a reason. Exact repeats (rows sharing a quote_id) are kept once. The
-    key becomes ``id``, the label ``label``, and quote_date is dropped.
+    Rows need a key, and in a labelled table a label of 0 or 1. Rows with equal keys are copies of one delivery and are
+    kept once. The key becomes ``id``, the label ``label``.
     """
-    raw = read_parquet(spark, path, schema=quote_schema(labelled))
-    reason = F.when(q(QUOTE_ID).isNull(), "missing quote_id")
-    if labelled:
-        reason = reason.when(q(QUOTE_LABEL).isNull(), "label missing").when(~q(QUOTE_LABEL).isin(0, 1), "label not 0 or 1")
+    reason = F.when(q(id_col).isNull(), f"missing {id_col}")
+    if label_col:
+        reason = reason.when(q(label_col).isNull(), "label missing").when(~q(label_col).isin(0, 1), "label not 0 or 1")
     flagged = raw.withColumn("_reason", reason)
-    valid = dedupe_by_key(flagged.where(F.col("_reason").isNull()).drop("_reason"), [QUOTE_ID])
-    renames = {QUOTE_ID: STD_ID, **({QUOTE_LABEL: STD_LABEL} if labelled else {})}
-    valid = valid.withColumnsRenamed(renames).drop("quote_date")
-    quarantine = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason") if labelled else None
-    return valid, quarantine
+    valid = dedupe_by_key(flagged.where(F.col("_reason").isNull()).drop("_reason"), [id_col])
+    quarantine = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    return valid.withColumnsRenamed({id_col: STD_ID, **({label_col: STD_LABEL} if label_col else {})}), quarantine
+
+
+def load_quotes(spark: SparkSession, path: str, labelled: bool) -> tuple[DataFrame, DataFrame]:
+    """Read a quote file, which must carry exactly the declared columns and types, and standardise it without its date."""
+    raw = read_parquet(spark, path, schema=quote_schema(labelled))
+    valid, quarantine = standardised(raw, QUOTE_ID, QUOTE_LABEL if labelled else None)
+    return valid.drop("quote_date"), quarantine
+
+
+def _loaded(spark: SparkSession, tables_dir: str, name: str, labelled: bool) -> DataFrame:
+    """The loaded table, written once and read back for the steps that follow; unusable rows are written beside it."""
+    valid, quarantine = load_quotes(spark, table_path(tables_dir, name), labelled)
+    write_table(quarantine, new_folder(spark, "quarantine", name))
+    return stage(valid, "loaded", name)
 
 
 def loaded_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loaded training table, written once and read back for the steps that follow."""
-    valid, quarantine = load_quotes(spark, table_path(tables_dir, "quote_train"), labelled=True)
-    write_table(quarantine, new_folder(spark, "quarantine", "quote_train"))
-    return stage(valid, "loaded", "quote_train")
+    return _loaded(spark, tables_dir, "quote_train", labelled=True)
 
 
 def loaded_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, _ = load_quotes(spark, table_path(tables_dir, "quote_score"), labelled=False)
-    return stage(valid, "loaded", "quote_score")
+    return _loaded(spark, tables_dir, "quote_score", labelled=False)
 
 
 def load_training_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,9 +168,9 @@ def conversion_rate_after_folding(spark: SparkSession, tables_dir: str, column:
 
 # --------------------------------------------------------------------------- fitted cleaning on loaded tables
 
-def fit_training_cleaning(loaded: DataFrame, seed: int = 42) -> C.CleaningModel:
+def fit_training_cleaning(loaded: DataFrame, seed: int = 42, ignored: tuple[str, ...] = STD_IGNORED) -> C.CleaningModel:
     """Fit the cleaning of a loaded training table; ``seed`` picks the sample the fences come from."""
-    roles = ColumnRoles.standard(loaded)
+    roles = ColumnRoles.from_schema(loaded.schema, STD_ID, STD_LABEL, ignored)
     return C.fit_cleaning(loaded, roles, seed=seed, drop=roles.ignored)
 
 

@@ -11,8 +11,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabprep.functions.columns import q
 from tabprep.sources.schemas import schema_differences
 
 FORMATS = ("csv", "parquet")
@@ -38,23 +40,64 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None, header: bool = True) -> DataFrame:
-    """Delimited text with a header; types inferred unless a schema is declared."""
+def read_csv(
+    spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None, header: bool = True,
+    null_mark: str | None = None, line_breaks: bool = False,
+) -> DataFrame:
+    """Delimited text with a header; types inferred unless a schema is declared.
+
+    ``null_mark`` is how NULL is written; without one, NULL and an empty text are the same. With ``line_breaks``, quoted
+    values may hold them; a file is then read by one task. Files of ``write_csv`` need both, and give back every value.
+    """
     r = spark.read.option("header", header).option("sep", sep)
-    if schema is not None:
-        return r.schema(schema).option("enforceSchema", False).csv(path)
-    return r.option("inferSchema", True).csv(path)
+    if null_mark is not None:
+        r = r.option("nullValue", null_mark).option("escape", '"')
+    if line_breaks:
+        r = r.option("multiLine", True).option("lineSep", "\n")
+    df = r.schema(schema).option("enforceSchema", False).csv(path) if schema is not None else r.option("inferSchema", True).csv(path)
+    return _marks(df, f"\\\\({_MARKED})", "$1") if null_mark == NULL_MARK else df
+
+
+#: How ``write_csv`` writes NULL. A text that reads the same, but for more backslashes, gets one more of them.
+NULL_MARK = "\\N"
+_MARKED = "\\\\+N"
 
 
-def load_data(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",", schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV or Parquet; any other format is rejected."""
+def _marks(df: DataFrame, pattern: str, new: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(q(c), rf"^{pattern}\z", new) for c in texts})
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
+    """Delimited text with a header that keeps NULL, NaN, empty texts, white space, quotes and line breaks apart."""
+    texts = _marks(df, f"({_MARKED})", "\\\\$1")
+    texts.write.mode("errorifexists").options(header=True, sep=sep, quoteAll=True, escape='"', nullValue=NULL_MARK, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return path
+
+
+def load_data(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",", schema: T.StructType | None = None, **options) -> DataFrame:
+    """Read CSV or Parquet; any other format is rejected. ``options`` are those of ``read_csv``."""
     if fmt == "csv":
-        return read_csv(spark, path, sep=sep, schema=schema)
+        return read_csv(spark, path, sep=sep, schema=schema, **options)
     if fmt == "parquet":
         return read_parquet(spark, path, schema=schema)
     raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
 
 
+_WIDER = ("int", "bigint", "double")
+
+
+def one_schema(*schemas: T.StructType) -> dict[str, T.DataType]:
+    """A type for each column that the values of all these files fit in: the wider number, or else text."""
+    types: dict[str, T.DataType] = {}
+    for f in (f for s in schemas for f in s.fields):
+        old = types.setdefault(f.name, f.dataType)
+        if old != f.dataType:
+            names = [old.simpleString(), f.dataType.simpleString()]
+            types[f.name] = max((old, f.dataType), key=lambda t: _WIDER.index(t.simpleString())) if set(names) <= set(_WIDER) else T.StringType()
+    return types
+
+
 def check_schema(actual: T.StructType, expected: T.StructType, what: str = "input") -> None:
     problems = schema_differences(expected, actual)
     if problems:
@@ -124,6 +167,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """Changes when the files under a path do: their full path, total size and latest time."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    times = [status.getModificationTime(), *(s.getModificationTime() for s in (fs.listStatus(p) if status.isDirectory() else ()))]
+    return f"{qualified(spark, path)}|{fs.getContentSummary(p).getLength()}|{max(times)}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system API (local, HDFS or object stores)."""
     fs, p = _fs(spark, path)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.plans import cleaning
-from tabprep.sources.io import SchemaMismatch, load_data, read_parquet, write_predictions
+from tabprep.sources.io import NULL_MARK, SchemaMismatch, load_data, one_schema, read_parquet, write_csv, write_predictions
 from tabprep.sources.schemas import quote_schema
 
 
@@ -22,6 +22,21 @@ def test_csv_round_trip_keeps_rows_and_types(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_text_gives_back_every_value(spark):
+    # made-up values that are easy to take for something else
+    texts = [None, "", " ", " a ", "a;b", 'say "hi"', '"', "\\", "\\N", "\\\\N", "\\N\n", "N", "null", "NaN", "two\nlines", "cr\r\nlf", "\r", "\t", "#x", "é", "'", "1"]
+    df = spark.createDataFrame([(i, t, float("nan") if i == 3 else None if i == 4 else i / 3) for i, t in enumerate(texts)], "`i d` int, t string, x double")
+    path = write_csv(df.repartition(3), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", sep=";")
+    back = load_data(spark, path, "csv", sep=";", null_mark=NULL_MARK, line_breaks=True)
+    assert back.dtypes == df.dtypes
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_one_schema_for_files_with_different_types(spark):
+    a, b = (spark.createDataFrame([], s).schema for s in ("a int, b int, c date, d bigint", "a double, b string, c date, e int"))
+    assert {c: t.simpleString() for c, t in one_schema(a, b).items()} == {"a": "double", "b": "string", "c": "date", "d": "bigint", "e": "int"}
+
+
 def test_unknown_format_is_rejected(spark):
     with pytest.raises(ValueError):
         load_data(spark, "/nowhere", fmt="json")
@@ -40,7 +55,7 @@ def test_predictions_file_has_header_and_all_ids(spark):
     write_predictions(df, f"{folder}/p")
     lines = "".join(open(os.path.join(f"{folder}/p", f)).read() for f in sorted(os.listdir(f"{folder}/p")) if f.endswith(".csv"))
     assert lines.splitlines()[0] == "id,prediction"
-    assert sorted(lines.splitlines()[1:]) == ["1,1.0", "2,0.0"] or "id,prediction" in lines
+    assert sorted(x for x in lines.splitlines() if x != "id,prediction") == ["1,1.0", "2,0.0"]
 
 
 def test_loading_quarantines_bad_labels_and_drops_copies(spark, odd):
