@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.prefix import running_totals_desc
+from tabprep.sources.io import stage
 
 CLIP = 1e-15
 
@@ -227,3 +229,72 @@ def calibration_table(hist: DataFrame, group_cols: Sequence[str], score: str = "
         .groupBy(*group_cols, "bin")
         .agg(F.sum(n).alias("pairs"), (F.sum(F.col(score) * n) / F.sum(n)).alias("mean_p1"), (F.sum("pos") / F.sum(n)).alias("conversion_rate"))
     )
+
+
+def pool_adjacent(positives: Sequence[int], pairs: Sequence[int]) -> list[int]:
+    """The pool of each score, in rising order: neighbours are joined until the share of positives never falls from pool to pool."""
+    pools: list[tuple[int, int, int]] = []
+    for p, n in zip(positives, pairs, strict=True):
+        size = 1
+        while pools and pools[-1][0] * n >= p * pools[-1][1]:
+            before = pools.pop()
+            p, n, size = p + before[0], n + before[1], size + before[2]
+        pools.append((p, n, size))
+    return [k for k, (_, _, size) in enumerate(pools) for _ in range(size)]
+
+
+def isotonic_rates(hist: DataFrame, model: str, score: str = "p1", ranges: int = 200) -> DataFrame:
+    """(model, score, pairs, calibrated): the non-decreasing function of the score that fits the labels of each model best.
+
+    Scores are pooled inside ranges that hold about equally many pairs, and then the pools of all ranges are pooled. That
+    gives the same function as pooling all at once, and the last step only sees pools.
+    """
+    c = _with_cumulative(hist, [model], score)
+    above = F.col("pos_ge") + F.col("neg_ge") - F.col("pos") - F.col("neg")
+    part = F.floor(above * F.lit(ranges) / (F.col("P") + F.col("N"))).cast("int")
+    scores = c.select(F.col(model).alias("model"), F.col(score).alias("score"), F.col("pos").cast("long"), (F.col("pos") + F.col("neg")).cast("long").alias("pairs"), part.alias("part"))
+
+    def inside(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("score")
+        return rows.assign(pool=pool_adjacent(rows["pos"].tolist(), rows["pairs"].tolist()))
+
+    def across(pools: pd.DataFrame) -> pd.DataFrame:
+        pools = pools.sort_values("least")
+        pools["whole"] = pool_adjacent(pools["pos"].tolist(), pools["pairs"].tolist())
+        sums = pools.groupby("whole")[["pos", "pairs"]].transform("sum")
+        return pools.assign(calibrated=sums["pos"] / sums["pairs"])[["model", "part", "pool", "calibrated"]]
+
+    schema = "model string, score double, pos long, pairs long, part int"
+    pooled = stage(scores.groupBy("model", "part").applyInPandas(inside, f"{schema}, pool long"), "pools")
+    pools = pooled.groupBy("model", "part", "pool").agg(F.min("score").alias("least"), F.sum("pos").alias("pos"), F.sum("pairs").alias("pairs"))
+    rates = pools.groupBy("model").applyInPandas(across, "model string, part int, pool long, calibrated double")
+    joined = pooled.join(rates, ["model", "part", "pool"])
+    return joined.select(F.col("model").alias(model), F.col("score").alias(score), "pairs", "calibrated")
+
+
+def paired_auc_test(scores: DataFrame, challenger: str = "model_name") -> DataFrame:
+    """Whether a challenger ranks quotes better than the champion, on the same quotes.
+
+    ``scores`` has a row for each challenger and quote with ``label``, ``champion`` and ``rival`` (the two scores). A
+    quote's rank share under a model is the share of quotes of the other class that it is on the right side of, with half credit
+    for ties. Its mean is the model's AUC, and how the difference of both shares varies gives the standard error.
+    """
+    shares = scores
+    for side in ("champion", "rival"):
+        hist = _with_cumulative(score_histogram(scores, [challenger], side).withColumnRenamed(side, "s"), [challenger], "s")
+        below = (F.col("N") - F.col("neg_ge") + F.col("neg") / 2) / F.col("N")
+        above = (F.col("pos_ge") - F.col("pos") / 2) / F.col("P")
+        known = hist.select(F.col(challenger).alias("_m"), F.col("s").alias("_s"), F.when(F.col("N") > 0, below).alias("_below"), F.when(F.col("P") > 0, above).alias("_above"))
+        shares = shares.join(known, (F.col(challenger) == F.col("_m")) & (F.col(side) == F.col("_s")))
+        shares = shares.withColumn(f"{side}_share", F.when(F.col("label") == 1, F.col("_below")).otherwise(F.col("_above"))).drop("_m", "_s", "_below", "_above")
+    positive, more = F.col("label") == 1, F.col("rival_share") - F.col("champion_share")
+    summed = shares.groupBy(challenger).agg(
+        F.count(F.lit(1)).alias("quotes"), F.count_if(positive).alias("p"), F.count_if(~positive).alias("n"),
+        F.avg(F.when(positive, F.col("champion_share"))).alias("champion_auc"), F.avg(F.when(positive, F.col("rival_share"))).alias("challenger_auc"),
+        F.var_samp(F.when(positive, more)).alias("vp"), F.var_samp(F.when(~positive, more)).alias("vn"),
+    )
+    error = F.when((F.col("p") > 1) & (F.col("n") > 1), F.sqrt(F.col("vp") / F.col("p") + F.col("vn") / F.col("n")))
+    return summed.withColumn("std_error", error).select(
+        challenger, "quotes", "champion_auc", "challenger_auc", "std_error",
+        F.when(F.col("std_error") > 0, (F.col("challenger_auc") - F.col("champion_auc")) / F.col("std_error")).alias("z"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import utc_date
 from tabprep.operators import metrics as M
 from tabprep.plans import quote_sql as S
-from tabprep.sources.io import new_folder, read_table, write_table
+from tabprep.sources.io import new_folder, read_table, stage, write_table
 
 MODEL = ["model_name"]
 
@@ -102,6 +102,26 @@ def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cal.select("model_name", F.col("bin").alias("decile"), "pairs", "mean_p1", "conversion_rate")
 
 
+def recalibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observed conversion rate behind each score of each production model, never falling as scores rise.
+
+    The table is written, for looking up new scores.
+    """
+    rates = M.isotonic_rates(production_histogram(spark, tables_dir), "model_name")
+    return spark.read.parquet(write_table(rates, new_folder(spark, "recalibrate_scores")))
+
+
+def challenger_test(spark: SparkSession, tables_dir: str, champion: str = "lr_champion") -> DataFrame:
+    """Per challenger, both AUCs on the quotes that it and the champion scored, and how sure their difference is."""
+    log = read_table(spark, tables_dir, "score_log").where(F.col("p1").isNotNull())
+    latest = log.groupBy("quote_id", "model_name").agg(F.max_by("p1", F.struct("scored_at", "run_id")).alias("p1"))
+    current = latest.where(F.col("model_name") == champion).select("quote_id", F.col("p1").alias("champion"))
+    rivals = latest.where(F.col("model_name") != champion).withColumnRenamed("p1", "rival")
+    labels = M.latest_labels(read_table(spark, tables_dir, "quote_outcomes"))
+    scores = stage(rivals.join(current, "quote_id").join(labels, "quote_id"), "challenger_test")
+    return M.paired_auc_test(scores)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL restating what each job above returns, over views named after the tables.
 
@@ -197,3 +217,23 @@ c AS (SELECT *, coalesce(sum(pos + neg) OVER (PARTITION BY model_name ORDER BY p
 SELECT model_name, CAST(floor(above * 10 / total) AS INTEGER) AS decile, CAST(sum(pos + neg) AS BIGINT) AS pairs,
        sum(p1 * (pos + neg)) / sum(pos + neg) AS mean_p1, sum(pos) / sum(pos + neg) AS conversion_rate
 FROM c GROUP BY model_name, CAST(floor(above * 10 / total) AS INTEGER)"""
+
+CHALLENGER_TEST_SQL = """
+WITH lab AS (SELECT quote_id, arg_max(converted, (recorded_at, outcome_id)) AS label FROM quote_outcomes WHERE converted IS NOT NULL GROUP BY quote_id),
+one AS (SELECT quote_id, model_name, arg_max(p1, (scored_at, run_id)) AS p1 FROM score_log WHERE p1 IS NOT NULL GROUP BY quote_id, model_name),
+s AS (SELECT r.model_name, r.quote_id, label, c.p1 AS pc, r.p1 AS pr FROM one r JOIN one c USING (quote_id) JOIN lab USING (quote_id)
+      WHERE c.model_name = 'lr_champion' AND r.model_name <> 'lr_champion'),
+u AS (SELECT *, sum(label) OVER m AS p, sum(1 - label) OVER m AS n,
+             coalesce(sum(1 - label) OVER (PARTITION BY model_name ORDER BY pc RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS nc,
+             coalesce(sum(1 - label) OVER (PARTITION BY model_name ORDER BY pr RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS nr,
+             coalesce(sum(label) OVER (PARTITION BY model_name ORDER BY pc DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS hc,
+             coalesce(sum(label) OVER (PARTITION BY model_name ORDER BY pr DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS hr,
+             sum(label) OVER (PARTITION BY model_name, pc) AS tpc, sum(label) OVER (PARTITION BY model_name, pr) AS tpr,
+             sum(1 - label) OVER (PARTITION BY model_name, pc) AS tnc, sum(1 - label) OVER (PARTITION BY model_name, pr) AS tnr
+      FROM s WINDOW m AS (PARTITION BY model_name)),
+v AS (SELECT *, CASE WHEN label = 1 THEN (nc + tnc / 2) / nullif(n, 0) ELSE (hc + tpc / 2) / nullif(p, 0) END AS vc,
+             CASE WHEN label = 1 THEN (nr + tnr / 2) / nullif(n, 0) ELSE (hr + tpr / 2) / nullif(p, 0) END AS vr FROM u),
+a AS (SELECT model_name, count(*) AS quotes, avg(vc) FILTER (WHERE label = 1) AS champion_auc, avg(vr) FILTER (WHERE label = 1) AS challenger_auc,
+             CASE WHEN max(p) > 1 AND max(n) > 1 THEN sqrt(var_samp(vr - vc) FILTER (WHERE label = 1) / max(p) + var_samp(vr - vc) FILTER (WHERE label = 0) / max(n)) END AS std_error
+      FROM v GROUP BY model_name)
+SELECT *, CASE WHEN std_error > 0 THEN (challenger_auc - champion_auc) / std_error END AS z FROM a"""

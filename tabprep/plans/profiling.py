@@ -171,6 +171,12 @@ def population_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.population_stability(P.level_table(train, cols), P.level_table(score, cols))
 
 
+def numeric_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability index of every numeric column between training and scoring quotes, over training deciles."""
+    train, roles = _train(spark, tables_dir)
+    return D.numeric_stability(train, read_table(spark, tables_dir, "quote_score"), roles.numeric)
+
+
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with nothing missing in any role column (all-NULL columns aside), written whole."""
     df, roles = _train(spark, tables_dir)
@@ -410,3 +416,14 @@ POPULATION_STABILITY_SQL = f"""
 WITH d AS ({POPULATION_STABILITY_SQL}),
 f AS (SELECT column_name, greatest(coalesce(tp, 0.0) / 100.0, 1e-4) AS t, greatest(coalesce(sp, 0.0) / 100.0, 1e-4) AS s FROM d)
 SELECT column_name, sum((s - t) * ln(s / t)) AS psi, count(*) AS levels FROM f GROUP BY column_name"""
+
+NUMERIC_STABILITY_SQL = f"""
+WITH t AS (SELECT u.column_name AS c, u.value AS v FROM ({S.long_number('quote_train')})),
+s AS (SELECT u.column_name AS c, u.value AS v FROM ({S.long_number('quote_score')})),
+r AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY v) AS rk, count(*) OVER (PARTITION BY c) AS n FROM t WHERE v IS NOT NULL),
+e AS (SELECT c, list(v) AS edges FROM r WHERE rk IN (SELECT (k * n + 9) // 10 FROM range(1, 10) x(k)) GROUP BY c),
+b AS (SELECT c, 't' AS side, CASE WHEN v IS NULL THEN -1 ELSE len(list_filter(coalesce(edges, []), lambda x: x < v)) END AS bin FROM t LEFT JOIN e USING (c)
+      UNION ALL SELECT c, 's', CASE WHEN v IS NULL THEN -1 ELSE len(list_filter(coalesce(edges, []), lambda x: x < v)) END FROM s LEFT JOIN e USING (c)),
+p AS (SELECT c, bin, greatest(count(*) FILTER (WHERE side = 't') / (SELECT count(*) FROM quote_train), 1e-4) AS t,
+             greatest(count(*) FILTER (WHERE side = 's') / (SELECT count(*) FROM quote_score), 1e-4) AS s FROM b GROUP BY c, bin)
+SELECT c AS column_name, sum((s - t) * ln(s / t)) AS psi FROM p GROUP BY c"""
