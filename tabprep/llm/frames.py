@@ -16,10 +16,11 @@ def table(spark, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Writes a table to a new folder under the shared checkpoint folder and reads it back.
 
-    This cuts the lineage: a lost executor recomputes from files that all of them can reach.
+    This cuts the lineage: a lost executor recomputes from files that all of them can reach. The new folder is added to
+    ``made``, for :func:`discard`.
     """
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -27,9 +28,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(spark, made: list[str]) -> None:
+    """Deletes folders that :func:`written` has made, once nothing that is still to run reads them."""
+    while made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
-from tabprep.llm.frames import numbers, row_key, table, type_of, whole_groups, written
+from tabprep.llm.frames import discard, numbers, row_key, table, type_of, whole_groups, written
 from tabprep.llm.rolling import RunHasher, blocks, byte_values, mix, word_spans
 
 #: Counters for the frequency of n-grams; several share one.
@@ -244,7 +244,8 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     steps = common_steps(texts, n)
     sized = f"id {type_of(docs, id_col)}, size long, node long, prefix array<long>, last long, " + ", ".join(f"{c} long" for c in BITS)
-    found = written(texts.mapInArrow(partial(_prefixes, n=n, percent=percent, steps=steps), sized), "prefixes")
+    made: list[str] = []
+    found = written(texts.mapInArrow(partial(_prefixes, n=n, percent=percent, steps=steps), sized), "prefixes", made)
     nodes = found.where("size > 0").groupBy("node", "size").agg(F.min("id").alias("id"))
     maps = found.where("prefix is not null").groupBy("node").agg(*(F.max(c).alias(c) for c in BITS))
     grams = found.where("prefix is not null").select(F.explode("prefix").alias("gram"), "node", "size", "last")
@@ -262,7 +263,10 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     least = named.groupBy("part").agg(F.min("id").alias("component_id"))
     labels = named.join(least, "part").select(F.col("node").alias("_node"), "component_id")
     out = found.join(labels, (F.col("node") == F.col("_node")) & (F.col("size") > 0), "left")
-    return out.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    groups = written(out.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")), "groups")
+    # the prefixes take almost half the room of the texts
+    discard(texts.sparkSession, made)
+    return groups
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
