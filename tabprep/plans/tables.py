@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import hashlib
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.operators.metrics import latest_labels
-from tabprep.sources.io import new_folder, read_table, write_table
+from tabprep.sources.io import list_folders, new_folder, path_exists, qualified, read_table, table_path, work_root, write_marker, write_table
 
 
 def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +37,11 @@ def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("quote_id", "converted")
 
 
+def clean_status(column: str) -> Column:
+    """A status without white space around it, in small letters."""
+    return F.lower(F.btrim(F.col(column), F.lit(" \t\n\r\x0b\x0c")))
+
+
 def current_outcomes(events: DataFrame) -> DataFrame:
     """Per quote, its current outcome from a set of events; order-free and idempotent.
 
@@ -45,7 +53,7 @@ def current_outcomes(events: DataFrame) -> DataFrame:
     rank = F.struct(decisive.alias("d"), F.col("recorded_at").alias("t"), F.col("outcome_id").alias("o"))
     best = F.max_by(F.struct("outcome_id", "converted", "status", "recorded_at"), rank)
     return events.groupBy("quote_id").agg(best.alias("b"), F.count_distinct("outcome_id").alias("events")).select(
-        "quote_id", "b.outcome_id", "b.converted", F.lower(F.trim(F.col("b.status"))).alias("status"), "b.recorded_at", "events"
+        "quote_id", "b.outcome_id", "b.converted", clean_status("b.status").alias("status"), "b.recorded_at", "events"
     )
 
 
@@ -62,12 +70,45 @@ def merge_outcomes(current: DataFrame, merged: DataFrame, events: DataFrame) ->
     return both.select("quote_id", "b.*", "events")
 
 
+class OutcomeVersions:
+    """The current-outcome table as numbered versions under one folder.
+
+    Each version has the whole table, the ids of the events that it took in, and a marker that is written last. A run that is
+    cut off leaves a version without a marker, which nobody reads.
+    """
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.spark, self.home = spark, home
+
+    def complete(self) -> list[int]:
+        numbers = [int(f.rpartition("/")[2]) for f in list_folders(self.spark, self.home)]
+        return sorted(n for n in numbers if path_exists(self.spark, f"{self.home}/{n}/complete"))
+
+    def current(self) -> DataFrame | None:
+        done = self.complete()
+        return self.spark.read.parquet(f"{self.home}/{done[-1]}/outcomes") if done else None
+
+    def merge(self, events: DataFrame) -> DataFrame:
+        """The current table after these events; only those that no version has seen are merged."""
+        done = self.complete()
+        empty = self.spark.createDataFrame([], current_outcomes(events).schema)
+        merged = self.spark.read.parquet(*(f"{self.home}/{n}/events" for n in done)) if done else empty
+        new = events.join(merged.select("outcome_id"), "outcome_id", "left_anti")
+        if done and new.isEmpty():
+            return self.current()
+        every = [int(f.rpartition("/")[2]) for f in list_folders(self.spark, self.home)]
+        path = f"{self.home}/{max(every, default=0) + 1}"
+        write_table(merge_outcomes(self.current() if done else empty, merged, events), f"{path}/outcomes")
+        write_table(new.select("outcome_id").distinct(), f"{path}/events")
+        write_marker(self.spark, f"{path}/complete")
+        return self.current()
+
+
 def upsert_quote_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first version of the current-outcome table: all events merged into an empty one, written."""
-    events = read_table(spark, tables_dir, "quote_outcomes")
-    empty = spark.createDataFrame([], current_outcomes(events).schema)
-    path = write_table(merge_outcomes(empty, empty, events), new_folder(spark, "current_outcomes"))
-    return spark.read.parquet(path)
+    """The current outcome of every quote, after merging the events that have arrived since the last call for these tables."""
+    source = qualified(spark, table_path(tables_dir, "quote_outcomes"))
+    home = os.path.join(work_root(spark), "tabprep", "outcomes", hashlib.sha1(source.encode()).hexdigest()[:16])
+    return OutcomeVersions(spark, home).merge(read_table(spark, tables_dir, "quote_outcomes"))
 
 
 def agency_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabprep.functions.columns import long_strings, q, utc_date
 from tabprep.functions.roles import QUOTE_ID, STD_ID, ColumnRoles
 from tabprep.operators import metrics as M
+from tabprep.plans.tables import clean_status
 from tabprep.plans.workflow import saved_bundle
 from tabprep.sources.io import new_folder, path_exists, read_table, stream_path, table_path
 from tabprep.sources.schemas import QUOTE_OUTCOMES, SCORE_LOG, quote_schema
@@ -80,7 +81,7 @@ def outcome_updates(events: DataFrame) -> DataFrame:
     rank = F.struct(decisive.alias("d"), F.col("recorded_at").alias("t"), F.col("outcome_id").alias("o"))
     best = F.max_by(F.struct("outcome_id", "converted", "status", "recorded_at"), rank)
     return events.groupBy("quote_id").agg(best.alias("b"), F.collect_set("outcome_id").alias("ids")).select(
-        "quote_id", "b.outcome_id", "b.converted", F.lower(F.trim(F.col("b.status"))).alias("status"), "b.recorded_at",
+        "quote_id", "b.outcome_id", "b.converted", clean_status("b.status").alias("status"), "b.recorded_at",
         F.size("ids").cast("long").alias("events"),
     )
 
@@ -110,7 +111,7 @@ DAILY_TABLE = T.StructType([T.StructField("day", T.DateType()), T.StructField("s
 def daily_outcomes_stream(spark: SparkSession, source: str, checkpoint: str, table: str, max_files: int | None = None) -> StreamingQuery:
     """Distinct events per UTC day and normalised status; no watermark, so late events always count."""
     events = read_stream(spark, source, QUOTE_OUTCOMES, max_files).dropDuplicates(["outcome_id"])
-    agg = events.groupBy(utc_date(F.col("recorded_at")).alias("day"), F.lower(F.trim("status")).alias("status")).agg(
+    agg = events.groupBy(utc_date(F.col("recorded_at")).alias("day"), clean_status("status").alias("status")).agg(
         F.count(F.lit(1)).alias("events")
     )
     return start_update_log(agg, UpdateLog(table, ["day", "status"]), checkpoint)
@@ -237,7 +238,7 @@ def model_metrics_stream(
         """Per quote: fold new scores and outcomes into its state and emit the change in histogram counts.
 
         State is the quote's current decisive label (with the recorded_at and
-        outcome_id that set it) and its class-1 score per model. A score waits
+        outcome_id that set it) and its class-1 score per run and model. A score waits
         without expiry until its quote has a label; a later outcome replaces the
         label, which moves the quote's scores from one class to the other.
         """
@@ -259,12 +260,13 @@ def model_metrics_stream(
                     label, rec, oid = int(r.converted), t, int(r.outcome_id)
             sc = pdf[(pdf["kind"] == "score") & pdf["p1"].notna()]
             for r in sc.itertuples(index=False):
-                scores[r.model_name] = float(r.p1)
+                scores[f"{int(r.run_id)} {r.model_name}"] = float(r.p1)
         rows = []
+        model = lambda name: name.partition(" ")[2]
         if old_label is not None:
-            rows += [(m, p, -int(old_label == 1), -int(old_label == 0)) for m, p in old_scores.items()]
+            rows += [(model(m), p, -int(old_label == 1), -int(old_label == 0)) for m, p in old_scores.items()]
         if label is not None:
-            rows += [(m, p, int(label == 1), int(label == 0)) for m, p in scores.items()]
+            rows += [(model(m), p, int(label == 1), int(label == 0)) for m, p in scores.items()]
         state.update((label, None if rec is None else pd.Timestamp(rec).to_pydatetime(), oid, json.dumps(scores)))
         yield pd.DataFrame(rows, columns=["model_name", "p1", "dpos", "dneg"])
 

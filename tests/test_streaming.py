@@ -54,6 +54,17 @@ def test_streamed_scorecard_equals_batch_scorecard(spark, sf001):
         assert a["pairs"] == b["pairs"] and abs(a["auc"] - b["auc"]) < 1e-12
 
 
+def test_two_runs_of_one_model_both_count(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = read_table(spark, sf001, "score_log")
+    # made-up second run of every model, with other scores
+    again = log.withColumn("run_id", log.run_id + 100_000).withColumn("p1", 1 - log.p1)
+    log.union(again).write.parquet(f"{folder}/score_log.parquet")
+    read_table(spark, sf001, "quote_outcomes").write.parquet(f"{folder}/quote_outcomes.parquet")
+    counts = lambda df: sorted((r["model_name"], r["pairs"], r["positives"], round(r["auc"], 9)) for r in df.collect())
+    assert counts(S.stream_model_metrics(spark, folder)) == counts(model_scorecard(spark, folder))
+
+
 def test_scorecard_is_the_same_when_feeds_arrive_in_many_batches(spark, sf01):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     scores, outcomes = f"{work}/scores", f"{work}/outcomes"
