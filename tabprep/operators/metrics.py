@@ -272,6 +272,21 @@ def isotonic_rates(hist: DataFrame, model: str, score: str = "p1", ranges: int =
     return joined.select(F.col("model").alias(model), F.col("score").alias(score), "pairs", "calibrated")
 
 
+def auc_with_error(hist: DataFrame, group_cols: Sequence[str], score: str = "p1") -> DataFrame:
+    """(group..., pairs, auc, std_error) from a score histogram, the error from how the rank shares of both classes vary."""
+    c = _with_cumulative(hist, group_cols, score)
+    below = (F.col("N") - F.col("neg_ge") + F.col("neg") / 2) / F.nullif(F.col("N"), F.lit(0))
+    above = (F.col("pos_ge") - F.col("pos") / 2) / F.nullif(F.col("P"), F.lit(0))
+    sums = c.groupBy(*group_cols).agg(
+        F.first("P").alias("p"), F.first("N").alias("n"), F.sum(F.col("pos") * below).alias("v"), F.sum(F.col("pos") * below * below).alias("v2"),
+        F.sum(F.col("neg") * above).alias("w"), F.sum(F.col("neg") * above * above).alias("w2"),
+    )
+    variance = lambda n, x, x2: F.greatest((F.col(x2) - F.col(x) * F.col(x) / F.col(n)) / (F.col(n) - 1), F.lit(0.0)) / F.col(n)
+    both = (F.col("p") > 0) & (F.col("n") > 0)
+    error = F.when((F.col("p") > 1) & (F.col("n") > 1), F.sqrt(variance("p", "v", "v2") + variance("n", "w", "w2")))
+    return sums.select(*group_cols, (F.col("p") + F.col("n")).alias("pairs"), F.when(both, F.col("v") / F.col("p")).alias("auc"), error.alias("std_error"))
+
+
 def paired_auc_test(scores: DataFrame, challenger: str = "model_name") -> DataFrame:
     """Whether a challenger ranks quotes better than the champion, on the same quotes.
 

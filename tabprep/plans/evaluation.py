@@ -6,7 +6,7 @@ job reads score_log and quote_outcomes once and shuffles the pairs once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import utc_date
@@ -122,6 +122,24 @@ def challenger_test(spark: SparkSession, tables_dir: str, champion: str = "lr_ch
     return M.paired_auc_test(scores)
 
 
+def compare_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model release, its AUC against that of the release it replaced, and how sure the difference is.
+
+    How many pairs of each model have no known release is written beside it.
+    """
+    runs = read_table(spark, tables_dir, "scoring_runs").select("run_id", "release")
+    pairs = stage(production_pairs(spark, tables_dir).join(runs, "run_id", "left"), "compare_releases", "pairs")
+    write_table(pairs.where("release is null").groupBy("model_name").agg(F.count(F.lit(1)).alias("pairs")), new_folder(spark, "compare_releases", "unknown"))
+    known, group = pairs.where("release is not null"), ["model_name", "release"]
+    first = known.groupBy(*group).agg(F.min("scored_at").alias("first_scored"))
+    card = first.join(M.auc_with_error(M.score_histogram(known, group), group), group)
+    # one row for each release of a model
+    before = lambda c: F.lag(c).over(Window.partitionBy("model_name").orderBy("first_scored", "release"))
+    spread = F.sqrt(F.col("std_error") ** 2 + F.col("_error") ** 2)
+    both = card.select("*", before("release").alias("previous"), before("auc").alias("_auc"), before("std_error").alias("_error"))
+    return both.select(*group, "first_scored", "pairs", "auc", "std_error", "previous", F.when(spread > 0, (F.col("auc") - F.col("_auc")) / spread).alias("z"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL restating what each job above returns, over views named after the tables.
 
@@ -237,3 +255,14 @@ a AS (SELECT model_name, count(*) AS quotes, avg(vc) FILTER (WHERE label = 1) AS
              CASE WHEN max(p) > 1 AND max(n) > 1 THEN sqrt(var_samp(vr - vc) FILTER (WHERE label = 1) / max(p) + var_samp(vr - vc) FILTER (WHERE label = 0) / max(n)) END AS std_error
       FROM v GROUP BY model_name)
 SELECT *, CASE WHEN std_error > 0 THEN (challenger_auc - champion_auc) / std_error END AS z FROM a"""
+
+COMPARE_RELEASES_SQL = f"""WITH {S.PAIRS_CTE},
+r AS (SELECT p.model_name, release, p1, label, scored_at FROM pairs p JOIN scoring_runs USING (run_id) WHERE release IS NOT NULL),
+v AS (SELECT a.model_name, a.release, a.label, a.scored_at, avg(CASE WHEN b.label IS NULL THEN NULL WHEN a.p1 = b.p1 THEN 0.5 WHEN (a.p1 > b.p1) = (a.label = 1) THEN 1 ELSE 0 END) AS share
+      FROM (SELECT *, row_number() OVER () AS i FROM r) a LEFT JOIN r b ON a.model_name = b.model_name AND a.release = b.release AND a.label <> b.label
+      GROUP BY a.model_name, a.release, a.label, a.scored_at, i),
+c AS (SELECT model_name, release, min(scored_at) AS first_scored, count(*) AS pairs, avg(share) FILTER (WHERE label = 1) AS auc,
+             sqrt(var_samp(share) FILTER (WHERE label = 1) / count(*) FILTER (WHERE label = 1) + var_samp(share) FILTER (WHERE label = 0) / nullif(count(*) FILTER (WHERE label = 0), 0)) AS std_error
+      FROM v GROUP BY model_name, release),
+l AS (SELECT *, lag(release) OVER w AS previous, lag(auc) OVER w AS a0, lag(std_error) OVER w AS e0 FROM c WINDOW w AS (PARTITION BY model_name ORDER BY first_scored, release))
+SELECT model_name, release, first_scored, pairs, auc, std_error, previous, (auc - a0) / nullif(sqrt(std_error ** 2 + e0 ** 2), 0) AS z FROM l"""

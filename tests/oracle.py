@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("quote_train", "quote_score", "quote_outcomes", "score_log", "agencies")
+TABLES = ("quote_train", "quote_score", "quote_outcomes", "score_log", "scoring_runs", "agencies")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
