@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabprep.functions.columns import utc_date
 from tabprep.operators.metrics import latest_labels
 from tabprep.sources.io import list_folders, new_folder, path_exists, qualified, read_table, table_path, work_root, write_marker, write_table
 
@@ -146,6 +147,29 @@ def top_agencies_by_quotes(spark: SparkSession, tables_dir: str, k: int = 10) ->
     )
 
 
+def agency_record_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scoring quote with its agency's decided quotes and conversions, as known when the day of the quote began.
+
+    An outcome counts from the day after it was recorded, until a later one replaces it. What changes on a day is summed by
+    agency first, so running totals have one row for each agency and day. The feature table is written.
+    """
+    quotes = read_table(spark, tables_dir, "quote_score").select("quote_id", "agency_id", "quote_date").dropDuplicates(["quote_id"])
+    events = read_table(spark, tables_dir, "quote_outcomes").where(F.col("converted").isNotNull())
+    daily = events.groupBy("quote_id", F.date_add(utc_date(F.col("recorded_at")), 1).alias("day")).agg(F.max_by("converted", F.struct("recorded_at", "outcome_id")).alias("converted"))
+    before = F.lag("converted").over(Window.partitionBy("quote_id").orderBy("day"))
+    changes = daily.select("quote_id", "day", F.when(before.isNull(), 1).otherwise(0).alias("decided"), (F.col("converted") - F.coalesce(before, F.lit(0))).alias("conversions"))
+    by_agency = changes.join(quotes.select("quote_id", "agency_id"), "quote_id").select("agency_id", "day", "decided", "conversions")
+    asked = quotes.select("agency_id", F.col("quote_date").alias("day"), F.lit(0).alias("decided"), F.lit(0).alias("conversions"))
+    days = by_agency.union(asked).where(F.col("agency_id").isNotNull()).groupBy("agency_id", "day").agg(F.sum("decided").alias("d"), F.sum("conversions").alias("c"))
+    so_far = Window.partitionBy("agency_id").orderBy("day")
+    record = days.select("agency_id", F.col("day").alias("quote_date"), F.sum("d").over(so_far).alias("decided"), F.sum("c").over(so_far).alias("conversions"))
+    known = quotes.join(record, ["agency_id", "quote_date"], "left").select(
+        "quote_id", "agency_id", F.coalesce("decided", F.lit(0)).alias("decided"), F.coalesce("conversions", F.lit(0)).alias("conversions")
+    )
+    rate = F.try_divide(F.col("conversions").cast("double"), F.col("decided").cast("double"))
+    return spark.read.parquet(write_table(known.withColumn("rate", rate), new_folder(spark, "agency_record_as_known")))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 UNION_TABLES_SQL = """
@@ -182,3 +206,12 @@ r AS (SELECT *, row_number() OVER (ORDER BY quotes DESC, agency_id ASC) AS rk FR
 SELECT CAST(rk AS INTEGER) AS rank, r.agency_id, a.agency_name, quotes, conversions,
        CASE WHEN labelled > 0 THEN conversions / labelled END AS rate
 FROM r LEFT JOIN agencies a USING (agency_id) WHERE rk <= 10"""
+
+
+AGENCY_RECORD_AS_KNOWN_SQL = """
+WITH q AS (SELECT DISTINCT quote_id, agency_id, quote_date FROM quote_score),
+e AS (SELECT DISTINCT o.quote_id, agency_id, outcome_id, converted, recorded_at FROM quote_outcomes o JOIN q USING (quote_id) WHERE converted IS NOT NULL),
+k AS (SELECT q.quote_id, e.quote_id AS other, arg_max(converted, (recorded_at, outcome_id)) AS outcome
+      FROM q JOIN e ON e.agency_id = q.agency_id AND (recorded_at AT TIME ZONE 'UTC') < q.quote_date GROUP BY q.quote_id, e.quote_id),
+s AS (SELECT quote_id, count(*) AS decided, count(*) FILTER (WHERE outcome = 1) AS conversions FROM k GROUP BY quote_id)
+SELECT quote_id, agency_id, coalesce(decided, 0) AS decided, coalesce(conversions, 0) AS conversions, conversions / decided AS rate FROM q LEFT JOIN s USING (quote_id)"""
