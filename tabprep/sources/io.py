@@ -188,6 +188,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder with all it holds. Only for folders that the caller has made itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file (a completion marker) through the Hadoop file system API."""
     fs, p = _fs(spark, path)

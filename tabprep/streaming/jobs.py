@@ -3,16 +3,13 @@
 Every job reads its table as a file stream with a declared schema and keeps its
 progress and state in a checkpoint folder, so a stopped query restarts where
 it left off. Aggregating jobs run in update mode; each micro-batch's updated
-rows are appended to an *update log* tagged with the batch id, and the current
-table is the latest logged row per key. A retried batch appends identical rows
-under the same batch id, which the read-back collapses, so nothing is lost or
-counted twice.
+rows go to an *update log*, and the current table is the latest logged row per
+key. A batch that runs again after a stop counts once, and snapshots keep the
+log short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,29 +22,7 @@ from tabprep.plans.tables import clean_status
 from tabprep.plans.workflow import saved_bundle
 from tabprep.sources.io import new_folder, path_exists, read_table, stream_path, table_path
 from tabprep.sources.schemas import QUOTE_OUTCOMES, SCORE_LOG, quote_schema
-
-BATCH = "_batch"
-
-
-class UpdateLog:
-    """An append-only log of updated rows per micro-batch; the current table is the latest row per key."""
-
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        cols = [c for c in log.columns if c != BATCH and c not in self.keys]
-        latest = F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r")
-        grouped = log.groupBy(*self.keys).agg(latest) if self.keys else log.agg(latest)
-        return grouped.select(*self.keys, "_r.*")
-
+from tabprep.streaming.update_log import BATCH, SumLog, UpdateLog
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     r = spark.readStream.schema(schema)
@@ -205,14 +180,15 @@ QUOTE_STATE = T.StructType([
 ])
 
 
+def delta_log(path: str) -> SumLog:
+    """The log of changes in the score histogram."""
+    return SumLog(path, ["model_name", "p1"])
+
+
 def histogram_from_deltas(spark: SparkSession, log_path: str) -> DataFrame:
-    """(model_name, p1, pos, neg) summed over logged per-batch deltas; a retried batch counts once."""
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], "model_name string, p1 double, pos bigint, neg bigint")
-    log = spark.read.parquet(log_path)
-    once = log.dropDuplicates([BATCH, "model_name", "p1"])
-    hist = once.groupBy("model_name", "p1").agg(F.sum("dpos").alias("pos"), F.sum("dneg").alias("neg"))
-    return hist.where((F.col("pos") != 0) | (F.col("neg") != 0))
+    """(model_name, p1, pos, neg) summed over the logged changes."""
+    hist = delta_log(log_path).current(spark, DELTA_SCHEMA)
+    return hist.withColumnsRenamed({"dpos": "pos", "dneg": "neg"})
 
 
 def scorecard_from_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -227,8 +203,8 @@ def model_metrics_stream(
 
     Scores wait in state for their outcomes without expiry, and the label of a
     quote is always its latest decisive outcome, whatever the arrival order.
-    Each micro-batch's deltas are summed per (model, p1) and appended with the
-    batch id; the scorecard is rewritten from the summed deltas.
+    Each micro-batch's deltas are summed per (model, p1) and logged; the
+    scorecard is written anew from all sums.
     """
     scores = _as_events(read_stream(spark, scores_src, SCORE_LOG, max_files), "score")
     outcomes = _as_events(read_stream(spark, outcomes_src, QUOTE_OUTCOMES, max_files), "outcome")
@@ -274,9 +250,10 @@ def model_metrics_stream(
         _quote_deltas, DELTA_SCHEMA, QUOTE_STATE, "append", "NoTimeout"
     )
 
+    log = delta_log(log_path)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("model_name", "p1").agg(F.sum("dpos").alias("dpos"), F.sum("dneg").alias("dneg"))
-        summed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+        log.append(log.merged(batch), batch_id)
         scorecard_from_log(batch.sparkSession, log_path).write.mode("errorifexists").parquet(f"{card_root}/batch={batch_id}-{id(batch)}")
 
     return deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start()

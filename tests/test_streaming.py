@@ -12,6 +12,8 @@ from tabprep.plans import tables, workflow
 from tabprep.plans.evaluation import model_scorecard
 from tabprep.sources.io import read_table, table_path
 from tabprep.streaming import jobs as S
+from tabprep.streaming import update_log
+from tabprep.streaming.update_log import SumLog, UpdateLog
 
 
 def _split_into_files(spark, df, folder, parts):
@@ -98,3 +100,54 @@ def test_quotes_scored_file_by_file_equal_the_batch_run(spark, sf001):
     S.run_available(S.score_stream(spark, f"{work}/feed", bundle, f"{work}/checkpoint", f"{work}/scores", max_files=1))
     got = {r["id"]: (r["prediction"], r["p1"]) for r in S.scored_table(spark, f"{work}/scores").collect()}
     assert got == want and len(want) > 100
+
+
+def _log_table(log, spark):
+    return sorted(tuple(r) for r in log.current(spark, "k int, v int").collect())
+
+
+def _rows(spark, *pairs):
+    return spark.createDataFrame(list(pairs), "k int, v int")
+
+
+def test_reading_a_log_costs_the_same_after_many_batches(spark, tmp_path):
+    log = UpdateLog(str(tmp_path / "latest"), ["k"], compact_every=4)
+    sums = SumLog(str(tmp_path / "sums"), ["k"], compact_every=4)
+    files, latest, total = [], {}, {}
+    for n in range(19):
+        batch = {n % 5: n, 7: -n}
+        for k, v in batch.items():
+            latest[k], total[k] = v, total.get(k, 0) + v
+        for one in (log, sums):
+            one.append(_rows(spark, *batch.items()), n)
+            one.append(_rows(spark, *batch.items()), n)  # runs again after a stop
+        files.append(len(log.current(spark, "k int, v int").inputFiles()))
+        assert _log_table(log, spark) == sorted(latest.items())
+    assert _log_table(sums, spark) == sorted((k, v) for k, v in total.items() if v)
+    assert max(files[10:]) <= max(files[:10])
+    # what two snapshots have replaced is gone, the rest is still there for reads under way
+    assert len(os.listdir(tmp_path / "latest" / "snapshots")) == 2 and len(os.listdir(tmp_path / "latest" / "batches")) < 9
+
+
+def test_a_stop_during_compaction_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "log")
+    log = UpdateLog(path, ["k"], compact_every=3)
+    for n in range(2):
+        log.append(_rows(spark, (n, n), (9, n)), n)
+    marker = update_log.write_marker
+
+    def cut_off(session, file):
+        if "/snapshots/" in file:
+            raise KeyboardInterrupt
+        marker(session, file)
+
+    monkeypatch.setattr(update_log, "write_marker", cut_off)
+    with pytest.raises(KeyboardInterrupt):
+        log.append(_rows(spark, (2, 2), (9, 2)), 2)
+    assert _log_table(log, spark) == [(0, 0), (1, 1), (2, 2), (9, 2)]
+    monkeypatch.undo()
+    again = UpdateLog(path, ["k"], compact_every=3)
+    again.append(_rows(spark, (2, 2), (9, 2)), 2)
+    again.append(_rows(spark, (0, 5)), 3)
+    assert _log_table(again, spark) == [(0, 5), (1, 1), (2, 2), (9, 2)]
+    assert len(again.current(spark, "k int, v int").select("k").inputFiles()) <= 8
