@@ -139,6 +139,19 @@ def binned_auc(hist: DataFrame, group_cols: Sequence[str], score: str = "p1", bi
     ).select(*group_cols, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_auc")).alias("auc"))
 
 
+def best_cutoffs(hist: DataFrame, group_cols: Sequence[str], score: str = "p1") -> DataFrame:
+    """(group..., cutoff): the score from which on predicting 1 gives the highest sensitivity and specificity together.
+
+    Ties go to the larger score. NULL when a group holds one class only.
+    """
+    c = _with_cumulative(hist, group_cols, score)
+    # the sum of both rates, times all positives and negatives: whole numbers, so that ties are exact
+    wide = lambda x: x.cast("decimal(19,0)")
+    merit = wide(F.col("pos_ge")) * wide(F.col("N")) + wide(F.col("N") - F.col("neg_ge")) * wide(F.col("P"))
+    best = c.where((F.col("P") > 0) & (F.col("N") > 0)).groupBy(*group_cols).agg(F.max_by(score, F.struct(merit, score)).alias("cutoff"))
+    return c.select(*group_cols).distinct().join(best, list(group_cols), "left")
+
+
 def _clip(x):
     return F.least(F.greatest(x, F.lit(CLIP)), F.lit(1.0 - CLIP))
 

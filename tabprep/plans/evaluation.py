@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import utc_date
+from tabprep.functions.columns import unit_hash, utc_date
 from tabprep.operators import metrics as M
 from tabprep.plans import quote_sql as S
 from tabprep.sources.io import new_folder, read_table, stage, write_table
@@ -140,6 +140,25 @@ def compare_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select(*group, "first_scored", "pairs", "auc", "std_error", "previous", F.when(spread > 0, (F.col("auc") - F.col("_auc")) / spread).alias("z"))
 
 
+def choose_cutoffs(spark: SparkSession, tables_dir: str, seed: int = 24, share: float = 0.7) -> DataFrame:
+    """Per production model, the cutoff that serves both classes best, and its rates on other quotes beside those of 0.5.
+
+    A share of the quotes chooses the cutoff, the rest tests it. The table is written, for use on new scores.
+    """
+    pairs = production_pairs(spark, tables_dir).withColumn("chooses", unit_hash(seed, "quote_id") < share)
+    hist = stage(M.score_histogram(pairs, ["model_name", "chooses"]), "choose_cutoffs", "histogram")
+    cutoffs = M.best_cutoffs(hist.where("chooses").drop("chooses"), MODEL)
+    # one row for each model
+    tested = hist.select("model_name").distinct().join(cutoffs, "model_name", "left").join(hist.where("NOT chooses"), "model_name", "left")
+    rate = lambda hit, n: F.try_divide(F.sum(F.when(hit, F.col(n)).when(~hit, 0)).cast("double"), F.sum(F.when(hit.isNotNull(), F.col(n))).cast("double"))
+    above, above_half = F.col("p1") >= F.col("cutoff"), F.col("p1") > 0.5
+    rates = tested.groupBy("model_name", "cutoff").agg(
+        rate(above, "pos").alias("sensitivity"), rate(~above, "neg").alias("specificity"),
+        rate(above_half, "pos").alias("sensitivity_half"), rate(~above_half, "neg").alias("specificity_half"),
+    )
+    return spark.read.parquet(write_table(rates, new_folder(spark, "choose_cutoffs")))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL restating what each job above returns, over views named after the tables.
 
@@ -266,3 +285,15 @@ c AS (SELECT model_name, release, min(scored_at) AS first_scored, count(*) AS pa
       FROM v GROUP BY model_name, release),
 l AS (SELECT *, lag(release) OVER w AS previous, lag(auc) OVER w AS a0, lag(std_error) OVER w AS e0 FROM c WINDOW w AS (PARTITION BY model_name ORDER BY first_scored, release))
 SELECT model_name, release, first_scored, pairs, auc, std_error, previous, (auc - a0) / nullif(sqrt(std_error ** 2 + e0 ** 2), 0) AS z FROM l"""
+
+CHOOSE_CUTOFFS_SQL = f"""WITH {S.PAIRS_CTE},
+c AS (SELECT *, {S.unit_hash(24, 'quote_id')} < 0.7 AS chooses FROM pairs),
+n AS (SELECT model_name, count(*) FILTER (WHERE label = 1)::HUGEINT AS p, count(*) FILTER (WHERE label = 0)::HUGEINT AS n FROM c WHERE chooses GROUP BY model_name),
+t AS (SELECT DISTINCT model_name, p1, count(*) FILTER (WHERE label = 1) OVER w AS tp, count(*) FILTER (WHERE label = 0) OVER w AS fp
+      FROM c WHERE chooses WINDOW w AS (PARTITION BY model_name ORDER BY p1 DESC)),
+b AS (SELECT model_name, p1 AS cutoff FROM t JOIN n USING (model_name) WHERE p > 0 AND n > 0
+      QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY tp * n + (n - fp) * p DESC, p1 DESC) = 1)
+SELECT m.model_name, cutoff, avg((p1 >= cutoff)::INT) FILTER (WHERE label = 1) AS sensitivity, avg((p1 < cutoff)::INT) FILTER (WHERE label = 0) AS specificity,
+       avg((p1 > 0.5)::INT) FILTER (WHERE label = 1) AS sensitivity_half, avg((p1 <= 0.5)::INT) FILTER (WHERE label = 0) AS specificity_half
+FROM (SELECT DISTINCT model_name FROM c) m LEFT JOIN b USING (model_name) LEFT JOIN (SELECT * FROM c WHERE NOT chooses) x USING (model_name)
+GROUP BY m.model_name, cutoff"""

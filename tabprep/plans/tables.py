@@ -170,6 +170,26 @@ def agency_record_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(write_table(known.withColumn("rate", rate), new_folder(spark, "agency_record_as_known")))
 
 
+def follow_up_list(spark: SparkSession, tables_dir: str, model: str = "lr_champion", k: int = 20) -> DataFrame:
+    """For each active agency, its k undecided quotes that are most likely to be bought, best first.
+
+    A quote counts with the model's latest score. The list is written with a folder for each agency.
+    """
+    decided = read_table(spark, tables_dir, "quote_outcomes").where(F.col("converted").isNotNull()).select("quote_id")
+    agencies = read_table(spark, tables_dir, "agencies").where("active").select("agency_id", "agency_name")
+    quotes = read_table(spark, tables_dir, "quote_score").select("quote_id", "agency_id", "quote_date").dropDuplicates(["quote_id"])
+    log = read_table(spark, tables_dir, "score_log").where((F.col("model_name") == model) & F.col("p1").isNotNull())
+    scores = log.groupBy("quote_id").agg(F.max_by("p1", F.struct("scored_at", "run_id")).alias("p1"))
+    open_quotes = quotes.join(decided, "quote_id", "left_anti").join(scores, "quote_id").join(agencies, "agency_id")
+    # a limit on the row number lets each task drop all but its own best k of an agency before the shuffle
+    best = Window.partitionBy("agency_id").orderBy(F.desc("p1"), F.desc("quote_date"), "quote_id")
+    ranked = open_quotes.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = ranked.select("agency_id", "rank", "agency_name", "quote_id", "quote_date", "p1")
+    path = new_folder(spark, "follow_up_list")
+    ranked.write.partitionBy("agency_id").parquet(path)
+    return spark.read.schema(ranked.schema).parquet(path).select(ranked.columns)
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 UNION_TABLES_SQL = """
@@ -215,3 +235,12 @@ k AS (SELECT q.quote_id, e.quote_id AS other, arg_max(converted, (recorded_at, o
       FROM q JOIN e ON e.agency_id = q.agency_id AND (recorded_at AT TIME ZONE 'UTC') < q.quote_date GROUP BY q.quote_id, e.quote_id),
 s AS (SELECT quote_id, count(*) AS decided, count(*) FILTER (WHERE outcome = 1) AS conversions FROM k GROUP BY quote_id)
 SELECT quote_id, agency_id, coalesce(decided, 0) AS decided, coalesce(conversions, 0) AS conversions, conversions / decided AS rate FROM q LEFT JOIN s USING (quote_id)"""
+
+FOLLOW_UP_LIST_SQL = """
+WITH s AS (SELECT quote_id, p1 FROM score_log WHERE model_name = 'lr_champion' AND p1 IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY scored_at DESC, run_id DESC) = 1),
+q AS (SELECT DISTINCT quote_id, agency_id, quote_date FROM quote_score
+      WHERE quote_id NOT IN (SELECT quote_id FROM quote_outcomes WHERE converted IS NOT NULL))
+SELECT agency_id, CAST(row_number() OVER (PARTITION BY agency_id ORDER BY p1 DESC, quote_date DESC, quote_id) AS INTEGER) AS rank,
+       agency_name, quote_id, quote_date, p1
+FROM q JOIN s USING (quote_id) JOIN agencies USING (agency_id) WHERE active QUALIFY rank <= 20"""
