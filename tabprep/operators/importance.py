@@ -19,25 +19,16 @@ from tabprep.functions.columns import unit_hash
 from tabprep.functions.roles import STD_ID, STD_LABEL
 from tabprep.operators import metrics as M
 from tabprep.operators.encode import Encoder
+from tabprep.operators.linear_parts import column_parts, slot_owners
 
 GROUP_ROWS = 20_000
 #: Scores are counted in steps of this size.
 STEPS = 10_000
 
 
-def _parts(features: pa.StructArray, weights: np.ndarray, owner: np.ndarray, columns: int) -> np.ndarray:
-    """What each column (second axis) adds to the score of each row."""
-    out = np.zeros((len(features), columns))
-    for row, v in enumerate(features.to_pylist()):
-        at = np.arange(len(v["values"])) if v["indices"] is None else np.array(v["indices"], np.int64)
-        np.add.at(out[row], owner[at], weights[at] * np.array(v["values"]))
-    return out
-
-
 def _shuffled(key: tuple, rows: pa.Table, weights: np.ndarray, owner: np.ndarray, names: list[str], intercept: float, seed: int) -> pa.Table:
     """Labels counted by score, for the rows as they are (column NULL) and with each column shuffled."""
-    features = rows["features"].combine_chunks()
-    parts = _parts(features.storage if isinstance(features, pa.ExtensionArray) else features, weights, owner, len(names))
+    parts = column_parts(rows["features"].combine_chunks(), weights, owner, len(names))
     label = rows[STD_LABEL].to_numpy().astype(np.int64)
     total = parts.sum(axis=1) + intercept
     found = []
@@ -58,8 +49,7 @@ def permutation_importance(encoded: DataFrame, encoder: Encoder, weights: np.nda
 
     ``encoded`` has id, label and features. A column that is the same in all rows, or that the encoder left out, has a drop of 0.
     """
-    place = {c: k for k, c in enumerate(columns)}
-    owner = np.array([place[c] for c in encoder.numeric] + [place[b.column] for b in encoder.blocks for _ in range(b.levels - 1)], np.int64)
+    owner = slot_owners(encoder, columns)
     groups = encoded.count() // GROUP_ROWS + 1
     dealt = encoded.select(STD_LABEL, "features", F.floor(unit_hash(f"shuffle {seed}", STD_ID) * groups).cast("int").alias("part"))
     shuffle = partial(_shuffled, weights=weights, owner=owner, names=columns, intercept=intercept, seed=seed)

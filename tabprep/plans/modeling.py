@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tabprep.operators import encode as E
 from tabprep.operators import metrics as M
 from tabprep.operators import models as ML
 from tabprep.operators.clean import CleaningModel
+from tabprep.operators.linear_parts import strongest_columns
 from tabprep.plans.cleaning import fit_training_cleaning, fitted_cleaning, loaded_scoring, loaded_training
 from tabprep.sources.io import new_folder, stage, write_table
 
@@ -174,42 +176,56 @@ def tune_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tune(spark, tables_dir, "boosted")
 
 
-def model_tournament(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All four families untuned and tuned on one encoded split, ranked by validation AUC then log loss."""
-    p = prepare_split(spark, tables_dir)
-
+def tournament(p: Prepared) -> tuple[dict, DataFrame]:
+    """All four families untuned and tuned on one encoded split: the models by name, and their ranked validation metrics."""
     def fit_family(family: str):
         return family, ML.fit(family, p.train), ML.tune(family, p.train)[0]
 
     # the families are independent: their Spark jobs run side by side from driver threads
     with ThreadPoolExecutor(max_workers=len(ML.FAMILIES)) as pool:
         fitted = list(pool.map(fit_family, ML.FAMILIES))
+    models = {name: model for family, untuned, tuned in fitted for name, model in ((family, untuned), (f"{family}_tuned", tuned))}
     scored = None
-    for family, untuned, tuned in fitted:
-        for name, model in ((family, untuned), (f"{family}_tuned", tuned)):
-            s = ML.score(model, p.validation, KEEP).withColumn("model", F.lit(name))
-            scored = s if scored is None else scored.unionByName(s)
+    for name, model in models.items():
+        s = ML.score(model, p.validation, KEEP).withColumn("model", F.lit(name))
+        scored = s if scored is None else scored.unionByName(s)
     hist = M.score_histogram(scored, ["model"], label=STD_LABEL)
     card = M.rank_models(M.scorecard(hist, ["model"]), "model")
     table = card.select(
         "model", F.col("model").endswith("_tuned").alias("tuned"), "auc", "accuracy", "gini", "log_loss", "rank"
     )
-    path = write_table(table, new_folder(spark, "model_tournament"))
-    return spark.read.parquet(path)
+    return models, stage(table, "model_tournament")
 
 
-def fit_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unpenalised logistic regression on all cleaned, encoded training quotes: one row per slot plus the intercept."""
+def model_tournament(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four families untuned and tuned on one encoded split, ranked by validation AUC then log loss."""
+    return tournament(prepare_split(spark, tables_dir))[1]
+
+
+def _fit_on_all(spark: SparkSession, tables_dir: str) -> tuple[CleaningModel, E.Encoder, DataFrame, LogisticRegressionModel]:
+    """Unpenalised logistic regression on all cleaned, encoded training quotes, with what it was fitted on."""
     model, cleaned = _clean_all(spark, tables_dir)
     enc = E.fit_encoder(cleaned, model.roles.numeric, model.roles.categorical)
-    encoded = stage(enc.transform(cleaned).select(*KEEP, "features"), "encoded", "all")
-    est = ML.estimator("logistic").setMaxIter(1000).setTol(1e-12)
-    lr = est.fit(encoded)
+    rows = stage(enc.transform(cleaned).select(*KEEP, "features"), "encoded", "all")
+    return model, enc, rows, ML.estimator("logistic").setMaxIter(1000).setTol(1e-12).fit(rows)
+
+
+def fit_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpenalised logistic regression on all cleaned, encoded training quotes: one row per slot plus the intercept."""
+    _, enc, _, lr = _fit_on_all(spark, tables_dir)
     coefficients = spark.createDataFrame(list(enumerate(lr.coefficients.toArray().tolist())), "position int, coefficient double")
     intercept = spark.createDataFrame([(-1, "(intercept)", None, float(lr.intercept))], "position int, column_name string, value string, coefficient double")
     return enc.layout_frame(spark).join(coefficients, "position").unionByName(intercept)
 
 
+def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every scoring quote, the three columns that moved its conversion probability most, and the rest."""
+    cleaning, enc, rows, lr = _fit_on_all(spark, tables_dir)
+    loaded = loaded_scoring(spark, tables_dir)
+    scoring = stage(cleaning.aligned_to(loaded).transform_scoring(loaded), "cleaned", "quote_score")
+    return strongest_columns(enc.transform(scoring), rows, enc, lr.coefficients.toArray(), float(lr.intercept))
+
+
 def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression on all cleaned training quotes, applied to the cleaned scoring quotes."""
     train, scoring = loaded_training(spark, tables_dir), loaded_scoring(spark, tables_dir)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,8 @@ from tabprep.operators import encode as E
 from tabprep.operators import metrics as M
 from tabprep.operators import models as ML
 from tabprep.operators.clean import CleaningModel
-from tabprep.plans.cleaning import fit_training_cleaning, load_quotes, standardised
-from tabprep.plans.modeling import SPLIT_SEED, encoded, split
+from tabprep.plans.cleaning import fit_training_cleaning, load_quotes, loaded_scoring, standardised
+from tabprep.plans.modeling import SPLIT_SEED, encoded, prepare_split, split, tournament
 from tabprep.sources.io import (
     file_state,
     list_folders,
@@ -219,6 +219,36 @@ def saved_bundle(spark: SparkSession, tables_dir: str, family: str = "logistic")
     return Bundle.load(spark, path)
 
 
+def best_of_two_families(card: Sequence[Row]) -> list[str]:
+    """The names of the two best models of different families. ``card`` has a ``model`` and its ``rank`` in each row."""
+    by_family: dict[str, str] = {}
+    for r in sorted(card, key=lambda r: r["rank"]):
+        by_family.setdefault(r["model"].removesuffix("_tuned"), r["model"])
+    return list(by_family.values())[:2]
+
+
+def predict_with_best_two(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores the scoring quotes with the best models of the two best families.
+
+    Both are saved with their cleaning and encoder, and each has a predictions file of its own.
+    """
+    prepared = prepare_split(spark, tables_dir)
+    models, card = tournament(prepared)
+    scoring = loaded_scoring(spark, tables_dir)
+    cleaning = prepared.cleaning.aligned_to(scoring)
+    encoder = E.encoder_after(cleaning)
+    rows = stage(encoder.transform_filled(cleaning.transform_numbers(scoring)).select(STD_ID, "features"), "encoded", "best_two")
+    out = None
+    # one row for each of the eight models
+    for rank, name in enumerate(best_of_two_families(card.collect()), 1):
+        save_bundle(spark, new_folder(spark, "best_two", "bundles"), cleaning, encoder, PipelineModel(stages=[models[name]]))
+        scores = stage(ML.score(models[name], rows, [STD_ID]), "best_two", "scores")
+        write_predictions(scores, new_folder(spark, "best_two", "predictions", name))
+        scores = scores.select(F.lit(rank).alias("rank"), STD_ID, F.lit(name).alias("model"), "prediction", "p1")
+        out = scores if out is None else out.union(scores)
+    return out
+
+
 def export_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the scoring file with the saved bundle and write id,prediction as delimited text with a header."""
     bundle = saved_bundle(spark, tables_dir)
