@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.operators.profile import level_table
-from tabprep.plans import cleaning, tables
+from tabprep.plans import cleaning, profiling, tables
 from tabprep.sources.io import read_table, stage
 
 IGNORED = {"quote_date", "agency_id", "sales_14"}
@@ -156,3 +156,38 @@ def test_merging_outcomes_in_parts_equals_one_build(spark, odd):
         current = stage(tables.merge_outcomes(current, merged, new), "current")
         merged = merged.union(new)
     assert sorted(current.collect()) == once
+
+
+def test_complete_rows_match_plain_python(spark, folder):
+    pdf = _frame(folder, "quote_train")
+    cats, nums = _roles(pdf)
+    checked = [c for c in ["quote_id", "converted"] + cats + nums if pdf[c].notna().any()]
+    want = sorted(pdf.loc[pdf[checked].notna().all(axis=1), "quote_id"])
+    assert sorted(r["quote_id"] for r in profiling.complete_rows(spark, folder).collect()) == want
+
+
+def test_conversion_after_folding_matches_plain_python(spark, folder):
+    pdf = _frame(folder, "quote_train")
+    rules, fills = _rules(pdf)
+    col = pdf["sales_07"].fillna(fills["sales_07"])
+    if "sales_07" in rules:
+        mode, rare = rules["sales_07"]
+        col = col.where(~col.isin(rare), mode)
+    known = pdf["converted"].notna()
+    groups = pdf.loc[known, "converted"].groupby(col[known])
+    want = {v: (len(g), int(g.sum()), pytest.approx(g.mean())) for v, g in groups}
+    got = {r["value"]: (r["quotes"], r["conversions"], r["rate"]) for r in cleaning.conversion_rate_after_folding(spark, folder).collect()}
+    assert got == want
+
+
+def test_cleaning_audit_counts_filled_and_capped_cells(spark, sf001):
+    model, loaded, _ = cleaning.fitted_cleaning(spark, sf001)
+    pdf = loaded.toPandas()
+    audit = {r["column_name"]: r for r in cleaning.cleaning_audit(spark, sf001).collect()}
+    assert set(audit) == {*model.roles.categorical, *model.roles.numeric}
+    for c, r in audit.items():
+        assert r["filled"] == (pdf[c].isna().sum() if pdf[c].notna().any() else 0), c
+        if c in model.roles.numeric and model.number_fills.get(c) is not None:
+            low, high = model.fences[c]
+            values = pdf[c].astype(float).fillna(model.number_fills[c])
+            assert (r["capped_low"], r["capped_high"], r["folded"]) == ((values < low).sum(), (values > high).sum(), 0), c
