@@ -17,11 +17,11 @@ from tabprep.operators.importance import permutation_importance
 from tabprep.operators.linear_parts import slot_owners
 from tabprep.plans.modeling import prepare_split
 from tabprep.plans.workflow import save_bundle
-from tabprep.sources.io import new_folder, write_table
+from tabprep.sources.io import new_folder, stage, write_table
 
 LONGEST = 20
-#: The list ends where longer ones gain no more AUC than this on the rows that they were fitted on.
-TOLERANCE = 0.002
+#: The list ends where longer ones gain no more AUC than this, on a third of the training part that the trials don't know.
+TOLERANCE = 0.005
 
 
 def useful_columns(train: DataFrame, encoder: Encoder, longest: int = LONGEST) -> list[str]:
@@ -55,16 +55,15 @@ def short_column_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = useful_columns(p.train, p.encoder)
     area = ML.evaluator("logistic").evaluate
 
-    def tried(k: int) -> tuple[PipelineModel, float]:
-        model = model_on(columns[:k], p.train, p.encoder)
-        return model, area(model.transform(p.train))
+    folds = ML.with_folds(p.train, 3)
+    known, unseen = (stage(folds.where(part).drop("fold"), "short_list", "trials") for part in ("fold <> 0", "fold = 0"))
 
     # the fits don't depend on each other: their Spark jobs run side by side
     with ThreadPoolExecutor(max_workers=4) as pool:
-        fits = list(pool.map(tried, range(1, len(columns) + 1)))
-        best = max((a for _, a in fits), default=0.0)
-        length = next((k for k, (_, a) in enumerate(fits, 1) if a >= best - TOLERANCE), 0)
-        models = [m for m, _ in fits[:length]]
+        lengths = range(1, len(columns) + 1)
+        trials = list(pool.map(lambda k: area(model_on(columns[:k], known, p.encoder).transform(unseen)), lengths))
+        length = next((k for k, a in zip(lengths, trials, strict=True) if a >= max(trials) - TOLERANCE), len(columns))
+        models = list(pool.map(lambda k: model_on(columns[:k], p.train, p.encoder), lengths[:length]))
         aucs = list(pool.map(lambda m: float(area(m.transform(p.validation))), models))
     if models:
         save_bundle(spark, new_folder(spark, "short_list", "bundles"), p.cleaning, p.encoder, models[-1])
