@@ -46,3 +46,21 @@ def test_odd_rows(spark):
     assert got == {i: p for i, t in texts.items() if (p := plain(t, items))[0]}
     assert sorted(r.doc_id for r in remove_contaminated(docs, bench).collect()) == [3, 4, 6]
     assert find_benchmark_text(docs, bench.limit(0)).count() == find_benchmark_text(docs.limit(0), bench).count() == 0
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    bench = spark.createDataFrame([(1, "a b c d e f g h i j"), (2, "ΟΔΟΣ one")], "item_id long, text string")
+    # made-up rows whose columns have the names that the search uses itself
+    rows = [(None, "x A B c d e f g h i j", 1, 1), (None, "clean", 2, 2), (7, "clean too", 3, 3), (7, "a b c d e f g h i j", 4, 4), (8, "ΟΔΟΣ.One", 5, 5), (9, "οδος one", 6, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key int, hash int")
+    kept = remove_contaminated(docs, bench)
+    assert kept.columns == docs.columns and sorted(r._key for r in kept.collect()) == [2, 3, 6]
+    found = {(r.doc_id, r.n_hit, tuple(map(tuple, r.spans))) for r in find_benchmark_text(docs, bench).collect()}
+    assert found == {(None, 10, ((1, 10),)), (7, 10, ((0, 10),)), (8, 2, ((0, 2),))}
+
+
+def test_very_long_text(spark):
+    bench = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(40)))], "item_id long, text string")
+    filler = " ".join(f"v{i % 997}" for i in range(600_000))
+    docs = spark.createDataFrame([(1, f"{filler} w5 w6 w7 w8 w9 w10 w11 w12 w13 w14 {filler}"), (2, filler)], "doc_id long, text string")
+    assert [(r.doc_id, r.n_hit, r["items"]) for r in find_benchmark_text(docs, bench).collect()] == [(1, 10, ["1"])]
