@@ -25,6 +25,7 @@ from tabprep.llm.frames import sha256_of, table, type_of
 from tabprep.llm.rolling import RunHasher, blocks, byte_values
 
 BLANK = "▁"
+_MARK = BLANK.encode()
 #: A worker remembers the pieces of words until they take so many bytes, and then starts anew.
 HELD_BYTES = 16 << 20
 
@@ -158,8 +159,9 @@ class Codec:
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         encoded = self.library.encode([w[self.normaliser.first_space :] for w in words], num_threads=1)
-        if " " in words:  # the library adds no first space to an empty text
-            encoded[words.index(" ")] = [self.library.piece_to_id(BLANK)]
+        for k, word in enumerate(words):
+            if word in (" ", BLANK):  # the library adds no first space to an empty text
+                encoded[k] = [self.library.piece_to_id(BLANK)]
         counts = np.array([len(x) for x in encoded], np.int64)
         ids = np.fromiter((i for x in encoded for i in x), np.int32, int(counts.sum()))
         widths = self.sizes[ids].astype(np.int32)
@@ -194,6 +196,10 @@ class Codec:
         cut = np.zeros(len(text) + 1, bool)
         if self.by_word and by_word:
             blank = text == 32
+            # a blank mark in a text is a space to the library, so it belongs to the spaces around it
+            marks = np.flatnonzero(text[:-2] == _MARK[0])
+            marks = marks[(text[marks + 1] == _MARK[1]) & (text[marks + 2] == _MARK[2])]
+            blank[marks] = blank[marks + 1] = blank[marks + 2] = True
             cut[:-1] = blank
             cut[1:-1] &= ~blank[:-1]
         cut[shifted] = True
@@ -276,4 +282,4 @@ def piece_report(spark, tables_dir: str, model_path: str | None = None) -> DataF
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(table(spark, tables_dir, "documents"), model_path)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256_of(ids).alias("ids_sha256"), sha256_of("decoded").alias("decoded_sha256"), F.coalesce(F.element_at("ends", -1), F.lit(0)).alias("n_bytes"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256_of(ids).alias("ids_sha256"), sha256_of("decoded").alias("decoded_sha256"), F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes"))

@@ -44,6 +44,12 @@ def test_report_has_every_row(spark, sf001):
     assert piece_report(spark, sf001).where("n_tokens = 0 and n_bytes > 0").count() == 0
 
 
+def test_report_of_missing_and_empty_texts(spark, tmp_path):
+    spark.createDataFrame([(1, None), (2, ""), (3, "a")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: (r.n_tokens, r.n_bytes) for r in piece_report(spark, str(tmp_path)).collect()}
+    assert rows == {1: (0, 0), 2: (0, 0), 3: (1, 1)}
+
+
 def test_empty_table(spark, model):
     assert encode_pieces(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
 
