@@ -22,7 +22,7 @@ from tabprep.plans.tables import clean_status
 from tabprep.plans.workflow import saved_bundle
 from tabprep.sources.io import new_folder, path_exists, read_table, stream_path, table_path
 from tabprep.sources.schemas import QUOTE_OUTCOMES, SCORE_LOG, quote_schema
-from tabprep.streaming.update_log import BATCH, SumLog, UpdateLog
+from tabprep.streaming.update_log import BATCH, UpdateLog
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     r = spark.readStream.schema(schema)
@@ -170,93 +170,43 @@ def _as_events(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("model_name", T.StringType()), T.StructField("p1", T.DoubleType()),
-    T.StructField("dpos", T.LongType()), T.StructField("dneg", T.LongType()),
-])
-QUOTE_STATE = T.StructType([
-    T.StructField("label", T.IntegerType()), T.StructField("recorded_at", T.TimestampType()),
-    T.StructField("outcome_id", T.LongType()), T.StructField("models", T.StringType()),
-])
+#: A quote that has an outcome: its label, and its class-1 probability from each run and model.
+SCORED_QUOTE = "quote_id bigint, label int, scores array<struct<run_id: bigint, model_name: string, p1: double>>"
 
 
-def delta_log(path: str) -> SumLog:
-    """The log of changes in the score histogram."""
-    return SumLog(path, ["model_name", "p1"])
+def scored_quotes(events: DataFrame) -> DataFrame:
+    """Streaming per-quote state, as ``SCORED_QUOTE``, of the quotes that have both scores and an outcome.
 
-
-def histogram_from_deltas(spark: SparkSession, log_path: str) -> DataFrame:
-    """(model_name, p1, pos, neg) summed over the logged changes."""
-    hist = delta_log(log_path).current(spark, DELTA_SCHEMA)
-    return hist.withColumnsRenamed({"dpos": "pos", "dneg": "neg"})
+    Scores wait without expiry for an outcome. The label is the latest decisive outcome, whatever the order of arrival.
+    """
+    outcome = F.when(F.col("converted").isNotNull(), F.struct("recorded_at", "outcome_id", "converted"))
+    score = F.when((F.col("kind") == "score") & F.col("p1").isNotNull(), F.struct("run_id", "model_name", "p1"))
+    state = events.groupBy("quote_id").agg(F.max(outcome).alias("outcome"), F.array_sort(F.collect_set(score)).alias("s"))
+    # one score for each run and model
+    first = "i = 0 OR NOT (x.run_id <=> get(s, i - 1).run_id AND x.model_name <=> get(s, i - 1).model_name)"
+    return state.where("outcome IS NOT NULL AND size(s) > 0").selectExpr("quote_id", "outcome.converted AS label", f"filter(s, (x, i) -> {first}) AS scores")
 
 
 def scorecard_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The production scorecard from the logged histogram deltas."""
-    return M.scorecard(histogram_from_deltas(spark, log_path), ["model_name"])
+    """The production scorecard from the logged quotes."""
+    quotes = UpdateLog(log_path, ["quote_id"]).current(spark, SCORED_QUOTE)
+    return M.scorecard(M.score_histogram(quotes.selectExpr("label", "inline(scores)"), ["model_name"]), ["model_name"])
 
 
 def model_metrics_stream(
     spark: SparkSession, scores_src: str, outcomes_src: str, checkpoint: str, log_path: str, card_root: str, max_files: int | None = None
 ) -> StreamingQuery:
-    """Both feeds as one stream keyed by quote; per-quote state turns arrivals into histogram deltas.
-
-    Scores wait in state for their outcomes without expiry, and the label of a
-    quote is always its latest decisive outcome, whatever the arrival order.
-    Each micro-batch's deltas are summed per (model, p1) and logged; the
-    scorecard is written anew from all sums.
-    """
+    """Both feeds as one stream keyed by quote. Each micro-batch logs the quotes that it changed and writes the scorecard anew."""
     scores = _as_events(read_stream(spark, scores_src, SCORE_LOG, max_files), "score")
     outcomes = _as_events(read_stream(spark, outcomes_src, QUOTE_OUTCOMES, max_files), "outcome")
-
-    # nested, so it is shipped to the Python workers by value with only json and pandas as imports
-    def _quote_deltas(key, batches, state):
-        """Per quote: fold new scores and outcomes into its state and emit the change in histogram counts.
-
-        State is the quote's current decisive label (with the recorded_at and
-        outcome_id that set it) and its class-1 score per run and model. A score waits
-        without expiry until its quote has a label; a later outcome replaces the
-        label, which moves the quote's scores from one class to the other.
-        """
-        import json
-
-        import pandas as pd
-
-        if state.exists:
-            label, rec, oid, models = state.get
-            scores = json.loads(models)
-        else:
-            label, rec, oid, scores = None, None, None, {}
-        old_label, old_scores = label, dict(scores)
-        for pdf in batches:
-            outs = pdf[(pdf["kind"] == "outcome") & pdf["converted"].notna()]
-            for r in outs.itertuples(index=False):
-                t = pd.Timestamp(r.recorded_at)
-                if rec is None or (t, int(r.outcome_id)) > (pd.Timestamp(rec), int(oid)):
-                    label, rec, oid = int(r.converted), t, int(r.outcome_id)
-            sc = pdf[(pdf["kind"] == "score") & pdf["p1"].notna()]
-            for r in sc.itertuples(index=False):
-                scores[f"{int(r.run_id)} {r.model_name}"] = float(r.p1)
-        rows = []
-        model = lambda name: name.partition(" ")[2]
-        if old_label is not None:
-            rows += [(model(m), p, -int(old_label == 1), -int(old_label == 0)) for m, p in old_scores.items()]
-        if label is not None:
-            rows += [(model(m), p, int(label == 1), int(label == 0)) for m, p in scores.items()]
-        state.update((label, None if rec is None else pd.Timestamp(rec).to_pydatetime(), oid, json.dumps(scores)))
-        yield pd.DataFrame(rows, columns=["model_name", "p1", "dpos", "dneg"])
-
-    deltas = scores.unionByName(outcomes).groupBy("quote_id").applyInPandasWithState(
-        _quote_deltas, DELTA_SCHEMA, QUOTE_STATE, "append", "NoTimeout"
-    )
-
-    log = delta_log(log_path)
+    log = UpdateLog(log_path, ["quote_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(log.merged(batch), batch_id)
+        log.append(batch, batch_id)
         scorecard_from_log(batch.sparkSession, log_path).write.mode("errorifexists").parquet(f"{card_root}/batch={batch_id}-{id(batch)}")
 
-    return deltas.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start()
+    quotes = scored_quotes(scores.unionByName(outcomes))
+    return quotes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start()
 
 
 def stream_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,19 @@ def test_streamed_scorecard_equals_batch_scorecard(spark, sf001):
         assert a["pairs"] == b["pairs"] and abs(a["auc"] - b["auc"]) < 1e-12
 
 
+def test_a_quote_keeps_one_score_for_each_run_and_its_latest_label(spark):
+    # made-up arrivals: a repeated score, a correction, and a quote without outcome
+    rows = [
+        ("score", 1, "m", 0.2, 1, None, None, None), ("score", 1, "m", 0.2, 1, None, None, None), ("score", 1, "m", 0.7, 2, None, None, None),
+        ("outcome", 1, None, None, None, 5, 0, "2024-01-01"), ("outcome", 1, None, None, None, 6, 1, "2024-01-02"), ("outcome", 1, None, None, None, 7, None, "2024-01-03"),
+        ("score", 2, "m", 0.5, 1, None, None, None),
+    ]
+    events = spark.createDataFrame(rows, "kind string, quote_id long, model_name string, p1 double, run_id long, outcome_id long, converted int, recorded_at string")
+    got = S.scored_quotes(events)
+    assert "Python" not in got._jdf.queryExecution().toString() and "Pandas" not in got._jdf.queryExecution().toString()
+    assert [(r.quote_id, r.label, [tuple(x) for x in r.scores]) for r in got.collect()] == [(1, 1, [(1, "m", 0.2), (2, "m", 0.7)])]
+
+
 def test_two_runs_of_one_model_both_count(spark, sf001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     log = read_table(spark, sf001, "score_log")
