@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.operators import metrics as M
+from tabprep.operators import models as ML
 from tabprep.plans import modeling
 
 
@@ -27,6 +28,10 @@ def test_trees_clear_the_auc_floor(spark, sf01, train):
     assert _auc(scored) >= 0.70
 
 
+def test_large_tables_are_fitted_one_after_another():
+    assert [ML.fits_at_once(n) for n in (0, 1_000, 1_000_000, 50_000_000)] == [4, 4, 2, 1]
+
+
 def test_area_of_billions_of_pairs(spark):
     """Five billion pairs of each class: their product is beyond a 64-bit integer."""
     n = 5_000_000_000
