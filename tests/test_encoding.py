@@ -38,3 +38,20 @@ def test_encoding_filled_tables_equals_cleaning_first(spark, sf001):
         a = {r[0]: r[1] for r in in_one.transform_filled(model.transform_numbers(table)).select("id", "features").collect()}
         b = {r[0]: r[1] for r in after.transform(cleaned).select("id", "features").collect()}
         assert a == b
+
+
+def test_columns_of_few_levels_are_encoded_without_a_join(spark):
+    df = spark.range(600).selectExpr("id", "CAST(id % 7 AS STRING) AS few", "CAST(id % 500 AS STRING) AS many")
+    plan = lambda out: out._jdf.queryExecution().optimizedPlan().toString()
+    few, both = E.fit_encoder(df, [], ["few"]), E.fit_encoder(df, [], ["few", "many"])
+    assert "Join" not in plan(few.transform(df)) and "Join" in plan(both.transform(df))
+    new = spark.createDataFrame([(1, "0", "3"), (2, "6", "499"), (3, "none", None)], "id long, few string, many string")
+    slots = {r["id"]: r["features"].indices.tolist() for r in both.transform(new).collect()}
+    place = {(r["column_name"], r["value"]): r["position"] for r in both.layout_frame(spark).collect()}
+    assert slots == {1: [place["few", "0"], place["many", "3"]], 2: [], 3: []}
+
+
+def test_a_task_reads_a_bounded_number_of_encoded_rows(spark):
+    rows = E.stage_vectors(spark.range(400_000).coalesce(1), "encoded")
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 32 * E.ROWS_PER_FILE
+    assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= E.ROWS_PER_FILE
