@@ -28,6 +28,20 @@ def test_trees_clear_the_auc_floor(spark, sf01, train):
     assert _auc(scored) >= 0.70
 
 
+def test_a_deep_tree_scores_like_shallower_ones(spark, sf01):
+    """One fit serves all depths of the grid: cut at a depth, a tree predicts what one fitted to that depth does."""
+    train = modeling.prepare_split(spark, sf01).train
+    est = ML.estimator("tree")
+    assert [len(g) for g in ML.points_by_fit("tree", ML.grid("tree", est))] == [2, 2]
+    deep, shallow = (est.fit(train, {est.maxDepth: d}) for d in (7, 5))
+    cut = ML.scores_of_smaller(deep, train, [(1, 5), (1, 7)])
+    for model, column in ((shallow, "p0"), (deep, "p1")):
+        expected = model.transform(train).groupBy("prediction").count().orderBy("prediction").collect()
+        found = cut.groupBy(column).count().orderBy(column).collect()
+        assert [r["count"] for r in found] == [r["count"] for r in expected]
+        assert [r[0] for r in found] == pytest.approx([r[0] for r in expected])
+
+
 def test_large_tables_are_fitted_one_after_another():
     assert [ML.fits_at_once(n) for n in (0, 1_000, 1_000_000, 50_000_000)] == [4, 4, 2, 1]
 
