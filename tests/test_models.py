@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabprep.operators import metrics as M
 from tabprep.operators import models as ML
 from tabprep.plans import modeling
+from tabprep.sources.io import stage
 
 
 def _auc(scored):
@@ -42,6 +43,20 @@ def test_a_deep_tree_scores_like_shallower_ones(spark, sf01):
         assert [r[0] for r in found] == pytest.approx([r[0] for r in expected])
 
 
+def test_one_forest_serves_all_sizes_of_the_grid(spark, sf01):
+    """Its first trees are a smaller forest, which predicts the mean of theirs."""
+    rows = modeling.prepare_split(spark, sf01).train
+    est = ML.estimator("forest")
+    assert ML.points_by_fit("forest", ML.grid("forest", est)) == [[0, 1, 2, 3]]
+    forest = est.fit(rows, {est.numTrees: 4})
+    assert [ML.leaves_of(t, t.depth) for t in forest.trees] == [ML.leaf_values(t._java_obj.rootNode(), t.depth) for t in forest.trees]
+    some = stage(rows.limit(200), "some")
+    found = sorted((r["p0"], r["p1"]) for r in ML.scores_of_smaller(forest, some, [(2, 5), (4, 5)]).collect())
+    vectors = [r["features"] for r in some.collect()]
+    expected = sorted((sum(t.predict(v) for t in forest.trees[:2]) / 2, forest.predict(v)) for v in vectors)
+    assert found == [pytest.approx(e) for e in expected]
+
+
 def test_large_tables_are_fitted_one_after_another():
     assert [ML.fits_at_once(n) for n in (0, 1_000, 1_000_000, 50_000_000)] == [4, 4, 2, 1]
 
