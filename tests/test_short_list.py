@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabprep.operators import encode as E
@@ -26,3 +27,17 @@ def test_useful_columns_come_first_and_constant_ones_never(spark):
     assert abs(part.stages[1].coefficients.toArray() - alone.coefficients.toArray()).max() < 1e-3
     area = ML.evaluator("logistic").evaluate
     assert abs(area(part.transform(rows)) - area(alone.transform(few.transform(df)))) < 1e-6
+
+
+def test_models_on_narrowed_vectors_also_take_whole_ones(spark):
+    df = stage(spark.range(900).select("id", F.rand(1).alias("x"), F.rand(2).alias("y"), F.rand(3).alias("z")).withColumn("label", (F.col("x") + F.col("z") * F.rand(4) > 0.8).cast("int")), "made_up")
+    encoder = E.fit_encoder(df, ["x", "y", "z"], [])
+    rows = stage(encoder.transform(df).select("id", "label", "features"), "encoded")
+    kept = short_list.slots_of(["z", "y"], encoder)
+    assert kept == [1, 2]
+    narrow = short_list.slicer(kept).transform(rows).select("id", "label", F.col("chosen").alias("features"))
+    part, whole = short_list.model_on(["z"], narrow, encoder, kept), short_list.model_on(["z"], rows, encoder)
+    assert abs(part.stages[1].coefficients[0] - whole.stages[1].coefficients[0]) < 1e-6
+    saved = PipelineModel(stages=[short_list.slicer(short_list.slots_of(["z"], encoder)), part.stages[1]])
+    area = ML.evaluator("logistic").evaluate
+    assert abs(area(saved.transform(rows)) - area(whole.transform(rows))) < 1e-9
