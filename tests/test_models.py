@@ -82,3 +82,10 @@ def test_encoded_tables_share_one_layout(spark, sf001):
     widths = {r[0] for r in enc.select(F.size("features")).distinct().collect()}
     layout = modeling.assemble_features(spark, sf001)
     assert widths == {layout.count()}
+
+
+def test_encoded_arrays_are_written_compactly(spark, sf001):
+    enc = modeling.encode_on_union(spark, sf001)
+    assert {f.rpartition("/")[2].split(".", 1)[1] for f in enc.inputFiles()} == {"zstd.parquet"}
+    assert enc.select(F.size("features")).distinct().count() == 1
+    assert {r["origin"] for r in enc.select("origin").distinct().collect()} == {"train", "score"}
